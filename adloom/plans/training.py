@@ -1,0 +1,275 @@
+"""Training jobs. Each holds out the latest days, saves its model, and returns what the saved model predicts for them."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from adloom.days import ALL_DAYS, DayRange, add_days, format_day
+from adloom.functions.buckets import COUNT_EDGES, bucket
+from adloom.functions.dates import date_literal
+from adloom.functions.text import filled, parse_price
+from adloom.functions.tokens import token
+from adloom.models.checkpoint import Model, input_size
+from adloom.models.linear import LinearPlan, fit_linear, predict_linear
+from adloom.models.networks import DenseNetwork, GatedExperts
+from adloom.models.scoring import predict
+from adloom.models.training import Trainer, TrainingPlan
+from adloom.operators import attribution, metrics, packed, profile_features, samples
+from adloom.operators.attribution import SEVEN_DAYS, AttributionRule
+from adloom.operators.skew import spread
+from adloom.plans import counters
+from adloom.plans.attribution import attributed_clicks, mature_days
+from adloom.plans.scoring import report_malformed
+from adloom.plans.vocabulary import read_valid_samples
+from adloom.sources import model_text
+from adloom.sources.day_folders import DayFolders
+from adloom.sources.feature_schema import FeatureSchema
+from adloom.sources.files import write_report
+from adloom.sources.ledger import Ledger
+from adloom.sources.profile_text import EVENTS, LOG_CONTEXTS, TOTAL
+from adloom.sources.tables import SCHEMAS, day_span, read_table, rows_per_day
+from adloom.sources.workspace import output_folder, save_table
+
+PUSH_FEATURES = ("advertiser_id", "cid", "crid", "bundle", "osv", "os", "adtype", "city")
+
+# Hundreds of slots overlap in what they say, and need a firmer prior than a handful of log columns.
+SLOT_PLAN = LinearPlan(prior_precision=60.0)
+LOG_PLAN = LinearPlan(prior_precision=5.0)
+PROFILE_PLAN = LinearPlan(prior_precision=15.0)
+NETWORK_PLAN = TrainingPlan()
+MULTI_TASK_PLAN = TrainingPlan(dense_rate=3e-3, vector_rate=0.3, min_batches=48)
+
+_LEDGER_TASK = "train"
+_HELD_OUT_WEEK = 7
+_HELD_OUT_MATURE_DAYS = 3
+# A day only nudges a model that has seen months.
+_DAILY_RATE_SHARE = 0.1
+_PRICE_EDGES = (0, 0.1, 0.2, 0.4, 0.8, 1.6, 3.2, 6.4)
+_DAILY_PREDICTIONS = """
+    requestid bigint, user_id string, combination_un_id bigint, idx_date string, label int, model_day string,
+    prob double"""
+
+
+def train_ctr_network(
+    spark: SparkSession,
+    data_dir: str,
+    days: DayRange = ALL_DAYS,
+    out_dir: str | None = None,
+    plan: TrainingPlan = NETWORK_PLAN,
+) -> DataFrame:
+    """Train the click network, token vectors under dense layers, on ``days`` less their last week.
+
+    The checkpoint ``model`` in ``out_dir`` can be passed to the scoring jobs as ``model_dir``.
+    """
+    folder = output_folder(spark, out_dir, "ctr-network")
+    schema = FeatureSchema.load(spark, data_dir)
+    training_days, held_out = _split(day_span(spark, data_dir, "rank_samples", days), _HELD_OUT_WEEK)
+    _count_malformed(spark, data_dir, schema, days, folder)
+    trainer = Trainer(schema, DenseNetwork(input_size(schema)), plan)
+    trainer.fit(read_valid_samples(spark, data_dir, schema, training_days), training_days.last, f"{folder}/model")
+    Ledger(spark, folder).record(_LEDGER_TASK, [training_days.last])
+    model = Model.load(spark, f"{folder}/model", schema)
+    return _evaluate(predict(model, read_valid_samples(spark, data_dir, schema, held_out)), folder)
+
+
+def train_ctr_day_by_day(
+    spark: SparkSession,
+    data_dir: str,
+    days: DayRange = ALL_DAYS,
+    out_dir: str | None = None,
+    hidden: Sequence[int] = (64, 32),
+    plan: TrainingPlan = NETWORK_PLAN,
+) -> DataFrame:
+    """Keep a click network current: score each new day with the day before's checkpoint, then train on from it.
+
+    The first run trains a base model on all but the last week. Every run then goes on from the last day in the
+    ledger, so no day is trained twice. Returns the predictions of the last week.
+    """
+    folder = output_folder(spark, out_dir, "ctr-daily")
+    schema = FeatureSchema.load(spark, data_dir)
+    base_days, last_week = _split(day_span(spark, data_dir, "rank_samples", days), _HELD_OUT_WEEK)
+    trainer = Trainer(schema, DenseNetwork(input_size(schema), hidden), plan)
+    checkpoints = DayFolders(spark, f"{folder}/checkpoints", "day")
+    predictions = DayFolders(spark, f"{folder}/predictions", "idx_date")
+    ledger = Ledger(spark, folder)
+
+    if finished := ledger.finished_days(_LEDGER_TASK):
+        model_day = max(finished)
+        model = Model.load(spark, checkpoints.folder(model_day), schema)
+    else:
+        model_day = base_days.last
+        model = trainer.fit(read_valid_samples(spark, data_dir, schema, base_days), model_day, checkpoints.folder(model_day))
+        ledger.record(_LEDGER_TASK, [model_day])
+
+    rates = {name: getattr(plan, name) * _DAILY_RATE_SHARE for name in ("dense_rate", "vector_rate")}
+    daily_trainer = Trainer(schema, model.network, replace(plan, passes=1, min_batches=1, **rates))
+    for day in DayRange(add_days(model_day, 1), last_week.last):
+        day_samples = read_valid_samples(spark, data_dir, schema, DayRange.of(day))
+        scored = predict(model, day_samples).withColumn("model_day", F.lit(format_day(add_days(day, -1))))
+        predictions.write_day(scored, day)
+        model = daily_trainer.fit(day_samples, day, checkpoints.folder(day), start=model)
+        measured = metrics.bucketed_metrics(predictions.read(_DAILY_PREDICTIONS, [day]), ["idx_date"])
+        model_text.append_evaluation(measured.select("idx_date", "cnt", "auc", "pcoc", "loss"), folder)
+        ledger.record(_LEDGER_TASK, [day])
+    return predictions.read(_DAILY_PREDICTIONS, (day for day in predictions.finished_days() if day in last_week))
+
+
+def train_multi_task(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    plan: TrainingPlan = MULTI_TASK_PLAN,
+    rule: AttributionRule = SEVEN_DAYS,
+) -> DataFrame:
+    """Train one network of shared and task-specific experts to predict an impression's click and conversion.
+
+    It uses the days whose attribution window has closed, and holds out the last three of them.
+    """
+    folder = output_folder(spark, out_dir, "multi-task")
+    schema = FeatureSchema.of_slots(PUSH_FEATURES)
+    training_days, held_out = _split(mature_days(spark, data_dir, rule), _HELD_OUT_MATURE_DAYS)
+
+    def impressions(days: DayRange) -> DataFrame:
+        shown = samples.with_sample_day(read_table(spark, data_dir, "push_log", days).where(samples.is_impression()))
+        conversions = read_table(spark, data_dir, "conversion_log", rule.conversion_days(days))
+        clicked = attribution.attribute(shown.where(samples.is_click()), conversions, rule)
+        labelled = clicked.unionByName(shown.where(samples.click_label() == 0), allowMissingColumns=True)
+        return labelled.select(
+            "uid",
+            "sample_day",
+            samples.click_label().alias("label_1"),
+            F.coalesce("label", F.lit(0)).alias("label_2"),
+            packed.pack(*map(F.col, PUSH_FEATURES)).alias("features"),
+        )
+
+    trainer = Trainer(schema, GatedExperts(input_size(schema)), plan, ("label_1", "label_2"))
+    trainer.fit(impressions(training_days), training_days.last, f"{folder}/model")
+    model = Model.load(spark, f"{folder}/model", schema)
+    return _evaluate(predict(model, impressions(held_out), ["prob_1", "prob_2"]), folder)
+
+
+def train_ctr_baseline(
+    spark: SparkSession,
+    data_dir: str,
+    days: DayRange = ALL_DAYS,
+    out_dir: str | None = None,
+    plan: LinearPlan = SLOT_PLAN,
+) -> DataFrame:
+    """Train a linear click model on hashed slot tokens, as the baseline that the network has to beat."""
+    folder = output_folder(spark, out_dir, "ctr-baseline")
+    schema = FeatureSchema.load(spark, data_dir)
+    _count_malformed(spark, data_dir, schema, days, folder)
+    split = _split(day_span(spark, data_dir, "rank_samples", days), _HELD_OUT_WEEK)
+    training, held_out = (_slot_tokens(read_valid_samples(spark, data_dir, schema, part), schema) for part in split)
+    return _train_linear(training, held_out, plan, folder)
+
+
+def train_ctr_from_rank_log(
+    spark: SparkSession,
+    data_dir: str,
+    days: DayRange = ALL_DAYS,
+    out_dir: str | None = None,
+    plan: LinearPlan = SLOT_PLAN,
+) -> DataFrame:
+    """Go from raw impressions to a linear click model: encode the days that are not encoded yet, then train."""
+    folder = output_folder(spark, out_dir, "ctr-from-log")
+    schema = FeatureSchema.load(spark, data_dir)
+    table = counters.encoded_samples(spark, folder)
+    log_days = set(rows_per_day(spark, data_dir, "rank_log", days))
+    counters.encode_days(spark, data_dir, schema, log_days - table.finished_days(), table)
+
+    def encoded(part: DayRange) -> DataFrame:
+        rows = table.read(SCHEMAS["rank_samples"], (day for day in log_days if day in part))
+        return _slot_tokens(packed.valid_samples(rows, schema.width), schema)
+
+    training_days, held_out = _split(DayRange(last=max(log_days, default=date.min)), _HELD_OUT_WEEK)
+    return _train_linear(encoded(training_days), encoded(held_out), plan, folder)
+
+
+def train_cvr_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    plan: LinearPlan = LOG_PLAN,
+    rule: AttributionRule = SEVEN_DAYS,
+) -> DataFrame:
+    """Train a linear model of whether a click converts, on mature days less the last three."""
+    values = {name: filled(F.col(name)) for name in PUSH_FEATURES} | {"bid_floor": _price_bucket("bid_floor")}
+
+    def clicks(days: DayRange) -> DataFrame:
+        labelled = attributed_clicks(spark, data_dir, days, rule).withColumn("bid_floor", parse_price(F.col("bid_floor")))
+        return labelled.select("uid", "sample_day", "label", _tokens(values))
+
+    training_days, held_out = _split(mature_days(spark, data_dir, rule), _HELD_OUT_MATURE_DAYS)
+    return _train_linear(clicks(training_days), clicks(held_out), plan, output_folder(spark, out_dir, "cvr-model"))
+
+
+def train_ctr_on_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    days: DayRange = ALL_DAYS,
+    out_dir: str | None = None,
+    plan: LinearPlan = PROFILE_PLAN,
+) -> DataFrame:
+    """Train a linear click model on show-click samples and two-day-old device profiles, less the latest day.
+
+    A profile contributes the device's activity buckets, and how much the device has seen and clicked of the
+    sample's own advertiser, campaign, creative, app and system version.
+    """
+    profile = F.col("profile")
+    values = {ctx: F.col(ctx) for ctx in LOG_CONTEXTS}
+    values |= {name: _price_bucket(name) for name in ("bid_floor", "modelprice")}
+    values |= profile_features.activity_buckets(profile["imp"][TOTAL], profile["clk"][TOTAL])
+    values |= {
+        f"u_{ctx}_{evt}": bucket(F.try_element_at(profile[evt][ctx], F.col(ctx)), COUNT_EDGES)
+        for evt in EVENTS
+        for ctx in LOG_CONTEXTS
+    }
+
+    def enriched(part: DayRange) -> DataFrame:
+        lines = spread(read_table(spark, data_dir, "profile_lines", profile_features.snapshot_days(part)))
+        rows = samples.show_click_samples(spread(read_table(spark, data_dir, "show_click_log", part)))
+        joined = profile_features.join_profiles(rows, profile_features.profile_summaries(lines, F.col("doc"), LOG_CONTEXTS))
+        return joined.select("uid", "deviceid", F.col("label").cast("int"), "has_profile", _tokens(values))
+
+    training_days, held_out = _split(day_span(spark, data_dir, "show_click_log", days), 1)
+    return _train_linear(enriched(training_days), enriched(held_out), plan, output_folder(spark, out_dir, "ctr-profiles"))
+
+
+def _split(days: DayRange, n_held_out: int) -> tuple[DayRange, DayRange]:
+    return days.moved(last=-n_held_out), DayRange.ending(days.last, n_held_out)
+
+
+def _count_malformed(spark: SparkSession, data_dir: str, schema: FeatureSchema, days: DayRange, folder: str) -> None:
+    n_valid = read_table(spark, data_dir, "rank_samples", days).where(packed.is_valid_sample(schema.width)).count()
+    report_malformed(spark, data_dir, days, folder, n_valid)
+
+
+def _slot_tokens(rows: DataFrame, schema: FeatureSchema) -> DataFrame:
+    return packed.with_tokens(rows, schema).drop("features")
+
+
+def _tokens(values: Mapping[str, Column]) -> Column:
+    return F.array(*(token(F.lit(name), value.cast("string")) for name, value in values.items())).alias("tokens")
+
+
+def _price_bucket(name: str) -> Column:
+    return bucket(F.col(name), _PRICE_EDGES)
+
+
+def _train_linear(training: DataFrame, held_out: DataFrame, plan: LinearPlan, folder: str) -> DataFrame:
+    return _evaluate(predict_linear(fit_linear(training, plan, f"{folder}/model"), held_out), folder)
+
+
+def _evaluate(predictions: DataFrame, folder: str) -> DataFrame:
+    """Save the held-out predictions and report each task's metrics."""
+    saved = save_table(predictions, f"{folder}/predictions")
+    by_task = metrics.by_task(saved.withColumnsRenamed({"label": "label_1", "prob": "prob_1"}))
+    measured = metrics.bucketed_metrics(by_task, ["task"]).select("task", "cnt", "auc", "loss", "ctr", "prob", "pcoc")
+    write_report(saved.sparkSession, folder, "held_out", [row.asDict() for row in sorted(measured.collect())])
+    return saved
