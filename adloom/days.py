@@ -48,6 +48,9 @@ class DayRange:
         """The range with each end moved by the given number of days."""
         return DayRange(add_days(self.first, first), add_days(self.last, last))
 
+    def __bool__(self) -> bool:
+        return self.first <= self.last
+
     def __contains__(self, day: date) -> bool:
         return self.first <= day <= self.last
 

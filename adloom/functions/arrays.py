@@ -27,9 +27,9 @@ def pick(values: Column, positions: Sequence[int]) -> Column:
 
 
 def pad(values: Column, length: int) -> Column:
-    """Cut a text array to ``length`` or fill it up with the placeholder; null gives only padding."""
-    padding = F.array_repeat(F.lit(PLACEHOLDER), length)
-    return F.coalesce(F.slice(F.concat(values, padding), 1, length), padding)
+    """Fill a text array of at most ``length`` entries up with the placeholder; null gives only padding."""
+    padded = F.concat(values, F.array_repeat(F.lit(PLACEHOLDER), length - F.size(values)))
+    return F.coalesce(padded, F.array_repeat(F.lit(PLACEHOLDER), length))
 
 
 def padding_mask(values: Column) -> Column:

@@ -23,10 +23,9 @@ _LONG_LOW = tuple(15824477 * pow(256, i, 16777199) % 16777199 for i in range(256
 _HIGH = "(words.high + shiftright(words.low, 32))"
 _JOINED = f"shiftleft({_HIGH}, 32) | (words.low & {_WORD})"
 _SWAPPED = f"(shiftleft(words.low + shiftright({_HIGH}, 32), 32) | ({_HIGH} & {_WORD}))"
-_FOLDED = " ^ ".join(
-    [f"({_SWAPPED} & {(1 << 48) - 1})"]
-    + [f"shiftleft(shiftrightunsigned({_SWAPPED}, 48), {bits})" for bits in range(0, 40, 8)]
-)
+_TOP = f"shiftrightunsigned({_SWAPPED}, 48)"
+# The two products repeat the top 16 bits at bits 0, 16 and 32, and at bits 8 and 24.
+_FOLDED = f"({_SWAPPED} & {(1 << 48) - 1}) ^ ({_TOP} * {0x1_0001_0001}) ^ ({_TOP} * {0x100_0100})"
 
 
 def sign64(column_name: str) -> Column:
@@ -60,8 +59,12 @@ def _sign64_sql(text: str) -> str:
 
 
 def _sign48_sql(text: str) -> str:
-    """Most fields are one-digit bucket numbers, whose fold is their code point."""
-    return f"IF(octet_length({text}) <= 1, bigint(ascii({text})), {_words_sql(text, _FOLDED)})"
+    """Most fields are bucket numbers. Up to four characters, the fold is just the high word."""
+    high = " + ".join(f"ascii(substr({text}, {i + 1}, 1)) * {_SHORT_HIGH[i]}L" for i in range(4))
+    return f"""CASE
+        WHEN octet_length({text}) <= 1 THEN bigint(ascii({text}))
+        WHEN length({text}) <= 4 THEN {high}
+        ELSE {_words_sql(text, _FOLDED)} END"""
 
 
 def _feature_sign_sql(packed: str) -> str:

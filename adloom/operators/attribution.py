@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adloom.days import DayRange, add_days
 from adloom.functions.dates import key_to_date
-from adloom.operators.columns import clean_columns
+from adloom.operators.cleaning import clean_columns
 from adloom.operators.samples import is_click, with_sample_day
 from adloom.operators.skew import join_lookup, repeat_rows
 

@@ -1,24 +1,15 @@
-"""Column helpers that need the DataFrame as well as the expression."""
+"""The cleaning that every sample gets, driven by the columns' types."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.text import filled, parse_price
 
 
-def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later steps filter on, computing it once per row.
-
-    After ``withColumn`` the optimiser would copy the expression into each filter. It cannot move a filter
-    below a generator, hence the one-element ``explode``.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def clean_columns(rows: DataFrame, prices: Sequence[str] = ()) -> DataFrame:
     """Parse the ``prices`` and fill the gaps in every other text column with the placeholder."""
     cleaned = {name: filled(F.col(name)) for name, data_type in rows.dtypes if data_type == "string"}

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.scores import N_BANDS, band, log_loss, ratio_or_zero
+from adloom.operators.skew import find_hot_keys, key_sample
 
 MIN_USER_ROWS = 10
 # The offline report adds this to its denominators instead of testing them for zero.
@@ -91,14 +92,20 @@ def bucketed_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def exact_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: the means and the exact ``auc``.
 
-    A group can hold billions of distinct probabilities, too many to order in one task. They are merged in
+    A hot group can hold billions of distinct probabilities, too many to order in one task. They are merged in
     three steps over ever wider ranges of log(prob) instead. However the probabilities are distributed, a range
-    holds at most about 2^21 doubles or narrower ranges, which bounds every window.
+    holds at most about 2^21 doubles or narrower ranges, which bounds every window. All other groups are done
+    after the first step.
     """
-    narrow = F.floor(F.log(F.greatest("prob", F.lit(_SMALLEST_DOUBLE))) * 2**32)
-    tallies = _with_ties(tally(rows, [*keys, "prob"])).withColumn("narrow", narrow)
-    tallies = _merge_in_order(tallies, [*keys, "narrow"], "prob")
-    tallies = _merge_in_order(tallies.withColumn("wide", F.shiftright("narrow", _FAN_IN_BITS)), [*keys, "wide"], "narrow")
+    tallies = _with_ties(tally(rows, [*keys, "prob"]))
+    hot = find_hot_keys(key_sample(rows.select(*keys)), keys)
+    if not hot.hashes:
+        return _finish(_merge_in_order(tallies, keys, "prob"))
+    log_prob = F.log(F.greatest("prob", F.lit(_SMALLEST_DOUBLE)))
+    tallies = tallies.withColumn("narrow", F.when(hot.includes(keys), F.floor(log_prob * 2**32)).otherwise(0))
+    tallies = _merge_in_order(tallies, ["narrow", *keys], "prob")
+    tallies = tallies.withColumn("wide", F.shiftright("narrow", _FAN_IN_BITS))
+    tallies = _merge_in_order(tallies, ["wide", *keys], "narrow")
     return _finish(_merge_in_order(tallies, keys, "wide"))
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from adloom.functions.arrays import constant, pick
 from adloom.functions.buckets import bucket_by_index
+from adloom.functions.evaluation import with_computed
 from adloom.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, breaks_line, filled, parse_decimal
 from adloom.functions.tokens import FIELD_SEPARATOR, count_fields, split_fields, token
-from adloom.operators.columns import with_computed
 from adloom.sources.feature_schema import PACKED_WIDTH, FeatureSchema
 
 SAMPLE_IDS = ("requestid", "user_id", "combination_un_id", "idx_date")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from adloom.days import ALL_DAYS, DayRange, format_day
 from adloom.functions.dates import date_literal, epoch_date, midnight_epoch
-from adloom.operators.columns import clean_columns
+from adloom.operators.cleaning import clean_columns
 from adloom.operators.skew import find_hot_keys, join_lookup, key_sample
-from adloom.sources.profile_text import CONTEXTS, LOG_CONTEXTS, TOTAL, assemble_documents
+from adloom.sources.profile_text import CONTEXTS, EVENTS, LOG_CONTEXTS, TOTAL, assemble_documents
 
 COUNTER_KEY = ("deviceid", "evt", "ctx", "ctx_key")
 # A sample of day D sees the profile of D - 2, the newest one that is sure to be ready when D begins.
@@ -149,12 +149,12 @@ def with_lagged_weights(samples: DataFrame, event_rows: DataFrame, context: str,
     daily totals and only then joined back, so a device with a third of the rows costs no more than any other.
     """
     keys = ["deviceid", "day", context]
-    totals = [F.count_if(F.col("evt") == evt).alias(evt) for evt in ("imp", "clk")]
+    totals = [F.count_if(F.col("evt") == evt).alias(evt) for evt in EVENTS]
     as_of = F.date_sub("day", PROFILE_LAG_DAYS)
     history = F.col("history")
 
     def weights(valid: Column, prefix: str = "") -> list[Column]:
-        faded = {evt: history[evt] * rule.fade(history.day, as_of) for evt in ("imp", "clk")}
+        faded = {evt: history[evt] * rule.fade(history.day, as_of) for evt in EVENTS}
         return [F.when(valid, value).otherwise(0.0).alias(f"{prefix}{evt}_weight") for evt, value in faded.items()]
 
     has_history = history.isNotNull() & ~rule.is_evicted(history.day, as_of)
@@ -197,7 +197,7 @@ def _with_history(days: DataFrame, keys: Sequence[str], rule: ProfileRule) -> Da
     """
     within_profile = Window.partitionBy(*keys, "began").orderBy("day")
     since_start = rule.fade(F.col("began"), F.col("day"))
-    weights = ((F.sum(F.col(evt) / since_start).over(within_profile) * since_start).alias(evt) for evt in ("imp", "clk"))
+    weights = ((F.sum(F.col(evt) / since_start).over(within_profile) * since_start).alias(evt) for evt in EVENTS)
     visible = Window.partitionBy(*keys).orderBy(F.unix_date("day"))
     visible = visible.rangeBetween(Window.unboundedPreceding, -PROFILE_LAG_DAYS)
     states = days.withColumn("state", F.struct("day", "began", *weights))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.dates import arrival_day
 from adloom.functions.text import PLACEHOLDER, parse_number
-from adloom.operators.columns import clean_columns
+from adloom.operators.cleaning import clean_columns
 
 # A day is published only with more samples than this.
 MIN_CTR_ROWS = 10_000

@@ -24,6 +24,10 @@ class HotKeys:
     hashes: tuple[int, ...]
     n_salts: int
 
+    def includes(self, keys: Sequence[str]) -> Column:
+        """Whether a row's ``keys`` are hot."""
+        return F.xxhash64(*keys).isin(*self.hashes)
+
 
 def key_sample(rows: DataFrame) -> DataFrame:
     """The share of ``rows`` from which :func:`find_hot_keys` estimates. It steers placement, never results."""
@@ -52,7 +56,7 @@ def join_lookup(
     hot = hot or find_hot_keys(key_sample(rows.select(*keys)), keys)
     if not hot.hashes:
         return rows.join(lookup, list(keys), how)
-    n_salts = F.when(F.xxhash64(*keys).isin(*hot.hashes), hot.n_salts).otherwise(1)
+    n_salts = F.when(hot.includes(keys), hot.n_salts).otherwise(1)
     salted_rows = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted_rows.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")

@@ -61,7 +61,8 @@ def slot_sketches(samples: DataFrame, schema: FeatureSchema) -> DataFrame:
     fields = samples.select(split_fields(F.col("features")).alias("fields"))
     groups = fields.withColumn("group", F.explode(constant(range(0, len(schema.slots), per_group), "array<int>")))
     members = (F.get(positions, F.col("group") + offset) for offset in range(per_group))
-    hashes = groups.select("group", *(F.xxhash64(pos, F.get("fields", pos)).alias(f"hash_{i}") for i, pos in enumerate(members)))
+    hashed = (F.xxhash64(pos, F.get("fields", pos)).alias(f"hash_{i}") for i, pos in enumerate(members))
+    hashes = groups.select("group", *hashed)
     sketches = F.array(*(distinct_sketch(F.col(f"hash_{i}")) for i in range(per_group)))
     grouped = hashes.groupBy("group").agg(F.count("*").alias("n_occurrences"), sketches.alias("sketches"))
     each = grouped.select("group", "n_occurrences", F.posexplode("sketches").alias("offset", "sketch"))
@@ -77,9 +78,10 @@ def with_vectors(tokens: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def new_entries(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Dictionary entries, with ``n_samples``, for the counted tokens that the dictionary lacks."""
-    text = F.col("token")
-    return counts.join(dictionary, "token", "left_anti").select(
-        token_id(text).alias("sign"),
+    # An anti join would be moved below the counting, and probe the dictionary once per occurrence.
+    unknown = counts.join(dictionary.select("token", "sign"), "token", "left").where(F.col("sign").isNull())
+    return unknown.select(
+        token_id(F.col("token")).alias("sign"),
         "token",
         _start_vector().alias("emb"),
         _seen_at().alias("last_seen"),

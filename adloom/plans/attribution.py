@@ -10,20 +10,10 @@ from adloom.functions.dates import date_literal
 from adloom.functions.text import filled
 from adloom.operators import attribution
 from adloom.operators.attribution import SEVEN_DAYS, AttributionRule
-from adloom.operators.columns import clean_columns
+from adloom.operators.cleaning import clean_columns
 from adloom.operators.samples import is_click, is_impression, with_sample_day
-from adloom.sources.tables import day_span, read_table
-
-
-def attributed_clicks(spark: SparkSession, data_dir: str, days: DayRange, rule: AttributionRule) -> DataFrame:
-    """The uncleaned clicks of ``days``, each with its ``label``, ``n_conversions`` and ``first_conv_day``."""
-    clicks = attribution.clicks(read_table(spark, data_dir, "push_log", days))
-    return attribution.attribute(clicks, read_table(spark, data_dir, "conversion_log", rule.conversion_days(days)), rule)
-
-
-def mature_days(spark: SparkSession, data_dir: str, rule: AttributionRule) -> DayRange:
-    """The days whose attribution window has closed by the push log's latest day."""
-    return DayRange(last=rule.last_mature_day(day_span(spark, data_dir, "push_log").last))
+from adloom.plans.inputs import attributed_clicks, mature_days
+from adloom.sources.tables import read_table
 
 
 def cvr_samples_one_per_click(

@@ -7,7 +7,8 @@ _FIRST_CONVERSION = f"(SELECT min(conv_day) FROM conversions WHERE {CONVERTS})"
 CVR_SAMPLES_ONE_PER_CLICK_SQL = f"""
 WITH {CLICKS},
 matched AS (
-    SELECT *, (SELECT count(*) FROM conversions WHERE {CONVERTS}) AS n_conversions, {_FIRST_CONVERSION} AS first_conv_day
+    SELECT *, (SELECT count(*) FROM conversions WHERE {CONVERTS}) AS n_conversions,
+           {_FIRST_CONVERSION} AS first_conv_day
     FROM clicks)
 SELECT {fill_all("uid deviceid cid")}, day AS sample_day, (n_conversions > 0)::INT AS label, n_conversions,
        first_conv_day, day + 6 <= {LATEST_DAY} AS mature
@@ -30,7 +31,8 @@ SELECT conv_day AS day, status, count(*) AS n, count(DISTINCT affpub) AS n_affpu
 
 CONVERSION_LAG_CURVE_SQL = f"""
 WITH {CLICKS},
-lagged AS (SELECT {fill_all("advertiser_id")}, {_FIRST_CONVERSION} - day AS lag FROM clicks WHERE day + 6 <= {LATEST_DAY})
+lagged AS (
+    SELECT {fill_all("advertiser_id")}, {_FIRST_CONVERSION} - day AS lag FROM clicks WHERE day + 6 <= {LATEST_DAY})
 SELECT advertiser_id, lag_days::INT AS lag_days, count(*) AS n_clicks, count(*) FILTER (lag = lag_days) AS n_converted,
        count(*) FILTER (lag <= lag_days) / count(*) AS cum_cvr
 FROM lagged, range(7) AS lags(lag_days) GROUP BY advertiser_id, lags.lag_days
@@ -42,8 +44,8 @@ flagged AS (
     SELECT day, {fill_all("advertiser_id cid")}, show_type = '1' AS shown, click_type = '1' AS clicked,
            {_FIRST_CONVERSION} IS NOT NULL AS converted
     FROM pushes)
-SELECT day, advertiser_id, cid, count(*) AS n_pushes, count(*) FILTER (shown) AS n_imp, count(*) FILTER (clicked) AS n_clk,
-       count(*) FILTER (clicked AND converted) AS n_converted,
+SELECT day, advertiser_id, cid, count(*) AS n_pushes, count(*) FILTER (shown) AS n_imp,
+       count(*) FILTER (clicked) AS n_clk, count(*) FILTER (clicked AND converted) AS n_converted,
        count(*) FILTER (shown AND clicked) / nullif(n_imp, 0) AS ctr, n_converted / nullif(n_clk, 0) AS cvr
 FROM flagged GROUP BY day, advertiser_id, cid
 """

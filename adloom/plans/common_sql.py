@@ -42,7 +42,8 @@ def rank_auc(rank: str = "mean_rank", label: str = "label") -> str:
 
 def mean_rank(group: str, score: str) -> str:
     """A row's rank by ``score`` within its ``group``, with tied rows sharing the mean of their ranks."""
-    return f"rank() OVER (PARTITION BY {group} ORDER BY {score}) + (count(*) OVER (PARTITION BY {group}, {score}) - 1) / 2"
+    n_tied = f"count(*) OVER (PARTITION BY {group}, {score})"
+    return f"rank() OVER (PARTITION BY {group} ORDER BY {score}) + ({n_tied} - 1) / 2"
 
 
 BAND = "greatest(1, ceil(prob * 4067))"
@@ -104,7 +105,7 @@ request_fields AS (
 REQUEST_TOKENS = f"""{REQUEST_FIELDS},
 tokens AS (
     SELECT row_id, pos, name || chr(1) || chr(1)
-               || CASE WHEN edges IS NULL THEN field ELSE {bucket("try_cast(field AS FLOAT)", "edges")}::VARCHAR END AS token
+               || if(edges IS NULL, field, {bucket("try_cast(field AS FLOAT)", "edges")}::VARCHAR) AS token
     FROM request_fields WHERE is_slot
     QUALIFY bool_and(edges IS NULL OR regexp_full_match(field, ' *{DECIMAL} *')) OVER (PARTITION BY row_id))"""
 
@@ -123,4 +124,5 @@ _HIDDEN_LAYERS = ",\n".join(
 MODEL_SCORES = f"""{MODEL_INPUTS},
 {_HIDDEN_LAYERS},
 model_scores AS (
-    SELECT row_id, 1 / (1 + exp(-least(greatest({_UNIT}, -15), 15))) AS prob FROM layer_4, dense_layers WHERE layer = 5)"""
+    SELECT row_id, 1 / (1 + exp(-least(greatest({_UNIT}, -15), 15))) AS prob
+    FROM layer_4, dense_layers WHERE layer = 5)"""

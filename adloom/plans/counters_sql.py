@@ -17,7 +17,9 @@ cells AS (
 def _per_horizon(*measures: str) -> str:
     """Repeat the select items for each horizon ``{n}``; ``{window}`` keeps the ``past`` rows within it."""
     return ",\n       ".join(
-        measure.format(n=n, window=f"today.day - past.day BETWEEN 1 AND {n}") for n in (1, 7, 15) for measure in measures
+        measure.format(n=n, window=f"today.day - past.day BETWEEN 1 AND {n}")
+        for n in (1, 7, 15)
+        for measure in measures
     )
 
 
@@ -107,12 +109,14 @@ counters AS (
     SELECT row_id, side || '__' || unnest(measures) || '_' || n || 'd' AS name, unnest(amounts) AS amount
     FROM (SELECT row_id, side, n, measures, amounts FROM sides JOIN totals USING (side, entity, day)
           UNION ALL
-          SELECT row_id, side, n, measures, amounts FROM keyed JOIN keyed_totals USING (side, entity, ctx, field, day))),
+          SELECT row_id, side, n, measures, amounts
+          FROM keyed JOIN keyed_totals USING (side, entity, ctx, field, day))),
 packed AS (
     SELECT row_id, string_agg(coalesce(field, {bucket("coalesce(amount, 0)::FLOAT", "edges")}::VARCHAR, '0'), chr(2)
                               ORDER BY pos) AS features
     FROM (SELECT row_id, feature_schema.* FROM ids, feature_schema)
-    LEFT JOIN (SELECT row_id, ctx AS name, field FROM plain) USING (row_id, name) LEFT JOIN counters USING (row_id, name)
+    LEFT JOIN (SELECT row_id, ctx AS name, field FROM plain) USING (row_id, name)
+    LEFT JOIN counters USING (row_id, name)
     GROUP BY row_id)
 SELECT requestid, logged_user_id AS user_id, combination_un_id, is_click, features, idx_date
 FROM impressions JOIN packed USING (row_id)

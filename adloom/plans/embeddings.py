@@ -13,7 +13,7 @@ from adloom.models.vectors import VectorLookup
 from adloom.operators import vocabulary
 from adloom.operators.ranking import leading_rows
 from adloom.operators.skew import spread
-from adloom.plans.vocabulary import read_token_counts, read_valid_samples
+from adloom.plans.inputs import read_token_counts, read_valid_samples
 from adloom.sources import model_text
 from adloom.sources.feature_schema import FeatureSchema
 from adloom.sources.files import write_report
@@ -48,7 +48,8 @@ def embedding_export_seen(
     """Export the id, text and vector of every token in the samples. The returned vectors are not rounded."""
     folder = output_folder(spark, out_dir, "embedding-export")
     tokens = read_token_counts(spark, data_dir, days).select("token")
-    entries = save_table(vocabulary.with_vectors(tokens, read_table(spark, data_dir, "token_vectors")), f"{folder}/table")
+    dictionary = read_table(spark, data_dir, "token_vectors")
+    entries = save_table(vocabulary.with_vectors(tokens, dictionary), f"{folder}/table")
     model_text.write_token_export(entries, f"{folder}/text")
     return entries
 
@@ -73,7 +74,8 @@ def vocabulary_last_seen_merge(
     folder = output_folder(spark, out_dir, "dictionary")
     working = working_dictionary(spark, folder)
     current = working.read() if working.exists else read_table(spark, data_dir, "token_vectors")
-    merged = save_table(vocabulary.merge_last_seen(current, read_token_counts(spark, data_dir, days)), f"{folder}/changes")
+    counts = read_token_counts(spark, data_dir, days)
+    merged = save_table(vocabulary.merge_last_seen(current, counts), f"{folder}/changes")
     working.replace(vocabulary.complete_entries(merged))
     return merged.select("token", "sign", "last_seen", "change")
 

@@ -11,7 +11,8 @@ FROM valid_samples JOIN model_inputs USING (row_id)
 
 EMBEDDING_EXPORT_SEEN_SQL = f"""
 WITH {VOCABULARY}
-SELECT token, sign, coalesce(emb, [0, 0, 0, 0, 0, 0, 0, 0, 0]) AS emb FROM vocabulary LEFT JOIN token_vectors USING (token)
+SELECT token, sign, coalesce(emb, [0, 0, 0, 0, 0, 0, 0, 0, 0]) AS emb
+FROM vocabulary LEFT JOIN token_vectors USING (token)
 """
 
 VOCABULARY_LAST_SEEN_MERGE_SQL = f"""

@@ -25,13 +25,17 @@ def offline_metrics_report(
 
     It reads the score log, or else the tab-separated prediction files below ``predictions_dir``.
     """
-    scores = read_predictions(spark, predictions_dir) if predictions_dir else read_table(spark, data_dir, "score_log", days)
+    if predictions_dir:
+        scores = read_predictions(spark, predictions_dir)
+    else:
+        scores = read_table(spark, data_dir, "score_log", days)
     unusable = metrics.by_task(scores).groupBy("task").agg(F.count("*") - F.count_if(metrics.is_usable()))
     write_report(spark, output_folder(spark, out_dir, "offline-metrics"), "unusable_rows", dict(unusable.collect()))
 
     rows = metrics.usable_predictions(scores)
     report = metrics.exact_metrics(rows, ["task"]).join(metrics.group_auc(rows, ["task"]), "task")
-    return report.selectExpr("task", "cnt AS n", "auc", "gauc", "pcoc_offline AS pcoc", "mae", "ctr AS real_ctr", "prob")
+    columns = ("task", "cnt AS n", "auc", "gauc", "pcoc_offline AS pcoc", "mae", "ctr AS real_ctr", "prob")
+    return report.selectExpr(*columns)
 
 
 def auc_exact_daily(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:

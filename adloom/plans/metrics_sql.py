@@ -27,7 +27,9 @@ SELECT task, n, auc, gauc, mean_prob / (ctr + 1e-10) AS pcoc, mae, ctr AS real_c
 FROM {auc_by("task")} JOIN users USING (task)
 """
 
-AUC_EXACT_DAILY_SQL = f"WITH {USABLE} SELECT task, pred_day, n_pos, n - n_pos AS n_neg, auc FROM {auc_by('task, pred_day')}"
+AUC_EXACT_DAILY_SQL = f"""
+WITH {USABLE} SELECT task, pred_day, n_pos, n - n_pos AS n_neg, auc FROM {auc_by("task, pred_day")}
+"""
 
 ROC_CURVE_BUCKETED_SQL = f"""
 WITH {USABLE},
@@ -58,7 +60,8 @@ FROM {auc_by("task, pred_day")}
 LOGLOSS_DAILY_SQL = f"""
 WITH {USABLE},
 losses AS (
-    SELECT pred_day, task, CASE prob WHEN 0 THEN -15 WHEN 1 THEN 15 ELSE least(greatest(ln(prob / (1 - prob)), -15), 15) END AS z,
+    SELECT pred_day, task,
+           CASE prob WHEN 0 THEN -15 WHEN 1 THEN 15 ELSE least(greatest(ln(prob / (1 - prob)), -15), 15) END AS z,
            ln(1 + exp(if(label = 1, -z, z))) AS row_loss
     FROM usable)
 SELECT pred_day, count(*) FILTER (task = 1) AS n_1, count(*) FILTER (task = 2) AS n_2,

@@ -9,13 +9,13 @@ from adloom.days import ALL_DAYS, DayRange, add_days
 from adloom.functions.arrays import pad, padding_mask
 from adloom.functions.dates import arrival_day, date_in
 from adloom.functions.text import PLACEHOLDER
-from adloom.operators import profile_features as features
 from adloom.operators import profiles, samples
-from adloom.operators.columns import clean_columns
+from adloom.operators import profile_features as features
+from adloom.operators.cleaning import clean_columns
 from adloom.operators.profile_features import SEQUENCE_CONTEXTS, TOP_KEYS
 from adloom.operators.profiles import NINETY_DAYS, PROFILE_LAG_DAYS, ProfileRule
 from adloom.operators.skew import spread
-from adloom.plans.profile_store import read_events
+from adloom.plans.inputs import read_events
 from adloom.sources import profile_text
 from adloom.sources.tables import day_span, read_table, rows_per_day
 

@@ -62,7 +62,8 @@ FROM wanted LEFT JOIN ranked USING (line_id, evt, ctx)
 PROFILE_TOP_KEYS_SQL = f"""
 WITH {DECAYED_COUNTERS},
 rounded AS (SELECT * REPLACE (round(weight, 6) AS weight) FROM decayed WHERE ctx <> 'cnt')
-SELECT deviceid, evt, ctx, row_number() OVER (PARTITION BY deviceid, evt, ctx ORDER BY weight DESC, ctx_key)::INT AS rank,
+SELECT deviceid, evt, ctx,
+       row_number() OVER (PARTITION BY deviceid, evt, ctx ORDER BY weight DESC, ctx_key)::INT AS rank,
        ctx_key, weight, {bucket("weight", COUNT_EDGES)}::INT AS bucket
 FROM rounded QUALIFY rank <= 50
 """
@@ -94,7 +95,8 @@ judged AS (
     SELECT sample_day, deviceid, label, CASE
         WHEN sample_day - 2 NOT IN (SELECT {as_date("snap_day")} FROM profile_lines) THEN 'no_snapshot'
         WHEN deviceid = '_' THEN 'anonymous'
-        WHEN EXISTS (FROM documents WHERE documents.uid = deviceid AND {as_date("snap_day")} = sample_day - 2) THEN 'matched'
+        WHEN EXISTS (FROM documents WHERE documents.uid = deviceid AND {as_date("snap_day")} = sample_day - 2)
+            THEN 'matched'
         ELSE 'unmatched' END AS status
     FROM show_click_samples)
 SELECT sample_day, status, count(*) AS n_samples, count(DISTINCT deviceid) AS n_devices, avg(label) AS ctr,

@@ -14,6 +14,7 @@ from adloom.functions.text import breaks_line
 from adloom.operators import profiles
 from adloom.operators.profiles import COUNTER_KEY, NINETY_DAYS, ProfileRule
 from adloom.operators.skew import join_lookup, spread
+from adloom.plans.inputs import read_events
 from adloom.sources import profile_text
 from adloom.sources.day_folders import GZIP_TEXT, DayFolders
 from adloom.sources.files import write_report
@@ -77,7 +78,11 @@ def profile_daily_fold(
     in ``out_dir``, or else imported from the input. Returns the new snapshot's counters.
     """
     folder = output_folder(spark, out_dir, "profile-store")
-    day = day or add_days(day_span(spark, data_dir, "profile_lines").last, 1)
+    if day is None:
+        stored = day_span(spark, data_dir, "profile_lines")
+        if not stored:
+            return _snapshot_counters(spark, folder)
+        day = add_days(stored.last, 1)
     finished = _snapshots(spark, folder).finished_days()
     if day not in finished:
         if add_days(day, -1) not in finished:
@@ -94,7 +99,10 @@ def profile_catch_up(
     A restart continues with the first day that has no finished snapshot. Returns the last snapshot's counters.
     """
     folder = output_folder(spark, out_dir, "profile-store")
-    base = day_span(spark, data_dir, "profile_lines").first
+    stored = day_span(spark, data_dir, "profile_lines")
+    if not stored:
+        return _snapshot_counters(spark, folder)
+    base = stored.first
     last = max(base, day_span(spark, data_dir, "push_log").last)
     finished = _snapshots(spark, folder).finished_days()
     if base not in finished:
@@ -117,7 +125,10 @@ def profile_backfill(
     This also starts a new store, which :func:`profile_daily_fold` can then carry on.
     """
     folder = output_folder(spark, out_dir, "profile-store")
-    as_of = day_span(spark, data_dir, "push_log", days).last
+    logged = day_span(spark, data_dir, "push_log", days)
+    if not logged:
+        return _snapshot_counters(spark, folder).withColumnRenamed("uid", "deviceid")
+    as_of = logged.last
     counters = profiles.decayed_counters(read_events(spark, data_dir, days, rule.contexts), as_of, rule)
     documents = profile_text.assemble_documents(counters.withColumn("time", midnight_epoch(F.col("last_day"))))
     _snapshots(spark, folder).write_day(documents.select(profile_text.document_line()), as_of)
@@ -214,11 +225,6 @@ def profile_store_size_daily(spark: SparkSession, data_dir: str, rule: ProfileRu
     return daily.withColumn("n_stored", F.sum(growth).over(Window.orderBy("day")))
 
 
-def read_events(spark: SparkSession, data_dir: str, days: DayRange, contexts: Sequence[str]) -> DataFrame:
-    """The push log's impressions and clicks on ``days``."""
-    return profiles.events(spread(read_table(spark, data_dir, "push_log", days)), contexts, days)
-
-
 def _snapshots(spark: SparkSession, folder: str) -> DayFolders:
     return DayFolders(spark, f"{folder}/snapshots", "snap_day", GZIP_TEXT)
 
@@ -240,7 +246,7 @@ def _fold(spark: SparkSession, data_dir: str, folder: str, day: date, rule: Prof
     snapshots.write_day(documents.select(profile_text.document_line()), day)
 
 
-def _snapshot_counters(spark: SparkSession, folder: str, day: date) -> DataFrame:
-    counters = profile_text.stored_counters(_snapshots(spark, folder).read(_LINES, [day]))
+def _snapshot_counters(spark: SparkSession, folder: str, *days: date) -> DataFrame:
+    counters = profile_text.stored_counters(_snapshots(spark, folder).read(_LINES, days))
     last_day = epoch_date(F.col("time")).alias("last_day")
     return counters.select(*COUNTER_KEY, "weight", last_day).withColumnRenamed("deviceid", "uid")

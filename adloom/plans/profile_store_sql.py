@@ -21,14 +21,17 @@ def _folded(base: str, last: str) -> str:
     """The snapshot ``base`` carried to the day ``last``. A profile restarts if its device was evicted before."""
     return f"""
 WITH {EVENTS}, {STORED_COUNTERS},
-span AS (SELECT snap_day, {as_date("snap_day")} AS base, {last} AS last FROM (SELECT {base} AS snap_day FROM profile_lines)),
+span AS (
+    SELECT snap_day, {as_date("snap_day")} AS base, {last} AS last
+    FROM (SELECT {base} AS snap_day FROM profile_lines)),
 old_devices AS (SELECT uid, {_LAST_DAY} AS old_day FROM documents SEMI JOIN span USING (snap_day) GROUP BY uid),
 new_events AS (SELECT deviceid AS uid, keyed_events.* FROM keyed_events, span WHERE day > base AND day <= last),
 returns AS (
     SELECT uid, day, day - coalesce(lag(day) OVER (PARTITION BY uid ORDER BY day), old_day) AS gap
     FROM (SELECT DISTINCT uid, day FROM new_events) LEFT JOIN old_devices USING (uid)),
 new_devices AS (
-    SELECT uid, max(day) AS new_day, max(day) FILTER (gap > 91 AND day > base + 1) AS began FROM returns, span GROUP BY uid),
+    SELECT uid, max(day) AS new_day, max(day) FILTER (gap > 91 AND day > base + 1) AS began
+    FROM returns, span GROUP BY uid),
 contributions AS (
     SELECT uid, evt, ctx, ctx_key, weight, base AS day FROM stored_counters JOIN span USING (snap_day)
     UNION ALL SELECT uid, evt, ctx, ctx_key, 1, day FROM new_events)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
 from itertools import accumulate
 
@@ -14,7 +13,7 @@ from adloom.functions.dates import key_in
 from adloom.operators import packed
 from adloom.operators.skew import spread
 from adloom.sources import sample_text
-from adloom.sources.day_folders import DayFolders
+from adloom.sources.day_folders import PARQUET, DayFolders
 from adloom.sources.feature_schema import PACKED_WIDTH, FeatureSchema
 from adloom.sources.files import write_report
 from adloom.sources.tables import read_table, rows_per_day
@@ -96,14 +95,16 @@ def count_sample_lines(
 def sample_reject_report(
     spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS, out_dir: str | None = None
 ) -> DataFrame:
-    """Split the packed samples into a clean table and a quarantine, and count them by day and reason."""
-    folder = output_folder(spark, out_dir, "sample-check")
-    rows = read_table(spark, data_dir, "rank_samples", days)
-    reason = packed.reject_reason()
-    clean = spread(rows, "idx_date", "requestid").where(reason == "ok")
-    DayFolders(spark, f"{folder}/clean", "idx_date").write(clean, clustered=True)
-    judged = rows.withColumn("reason", reason)
-    DayFolders(spark, f"{folder}/quarantine", "idx_date").write(judged.where(F.col("reason") != "ok"))
+    """Split the packed samples into a clean table and a quarantine, and count them by day and reason.
+
+    Both are written in one pass, as ``verdict=clean`` and ``verdict=quarantine``, each with a folder per day.
+    """
+    root = f"{output_folder(spark, out_dir, 'sample-check')}/samples"
+    rows = spread(read_table(spark, data_dir, "rank_samples", days), "idx_date", "requestid")
+    judged = rows.withColumn("reason", packed.reject_reason())
+    verdict = F.when(F.col("reason") == "ok", "clean").otherwise("quarantine")
+    writer = PARQUET.writer(judged.withColumn("verdict", verdict)).option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("verdict", "idx_date").save(root)
     counts = judged.groupBy("idx_date", "reason").agg(F.count("*").alias("n"))
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("idx_date")))
 
@@ -123,7 +124,7 @@ def first_thousand_samples(spark: SparkSession, data_dir: str, n_samples: int =
     return first.select(position, *packed.SAMPLE_IDS, "is_click", "features")
 
 
-def _chosen_lines(spark: SparkSession, export_dir: str, days: Iterable[date] | None, list_file: str | None) -> DataFrame:
+def _chosen_lines(spark: SparkSession, export_dir: str, days: DayRange | None, list_file: str | None) -> DataFrame:
     """The files in ``list_file`` if there is one; else those of ``days``, or of every finished day."""
     return sample_text.read_listed(spark, list_file) if list_file else sample_text.read_days(spark, export_dir, days)
 

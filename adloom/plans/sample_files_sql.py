@@ -5,7 +5,8 @@ from adloom.plans.common_sql import VALID_SAMPLES
 BREAKS_LINE = r"regexp_matches(concat(user_id, features), '[\t\r\n]')"
 
 SAMPLE_EXPORT_DAILY_SQL = f"""
-SELECT idx_date, concat(user_id, chr(9), requestid, chr(9), combination_un_id, chr(9), is_click, chr(9), features) AS line
+SELECT idx_date,
+       concat(user_id, chr(9), requestid, chr(9), combination_un_id, chr(9), is_click, chr(9), features) AS line
 FROM rank_samples WHERE NOT {BREAKS_LINE}
 """
 
@@ -25,7 +26,8 @@ FROM judged GROUP BY idx_date, reason
 
 FIRST_THOUSAND_SAMPLES_SQL = f"""
 WITH {VALID_SAMPLES}
-SELECT row_number() OVER (ORDER BY idx_date, requestid, combination_un_id, user_id, is_click, features)::INT AS position,
+SELECT row_number() OVER (ORDER BY idx_date, requestid, combination_un_id, user_id, is_click, features)::INT
+           AS position,
        requestid, user_id, combination_un_id, idx_date, is_click, features
 FROM valid_samples QUALIFY position <= 1000
 """

@@ -57,7 +57,7 @@ FROM due SEMI JOIN finished USING (task, day)
 UNION ALL
 SELECT task, day, if(count(labelled.day) > gate, 'written', 'too_small'), count(labelled.day), avg(label)
 FROM due ANTI JOIN finished USING (task, day) LEFT JOIN labelled USING (task, day)
-GROUP BY task, day, gate
+WHERE day IS NOT NULL GROUP BY task, day, gate
 """
 
 MISSING_DAYS_SQL = f"""

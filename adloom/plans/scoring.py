@@ -9,12 +9,11 @@ from adloom.days import ALL_DAYS, DayRange
 from adloom.models.checkpoint import Model
 from adloom.models.scoring import ablation_tallies, predict
 from adloom.operators import metrics
-from adloom.plans.vocabulary import read_valid_samples
+from adloom.plans.inputs import read_valid_samples, report_malformed
 from adloom.sources import model_text
 from adloom.sources.day_folders import JSON, TEXT, DayFolders
 from adloom.sources.feature_schema import FeatureSchema
-from adloom.sources.files import write_report
-from adloom.sources.tables import literal_table, read_table
+from adloom.sources.tables import literal_table
 from adloom.sources.workspace import output_folder, save_table
 
 NO_SLOT = "(none)"
@@ -49,10 +48,9 @@ def evaluate_checkpoint(
     model, samples = _model_and_samples(spark, data_dir, days, model_dir)
     daily = metrics.bucketed_metrics(predict(model, samples.select("idx_date", "label", "features")), ["idx_date"])
     daily = daily.select("idx_date", "cnt", "ctr", "prob", "pcoc", "mae", "auc", "loss")
-    rows = daily.collect()
-    evaluated = literal_table(spark, rows, daily.schema)
+    evaluated = save_table(daily, f"{folder}/latest_metrics")
     model_text.append_evaluation(evaluated, folder)
-    report_malformed(spark, data_dir, days, folder, sum(row.cnt for row in rows))
+    report_malformed(spark, data_dir, days, folder, evaluated.agg(F.sum("cnt")).first()[0] or 0)
     return evaluated
 
 
@@ -75,18 +73,14 @@ def slot_ablation(
     result = save_table(named.select(F.col("name").alias("slot"), "cnt", "prob", "loss", "auc"), f"{folder}/metrics")
 
     baseline = result.where(F.col("slot") == NO_SLOT).first()
-    beside = result.withColumns({f"baseline_{name}": F.lit(baseline[name]).cast("double") for name in ("prob", "loss", "auc")})
+    beside = result.withColumns(
+        {f"baseline_{name}": F.lit(baseline[name]).cast("double") for name in ("prob", "loss", "auc")}
+    )
     JSON.writer(beside.coalesce(1).sortWithinPartitions(F.desc("loss"))).save(f"{folder}/report")
     report_malformed(spark, data_dir, days, folder, baseline.cnt)
     return result
 
 
-def report_malformed(spark: SparkSession, data_dir: str, days: DayRange, folder: str, n_valid: int) -> None:
-    """Report how many samples were skipped. Counting all rows reads none of their features."""
-    n_rows = read_table(spark, data_dir, "rank_samples", days).count()
-    write_report(spark, folder, "samples", {"valid": n_valid, "malformed": n_rows - n_valid})
-
-
 def _model_and_samples(
     spark: SparkSession, data_dir: str, days: DayRange, model_dir: str | None
 ) -> tuple[Model, DataFrame]:

@@ -4,7 +4,8 @@ from adloom.plans.common_sql import DECIMAL, REQUEST_FIELDS, REQUEST_TOKENS
 
 
 def _tagged(tag: str) -> str:
-    return f"concat('{{', string_agg(to_json(name) || ':' || to_json(field), ',' ORDER BY pos) FILTER (tag = '{tag}'), '}}')"
+    members = f"string_agg(to_json(name) || ':' || to_json(field), ',' ORDER BY pos) FILTER (tag = '{tag}')"
+    return f"concat('{{', {members}, '}}')"
 
 
 SERVING_TOKENS_SQL = f"""
@@ -33,7 +34,8 @@ checked AS (
     SELECT declared.*, field, if(array_length IS NULL, [field], string_split(field, ',')) AS elements,
            CASE elem_type WHEN 'LONG' THEN '[+-]?[0-9]{{1,18}}' WHEN 'FLOAT' THEN '{DECIMAL}' END AS pattern
     FROM declared LEFT JOIN request_fields USING (pos))
-SELECT name, pos, slot_index, elem_type, array_length, count(field) AS n_values, count(*) FILTER (field = '') AS n_empty,
+SELECT name, pos, slot_index, elem_type, array_length, count(field) AS n_values,
+       count(*) FILTER (field = '') AS n_empty,
        count(*) FILTER (field <> '' AND (len(elements) > array_length
            OR list_bool_or(list_transform(elements, lambda one: NOT regexp_full_match(one, pattern))))) AS n_bad
 FROM checked GROUP BY ALL

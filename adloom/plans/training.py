@@ -1,4 +1,4 @@
-"""Training jobs. Each holds out the latest days, saves its model, and returns what the saved model predicts for them."""
+"""Training jobs. Each holds out the latest days, saves its model, and returns the saved model's predictions."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from adloom.days import ALL_DAYS, DayRange, add_days, format_day
 from adloom.functions.buckets import COUNT_EDGES, bucket
-from adloom.functions.dates import date_literal
 from adloom.functions.text import filled, parse_price
 from adloom.functions.tokens import token
 from adloom.models.checkpoint import Model, input_size
@@ -23,9 +22,7 @@ from adloom.operators import attribution, metrics, packed, profile_features, sam
 from adloom.operators.attribution import SEVEN_DAYS, AttributionRule
 from adloom.operators.skew import spread
 from adloom.plans import counters
-from adloom.plans.attribution import attributed_clicks, mature_days
-from adloom.plans.scoring import report_malformed
-from adloom.plans.vocabulary import read_valid_samples
+from adloom.plans.inputs import attributed_clicks, mature_days, read_valid_samples, report_malformed
 from adloom.sources import model_text
 from adloom.sources.day_folders import DayFolders
 from adloom.sources.feature_schema import FeatureSchema
@@ -64,16 +61,20 @@ def train_ctr_network(
 ) -> DataFrame:
     """Train the click network, token vectors under dense layers, on ``days`` less their last week.
 
-    The checkpoint ``model`` in ``out_dir`` can be passed to the scoring jobs as ``model_dir``.
+    The checkpoint, ``checkpoints/day=<last training day>`` in ``out_dir``, can be passed to the scoring jobs as
+    ``model_dir``. If the ledger already lists that day, the checkpoint is used as it is.
     """
     folder = output_folder(spark, out_dir, "ctr-network")
     schema = FeatureSchema.load(spark, data_dir)
     training_days, held_out = _split(day_span(spark, data_dir, "rank_samples", days), _HELD_OUT_WEEK)
     _count_malformed(spark, data_dir, schema, days, folder)
-    trainer = Trainer(schema, DenseNetwork(input_size(schema)), plan)
-    trainer.fit(read_valid_samples(spark, data_dir, schema, training_days), training_days.last, f"{folder}/model")
-    Ledger(spark, folder).record(_LEDGER_TASK, [training_days.last])
-    model = Model.load(spark, f"{folder}/model", schema)
+    checkpoint = _checkpoints(spark, folder).folder(training_days.last)
+    ledger = Ledger(spark, folder)
+    if training_days.last not in ledger.finished_days(_LEDGER_TASK):
+        trainer = Trainer(schema, DenseNetwork(input_size(schema)), plan)
+        trainer.fit(read_valid_samples(spark, data_dir, schema, training_days), training_days.last, checkpoint)
+        ledger.record(_LEDGER_TASK, [training_days.last])
+    model = Model.load(spark, checkpoint, schema)
     return _evaluate(predict(model, read_valid_samples(spark, data_dir, schema, held_out)), folder)
 
 
@@ -94,7 +95,7 @@ def train_ctr_day_by_day(
     schema = FeatureSchema.load(spark, data_dir)
     base_days, last_week = _split(day_span(spark, data_dir, "rank_samples", days), _HELD_OUT_WEEK)
     trainer = Trainer(schema, DenseNetwork(input_size(schema), hidden), plan)
-    checkpoints = DayFolders(spark, f"{folder}/checkpoints", "day")
+    checkpoints = _checkpoints(spark, folder)
     predictions = DayFolders(spark, f"{folder}/predictions", "idx_date")
     ledger = Ledger(spark, folder)
 
@@ -103,7 +104,8 @@ def train_ctr_day_by_day(
         model = Model.load(spark, checkpoints.folder(model_day), schema)
     else:
         model_day = base_days.last
-        model = trainer.fit(read_valid_samples(spark, data_dir, schema, base_days), model_day, checkpoints.folder(model_day))
+        base_samples = read_valid_samples(spark, data_dir, schema, base_days)
+        model = trainer.fit(base_samples, model_day, checkpoints.folder(model_day))
         ledger.record(_LEDGER_TASK, [model_day])
 
     rates = {name: getattr(plan, name) * _DAILY_RATE_SHARE for name in ("dense_rate", "vector_rate")}
@@ -202,8 +204,9 @@ def train_cvr_model(
     values = {name: filled(F.col(name)) for name in PUSH_FEATURES} | {"bid_floor": _price_bucket("bid_floor")}
 
     def clicks(days: DayRange) -> DataFrame:
-        labelled = attributed_clicks(spark, data_dir, days, rule).withColumn("bid_floor", parse_price(F.col("bid_floor")))
-        return labelled.select("uid", "sample_day", "label", _tokens(values))
+        labelled = attributed_clicks(spark, data_dir, days, rule)
+        priced = labelled.withColumn("bid_floor", parse_price(F.col("bid_floor")))
+        return priced.select("uid", "sample_day", "label", _tokens(values))
 
     training_days, held_out = _split(mature_days(spark, data_dir, rule), _HELD_OUT_MATURE_DAYS)
     return _train_linear(clicks(training_days), clicks(held_out), plan, output_folder(spark, out_dir, "cvr-model"))
@@ -234,11 +237,17 @@ def train_ctr_on_profiles(
     def enriched(part: DayRange) -> DataFrame:
         lines = spread(read_table(spark, data_dir, "profile_lines", profile_features.snapshot_days(part)))
         rows = samples.show_click_samples(spread(read_table(spark, data_dir, "show_click_log", part)))
-        joined = profile_features.join_profiles(rows, profile_features.profile_summaries(lines, F.col("doc"), LOG_CONTEXTS))
+        documents = profile_features.profile_summaries(lines, F.col("doc"), LOG_CONTEXTS)
+        joined = profile_features.join_profiles(rows, documents)
         return joined.select("uid", "deviceid", F.col("label").cast("int"), "has_profile", _tokens(values))
 
     training_days, held_out = _split(day_span(spark, data_dir, "show_click_log", days), 1)
-    return _train_linear(enriched(training_days), enriched(held_out), plan, output_folder(spark, out_dir, "ctr-profiles"))
+    folder = output_folder(spark, out_dir, "ctr-profiles")
+    return _train_linear(enriched(training_days), enriched(held_out), plan, folder)
+
+
+def _checkpoints(spark: SparkSession, folder: str) -> DayFolders:
+    return DayFolders(spark, f"{folder}/checkpoints", "day")
 
 
 def _split(days: DayRange, n_held_out: int) -> tuple[DayRange, DayRange]:

@@ -9,29 +9,20 @@ from adloom.days import ALL_DAYS, DayRange
 from adloom.functions.sketches import distinct_estimate
 from adloom.functions.tokens import token_id
 from adloom.operators import vocabulary
-from adloom.operators.packed import valid_samples
-from adloom.operators.skew import spread
+from adloom.plans.inputs import read_token_counts, read_valid_samples
 from adloom.sources.feature_schema import FeatureSchema
-from adloom.sources.tables import literal_table, read_table
+from adloom.sources.tables import literal_table
 from adloom.sources.workspace import output_folder, save_table
 
 ALL_SLOTS = "(all)"
 
 
-def read_valid_samples(spark: SparkSession, data_dir: str, schema: FeatureSchema, days: DayRange) -> DataFrame:
-    return valid_samples(spread(read_table(spark, data_dir, "rank_samples", days)), schema.width)
-
-
-def read_token_counts(spark: SparkSession, data_dir: str, days: DayRange) -> DataFrame:
-    schema = FeatureSchema.load(spark, data_dir)
-    return vocabulary.token_counts(read_valid_samples(spark, data_dir, schema, days), schema)
-
-
 def token_vocabulary(
     spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS, out_dir: str | None = None
 ) -> DataFrame:
     """Write the table of all tokens, with their frequency, clicks, and first and last day."""
-    return save_table(read_token_counts(spark, data_dir, days), f"{output_folder(spark, out_dir, 'vocabulary')}/vocabulary")
+    folder = output_folder(spark, out_dir, "vocabulary")
+    return save_table(read_token_counts(spark, data_dir, days), f"{folder}/vocabulary")
 
 
 def vocabulary_size_approx(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:

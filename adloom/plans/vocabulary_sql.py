@@ -12,7 +12,8 @@ TOKEN_VOCABULARY_SQL = f"WITH {VOCABULARY} SELECT * FROM vocabulary"
 
 VOCABULARY_GROWTH_DAILY_SQL = f"""
 WITH {VOCABULARY},
-days AS (SELECT idx_date, count(DISTINCT row_id) AS n_samples, count(DISTINCT token) AS n_tokens FROM tokens GROUP BY ALL)
+days AS (
+    SELECT idx_date, count(DISTINCT row_id) AS n_samples, count(DISTINCT token) AS n_tokens FROM tokens GROUP BY ALL)
 SELECT *, (SELECT count(*) FROM vocabulary WHERE first_date = idx_date) AS n_new,
        (SELECT count(*) FROM vocabulary WHERE first_date <= idx_date) AS dictionary_size
 FROM days

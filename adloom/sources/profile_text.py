@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.arrays import constant
+from adloom.functions.evaluation import with_computed
 from adloom.functions.text import breaks_line, escape
-from adloom.operators.columns import with_computed
 
 EVENTS = ("imp", "clk")
 TOTAL = "cnt"

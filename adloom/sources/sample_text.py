@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.days import format_day
+from adloom.functions.evaluation import with_computed
 from adloom.functions.text import breaks_line
 from adloom.functions.tokens import count_fields
-from adloom.operators.columns import with_computed
 from adloom.sources import files
 from adloom.sources.day_folders import GZIP_TEXT, DayFolders
 from adloom.sources.tables import literal_table

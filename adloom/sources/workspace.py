@@ -27,9 +27,9 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/adloom-{job}-{uuid.uuid4().hex}"
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
+def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path`` and return that table."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -50,8 +50,5 @@ class Scratch:
         file_system, folder = files.locate(self._spark, self._folder)
         file_system.delete(folder, True)
 
-    def path(self, name: str) -> str:
-        return f"{self._folder}/{name}"
-
-    def save(self, rows: DataFrame, name: str) -> DataFrame:
-        return save_table(rows, self.path(name))
+    def save(self, rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+        return save_table(rows, f"{self._folder}/{name}", partition_by)

@@ -124,8 +124,8 @@ def stream_attribution(
         return keyed.withColumns({name: F.lit(count) for name, count in counts.items()})
 
     def add_up(rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy("uid", "click_day").agg(*(F.sum(name).alias(name) for name in ("n_clicks", "n_conversions")))
-        return sums.withColumn("label", (F.col("n_conversions") > 0).cast("int"))
+        sums = (F.sum(name).alias(name) for name in ("n_clicks", "n_conversions"))
+        return rows.groupBy("uid", "click_day").agg(*sums, (F.sum("n_conversions") > 0).cast("int").alias("label"))
 
     both = counted(clicks, n_clicks=1, n_conversions=0).unionByName(counted(credits, n_clicks=0, n_conversions=1))
     part = date_to_key(F.col("click_day"))

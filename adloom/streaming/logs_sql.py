@@ -27,7 +27,8 @@ FROM show_click_samples LEFT JOIN totals USING (deviceid, sample_day)
 STREAM_ATTRIBUTION_SQL = f"""
 WITH {CLICKS},
 counted AS (
-    SELECT uid, day AS click_day, count(*) AS n_clicks, (SELECT count(*) FROM conversions WHERE {CONVERTS}) AS n_conversions
+    SELECT uid, day AS click_day, count(*) AS n_clicks,
+           (SELECT count(*) FROM conversions WHERE {CONVERTS}) AS n_conversions
     FROM clicks WHERE uid IS NOT NULL GROUP BY uid, day)
 SELECT *, (n_conversions > 0)::INT AS label FROM counted
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -20,6 +21,8 @@ from adloom.sources.tables import SCHEMAS
 
 DAY_ZERO = date(2024, 1, 1)
 
+Rows = DataFrame | pa.Table | Sequence[tuple]
+
 
 def shared_data(name: str) -> str:
     """One of the prepared data folders, such as ``sf0.01``."""
@@ -71,14 +74,16 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(result: Rows) -> list[tuple]:
+    if isinstance(result, Sequence):
+        return list(result)
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_same_rows(actual: DataFrame | pa.Table | Sequence[tuple], expected: DataFrame | pa.Table | Sequence[tuple]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """The same rows the same number of times, in any order; doubles may differ in their last digits."""
-    left, right = (sorted(rows if isinstance(rows, Sequence) else rows_of(rows), key=_order) for rows in (actual, expected))
+    left, right = sorted(rows_of(actual), key=_order), sorted(rows_of(expected), key=_order)
     assert len(left) == len(right), f"{len(left)} rows, expected {len(right)}"
     for one, other in zip(left, right):
         assert one == other or _is_close(one, other), f"{str(one)[:2000]}\n  expected\n{str(other)[:2000]}"
@@ -92,6 +97,19 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     assert_same_rows(actual, expected)
 
 
+def report(out_dir: Path, name: str) -> dict | list:
+    return json.loads((out_dir / "reports" / f"{name}.json").read_text())
+
+
+def file_states(folder: Path) -> dict[str, int]:
+    """The files below ``folder`` with their modification times, to show that a run left them alone."""
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def marked_days(folder: Path) -> list[str]:
+    return sorted(marker.parent.name[-8:] for marker in folder.glob("*=*/_SUCCESS"))
+
+
 def pairwise_auc(labels: Sequence[float], scores: Sequence[float]) -> float:
     """The share of positive and negative pairs in which the positive scores higher, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)
@@ -104,7 +122,7 @@ def _plain(data_type: pa.DataType) -> str:
 
 
 def _order(row: tuple) -> tuple:
-    exact = [(value is not None, value) for value in row if not isinstance(value, float) and value is not None]
+    exact = [value for value in row if not isinstance(value, float) and value is not None]
     floats = [math.inf if math.isnan(value) else float(f"{value:.9g}") for value in row if isinstance(value, float)]
     return [value is None for value in row], exact, floats
 
