@@ -11,12 +11,14 @@ from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame
 
-from adloom.days import DayRange, parse_day
+from adloom.days import DayRange, parse_day, parse_days
 from adloom.plans import (
     attribution,
     counters,
     embeddings,
+    linear_models,
     metrics,
+    network_models,
     profile_features,
     profile_store,
     sample_files,
@@ -24,22 +26,35 @@ from adloom.plans import (
     scoring,
     serving,
     signatures,
-    training,
     vocabulary,
 )
 from adloom.session import build_session
 from adloom.streaming import logs, model
 
 _JOB_MODULES = (
-    *(samples, attribution, profile_store, profile_features, counters, sample_files, signatures),
-    *(serving, vocabulary, embeddings, training, scoring, metrics, logs, model),
+    samples,
+    attribution,
+    profile_store,
+    profile_features,
+    counters,
+    sample_files,
+    signatures,
+    serving,
+    vocabulary,
+    embeddings,
+    linear_models,
+    network_models,
+    scoring,
+    metrics,
+    logs,
+    model,
 )
 # How each parameter type is given on the command line. Rules and training plans are set from Python only.
 _OPTIONS = {
     bool: {"action": "store_true"},
     Sequence[str]: {"nargs": "+"},
     Sequence[int]: {"nargs": "+", "type": int},
-    DayRange: {"type": lambda text: DayRange.of(*text.split(":", 1)), "metavar": "FIRST[:LAST]"},
+    DayRange: {"type": parse_days, "metavar": "FIRST[:LAST]"},
     date: {"type": parse_day, "metavar": "DAY"},
     int: {"type": int},
     str: {},

@@ -37,7 +37,10 @@ class DayRange:
     @classmethod
     def of(cls, first: date | str, last: date | str | None = None) -> DayRange:
         """One day, or the days between two."""
-        return cls(parse_day(first), parse_day(last or first))
+        days = cls(parse_day(first), parse_day(last or first))
+        if not days:
+            raise ValueError(f"{days.first} comes after {days.last}.")
+        return days
 
     @classmethod
     def ending(cls, last: date, n_days: int) -> DayRange:
@@ -58,5 +61,10 @@ class DayRange:
         return map(date.fromordinal, range(self.first.toordinal(), self.last.toordinal() + 1))
 
 
+def parse_days(text: str) -> DayRange:
+    """Read one day, or a range written as ``first:last``."""
+    return DayRange.of(*text.split(":", 1))
+
+
 ALL_DAYS = DayRange()
 NO_DAYS = DayRange(date.max, date.min)

@@ -7,11 +7,18 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adloom.functions.text import filled
+
 FIELD_SEPARATOR = "\x02"
 TOKEN_SEPARATOR = "\x01\x01"
 VECTOR_SIZE = 9
 
 
+def as_field(value: Column) -> Column:
+    """A value as the field of a packed row: its text without separators, or the placeholder."""
+    return filled(F.replace(value.cast("string"), F.lit(FIELD_SEPARATOR)))
+
+
 def split_fields(packed: Column) -> Column:
     """The fields of a packed row. Empty fields count, also the last."""
     return F.split(packed, FIELD_SEPARATOR)

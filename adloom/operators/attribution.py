@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from adloom.days import DayRange, add_days
 from adloom.functions.dates import key_to_date
 from adloom.operators.cleaning import clean_columns
-from adloom.operators.samples import is_click, with_sample_day
+from adloom.operators.samples import click_label, is_click, is_impression, with_sample_day
 from adloom.operators.skew import join_lookup, repeat_rows
 
 
@@ -78,6 +78,14 @@ def cvr_samples(push_log: DataFrame, conversion_log: DataFrame, rule: Attributio
     return clean_columns(samples, prices=["bid_floor"])
 
 
+def label_impressions(push_log: DataFrame, conversion_log: DataFrame, rule: AttributionRule) -> DataFrame:
+    """Impressions with ``label_1`` for a click and ``label_2`` for a click that converts. Only clicks are joined."""
+    shown = with_sample_day(push_log.where(is_impression())).withColumn("label_1", click_label())
+    clicked = attribute(shown.where(is_click()), conversion_log, rule)
+    ignored = shown.where(F.col("label_1") == 0).withColumn("label_2", F.lit(0))
+    return clicked.select(*shown.columns, F.col("label").alias("label_2")).unionByName(ignored)
+
+
 def conversion_statuses(push_log: DataFrame, conversion_log: DataFrame, rule: AttributionRule) -> DataFrame:
     """Per ``day``, ``affpub`` and ``status``, the number ``n`` of conversions: why each is a label or not."""
     counted = F.col("aff_id").eqNullSafe(rule.network).alias("counted")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from adloom.functions.arrays import constant, pick
 from adloom.functions.buckets import bucket_by_index
 from adloom.functions.evaluation import with_computed
-from adloom.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, breaks_line, filled, parse_decimal
-from adloom.functions.tokens import FIELD_SEPARATOR, count_fields, split_fields, token
+from adloom.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, breaks_line, parse_decimal
+from adloom.functions.tokens import FIELD_SEPARATOR, as_field, count_fields, split_fields, token
 from adloom.sources.feature_schema import PACKED_WIDTH, FeatureSchema
 
 SAMPLE_IDS = ("requestid", "user_id", "combination_un_id", "idx_date")
@@ -38,10 +38,9 @@ def reject_reason(width: int = PACKED_WIDTH) -> Column:
     )
 
 
-def pack(*values: Column) -> Column:
-    """Join values into a packed row, filling gaps with the placeholder."""
-    fields = (filled(F.replace(value.cast("string"), F.lit(FIELD_SEPARATOR))) for value in values)
-    return F.concat_ws(FIELD_SEPARATOR, *fields)
+def pack(*columns: str) -> Column:
+    """Join columns into a packed row, filling gaps with the placeholder."""
+    return F.concat_ws(FIELD_SEPARATOR, *(as_field(F.col(name)) for name in columns))
 
 
 def numbered_fields(rows: DataFrame, column: str, width: int) -> DataFrame:
@@ -71,6 +70,14 @@ def with_tokens(rows: DataFrame, schema: FeatureSchema) -> DataFrame:
     return with_slots(rows, schema).withColumn("tokens", tokens).drop("slots")
 
 
+def token_hashes(schema: FeatureSchema) -> Column:
+    """A number for each slot token of ``features``; far cheaper than the texts, for a model that hashes anyway."""
+    is_slot = constant([feature.is_slot for feature in schema.features], "array<boolean>")
+    fields = split_fields(F.col("features"))
+    hashes = F.transform(fields, lambda field, pos: F.when(is_slot[pos], F.xxhash64(pos, field)).otherwise(0))
+    return F.array_remove(hashes, 0)
+
+
 def encode_requests(requests: DataFrame, schema: FeatureSchema) -> DataFrame:
     """Add ``features``: the ``raw_features`` with each counter slot replaced by its bucket number, as in samples.
 

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adloom.functions.arrays import constant
 from adloom.session import HOT_KEY_ROWS
 
 # Any key outside the heaviest thousand holds under a thousandth of the rows, and is joined unsalted.
 _MOST_HOT_KEYS = 1000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 200
 _REPEATS_PER_BLOCK = 10_000
+_FEWEST_ROWS = 2000
 
 
 @dataclass(frozen=True)
@@ -73,6 +77,22 @@ def spread(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(cores, *order) if order else rows.repartition(cores)
 
 
+def spread_by_day(rows: DataFrame, day: Column, rows_per_day: Mapping[date, int], most_rows: int) -> DataFrame:
+    """Cut rows into equal partitions of about ``most_rows`` or fewer, each holding as few days as possible.
+
+    This is range partitioning from known counts, so it needs no sampling pass. A large day spans many partitions.
+    """
+    days = sorted(rows_per_day)
+    starts = [0, *accumulate(rows_per_day[one] for one in days)]
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_partitions = max(math.ceil(starts[-1] / most_rows), min(math.ceil(starts[-1] / _FEWEST_ROWS), cores))
+    index = F.array_position(constant(days, "array<date>"), day).cast("int")
+    start, end = (constant(starts, "array<bigint>")[index + offset] for offset in (-1, 0))
+    place = start + F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), end - start)
+    placed = rows.withColumn("_partition", F.floor(place / starts[-1] * n_partitions).cast("int"))
+    return placed.repartitionById(n_partitions, "_partition").drop("_partition")
+
+
 def repeat_rows(rows: DataFrame, times: Column, index: str) -> DataFrame:
     """Repeat each row ``times`` (at least 1), numbering the copies from 0 in the column ``index``.
 

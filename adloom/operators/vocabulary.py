@@ -47,6 +47,7 @@ def daily_growth(samples: DataFrame, schema: FeatureSchema) -> DataFrame:
         F.count("*").alias("n_tokens"),
         F.count_if(F.col("day") == F.col("first_day")).alias("n_new"),
     )
+    # One row per calendar day is left, so a single window holds them all.
     size = F.sum("n_new").over(Window.orderBy("day")).alias("dictionary_size")
     return daily.select(_day_text(F.col("day")).alias("idx_date"), "n_samples", "n_tokens", "n_new", size)
 

@@ -43,6 +43,10 @@ def read_token_counts(spark: SparkSession, data_dir: str, days: DayRange) -> Dat
     return vocabulary.token_counts(read_valid_samples(spark, data_dir, schema, days), schema)
 
 
+def count_valid_samples(spark: SparkSession, data_dir: str, schema: FeatureSchema, days: DayRange) -> int:
+    return read_table(spark, data_dir, "rank_samples", days).where(packed.is_valid_sample(schema.width)).count()
+
+
 def report_malformed(spark: SparkSession, data_dir: str, days: DayRange, folder: str, n_valid: int) -> None:
     """Report how many samples were skipped, given how many were used. This reads none of their features."""
     n_rows = read_table(spark, data_dir, "rank_samples", days).count()

@@ -20,13 +20,14 @@ def auc_by(group: str, score: str = "prob") -> str:
 _ELIGIBLE = "user_id IS NOT NULL AND n >= 10 AND auc IS NOT NULL"
 _GAUC = f"coalesce(sum(n * auc) FILTER ({_ELIGIBLE}) / (sum(n) FILTER ({_ELIGIBLE}) + 1e-10), 0)"
 
-OFFLINE_METRICS_REPORT_SQL = f"""
-WITH {USABLE},
-users AS (SELECT task, {_GAUC} AS gauc FROM {auc_by("task, user_id")} GROUP BY task)
+# Follows a table ``usable``.
+OFFLINE_REPORT = f"""users AS (SELECT task, {_GAUC} AS gauc FROM {auc_by("task, user_id")} GROUP BY task)
 SELECT task, n, auc, gauc, mean_prob / (ctr + 1e-10) AS pcoc, mae, ctr AS real_ctr, mean_prob AS prob
 FROM {auc_by("task")} JOIN users USING (task)
 """
 
+OFFLINE_METRICS_REPORT_SQL = f"WITH {USABLE}, {OFFLINE_REPORT}"
+
 AUC_EXACT_DAILY_SQL = f"""
 WITH {USABLE} SELECT task, pred_day, n_pos, n - n_pos AS n_neg, auc FROM {auc_by("task, pred_day")}
 """

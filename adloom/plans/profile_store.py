@@ -36,8 +36,8 @@ def profile_daily_counts(
     """Count each device's impressions and clicks per day, in total and by the values of ``contexts``."""
     counts = profiles.daily_counts(read_events(spark, data_dir, days, contexts), contexts)
     folders = DayFolders(spark, f"{output_folder(spark, out_dir, 'profile-counts')}/counts", "day")
-    folders.write(counts)
-    return folders.read(counts.schema, (day for day in folders.days() if day in days))
+    folders.write(counts, days)
+    return folders.read(counts.schema, days)
 
 
 def profile_daily_documents(
@@ -59,7 +59,7 @@ def profile_daily_documents(
         counts = profiles.daily_counts(events, rule.contexts)
         counters = counts.withColumns({"weight": F.col("n"), "time": midnight_epoch(F.col("day"))})
         documents = profile_text.assemble_documents(counters, ["deviceid", "day"])
-        folders.write(documents.select("day", profile_text.document_line()))
+        folders.write(documents.select("day", profile_text.document_line()), pending)
         folders.mark(pending)
     lines = folders.read("day date, line string", log_days)
     return lines.select("day", profile_text.line_device().alias("deviceid"), "line")
@@ -142,17 +142,18 @@ def profile_lines_parse(
     folder = output_folder(spark, out_dir, "profile-parse")
     snap_days = rows_per_day(spark, data_dir, "profile_lines", days)
     snapshots = _snapshots(spark, folder)
-    snapshots.write(spread(read_table(spark, data_dir, "profile_lines", days), "snap_day", "line"), clustered=True)
+    stored = spread(read_table(spark, data_dir, "profile_lines", days), "snap_day", "line")
+    snapshots.write(stored, snap_days, clustered=True)
     snapshots.mark(snap_days)
 
     lines = snapshots.read(_LINES, snap_days)
-    DayFolders(spark, f"{folder}/quarantine", "snap_day").write(profile_text.unreadable_lines(lines))
+    DayFolders(spark, f"{folder}/quarantine", "snap_day").write(profile_text.unreadable_lines(lines), snap_days)
     counters = profile_text.stored_counters(lines).select(
         "snap_day", F.col("deviceid").alias("uid"), F.col("time").alias("last_time"), "evt", "ctx", "ctx_key", "weight"
     )
     table = DayFolders(spark, f"{folder}/counters", "snap_day")
-    table.write(counters, clustered=True)
-    return table.read(counters.schema, table.days() & set(snap_days))
+    table.write(counters, snap_days, clustered=True)
+    return table.read(counters.schema, snap_days)
 
 
 def profile_merge(
@@ -222,6 +223,7 @@ def profile_store_size_daily(spark: SparkSession, data_dir: str, rule: ProfileRu
     calendar = literal_table(spark, ([day] for day in day_span(spark, data_dir, "push_log")), "day date")
     daily = calendar.join(changes, "day", "left").fillna(0)
     growth = F.col("n_new") + F.col("n_restarted") - F.col("n_evicted")
+    # One row per calendar day is left, so a single window holds them all.
     return daily.withColumn("n_stored", F.sum(growth).over(Window.orderBy("day")))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from adloom.days import ALL_DAYS, DayRange, parse_day
 from adloom.functions.dates import key_in
+from adloom.functions.evaluation import with_computed
 from adloom.operators import packed
 from adloom.operators.skew import spread
 from adloom.sources import sample_text
-from adloom.sources.day_folders import PARQUET, DayFolders
+from adloom.sources.day_folders import DayFolders
 from adloom.sources.feature_schema import PACKED_WIDTH, FeatureSchema
 from adloom.sources.files import write_report
 from adloom.sources.tables import read_table, rows_per_day
@@ -35,12 +37,12 @@ def sample_export_daily(
     if pending := set(n_read) - finished:
         rows = read_table(spark, data_dir, "rank_samples", days).where(~key_in(F.col("idx_date"), finished))
         fitting = spread(rows, "idx_date", "requestid").where(sample_text.fits_one_line())
-        exports.write(sample_text.to_lines(fitting), clustered=True)
+        exports.write(sample_text.to_lines(fitting), pending, clustered=True)
         set_aside = DayFolders(spark, f"{folder}/set_aside", "idx_date")
-        set_aside.write(rows.where(~sample_text.fits_one_line()))
+        set_aside.write(rows.where(~sample_text.fits_one_line()), pending)
 
-        n_written = _count_by_day(exports.read(sample_text.LINES, pending & exports.days()))
-        n_set_aside = _count_by_day(set_aside.read(rows.schema, pending & set_aside.days()))
+        n_written = _count_by_day(exports.read(sample_text.LINES, pending))
+        n_set_aside = _count_by_day(set_aside.read(rows.schema, pending))
         balance = [
             {"day": day, "read": n_read[day], "written": n_written.get(day, 0), "set_aside": n_set_aside.get(day, 0)}
             for day in sorted(pending)
@@ -95,17 +97,16 @@ def count_sample_lines(
 def sample_reject_report(
     spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS, out_dir: str | None = None
 ) -> DataFrame:
-    """Split the packed samples into a clean table and a quarantine, and count them by day and reason.
-
-    Both are written in one pass, as ``verdict=clean`` and ``verdict=quarantine``, each with a folder per day.
-    """
-    root = f"{output_folder(spark, out_dir, 'sample-check')}/samples"
+    """Split the packed samples into a clean table and a quarantine, and count them by day and reason."""
+    folder = output_folder(spark, out_dir, "sample-check")
     rows = spread(read_table(spark, data_dir, "rank_samples", days), "idx_date", "requestid")
-    judged = rows.withColumn("reason", packed.reject_reason())
-    verdict = F.when(F.col("reason") == "ok", "clean").otherwise("quarantine")
-    writer = PARQUET.writer(judged.withColumn("verdict", verdict)).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("verdict", "idx_date").save(root)
-    counts = judged.groupBy("idx_date", "reason").agg(F.count("*").alias("n"))
+    judged = with_computed(rows, "reason", packed.reject_reason())
+    written = []
+    for name, belongs in (("clean", F.col("reason") == "ok"), ("quarantine", F.col("reason") != "ok")):
+        table = DayFolders(spark, f"{folder}/{name}", "idx_date")
+        table.write(judged.where(belongs), days, clustered=True)
+        written.append(table.read(judged.schema, days))
+    counts = reduce(DataFrame.union, written).groupBy("idx_date", "reason").agg(F.count("*").alias("n"))
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("idx_date")))
 
 

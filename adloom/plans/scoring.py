@@ -10,6 +10,7 @@ from adloom.models.checkpoint import Model
 from adloom.models.scoring import ablation_tallies, predict
 from adloom.operators import metrics
 from adloom.plans.inputs import read_valid_samples, report_malformed
+from adloom.plans.metrics import offline_metrics_report
 from adloom.sources import model_text
 from adloom.sources.day_folders import JSON, TEXT, DayFolders
 from adloom.sources.feature_schema import FeatureSchema
@@ -31,7 +32,7 @@ def score_samples(
     model, samples = _model_and_samples(spark, data_dir, days, model_dir)
     scores = save_table(predict(model, samples), f"{folder}/latest_scores")
     line = model_text.prediction_line(F.col("user_id"), F.col("label"), F.col("prob"))
-    DayFolders(spark, f"{folder}/predictions", "idx_date", TEXT).write(scores.select("idx_date", line))
+    DayFolders(spark, f"{folder}/predictions", "idx_date", TEXT).write(scores.select("idx_date", line), days)
     report_malformed(spark, data_dir, days, folder, scores.count())
     return scores
 
@@ -54,6 +55,19 @@ def evaluate_checkpoint(
     return evaluated
 
 
+def checkpoint_offline_report(
+    spark: SparkSession,
+    data_dir: str,
+    days: DayRange = ALL_DAYS,
+    model_dir: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Score ``days``, then report exact AUC, per-user AUC and calibration over all prediction files in ``out_dir``."""
+    folder = output_folder(spark, out_dir, "checkpoint-report")
+    score_samples(spark, data_dir, days, model_dir, folder)
+    return offline_metrics_report(spark, data_dir, predictions_dir=f"{folder}/predictions", out_dir=folder)
+
+
 def slot_ablation(
     spark: SparkSession,
     data_dir: str,

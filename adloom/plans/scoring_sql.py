@@ -1,6 +1,7 @@
 """What the scoring jobs return, in DuckDB's SQL."""
 
 from adloom.plans.common_sql import BAND, MODEL_SCORES, TOKENS, mean_rank, rank_auc
+from adloom.plans.metrics_sql import OFFLINE_REPORT
 
 _SCORED = f"""{TOKENS}, {MODEL_SCORES},
 scored AS (
@@ -16,3 +17,7 @@ SELECT idx_date, count(*) AS cnt, avg(label) AS ctr, avg(p) AS prob, if(ctr = 0,
        avg(abs(label - p)) AS mae, {rank_auc()} AS auc, avg(-ln(if(label = 1, p, 1 - p))) AS loss
 FROM ranked GROUP BY idx_date
 """
+
+CHECKPOINT_OFFLINE_REPORT_SQL = f"""
+WITH {_SCORED}, usable AS (SELECT 1 AS task, user_id, label, prob FROM scored), {OFFLINE_REPORT}
+"""

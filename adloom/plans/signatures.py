@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from adloom.days import ALL_DAYS, DayRange
 from adloom.functions import signature
-from adloom.functions.dates import date_literal, date_to_key, key_to_date
+from adloom.functions.dates import date_literal, key_to_date
 from adloom.functions.tokens import split_fields
 from adloom.operators.packed import numbered_fields
 from adloom.operators.skew import spread
 from adloom.sources.day_folders import DayFolders
 from adloom.sources.feature_schema import FeatureSchema
-from adloom.sources.tables import read_table
+from adloom.sources.tables import read_table, rows_per_day
 from adloom.sources.workspace import output_folder
 
 # The days that the monthly archive of signed samples covers.
@@ -37,21 +37,18 @@ def signed_samples_monthly(
     """
     signature.register_sql_functions(spark)
     month_end = F.least(F.last_day(key_to_date(F.col("idx_date"))), date_literal(days.last))
-    signed = spread(read_table(spark, data_dir, "rank_samples", days), "idx_date", "requestid").select(
-        "user_id",
-        "requestid",
-        "combination_un_id",
-        "is_click",
-        signature.feature_sign("features").alias("features"),
-        date_to_key(month_end).alias("idx_date"),
-    )
     table = DayFolders(spark, f"{output_folder(spark, out_dir, 'signed-samples')}/signed", "idx_date")
+    rows = spread(read_table(spark, data_dir, "rank_samples", days), "idx_date", "requestid")
+    features = signature.feature_sign("features").alias("features")
+    by_month = table.in_write_order(rows.withColumn("idx_date", month_end))
+    signed = by_month.select("user_id", "requestid", "combination_un_id", "is_click", features, "idx_date")
     if partition:
         table.write_day(signed, partition)
         return table.read(signed.schema, [partition])
-    table.write(signed, clustered=True)
-    month_ends = (day for day in table.days() if day == days.last or day.day == monthrange(day.year, day.month)[1])
-    return table.read(signed.schema, (day for day in month_ends if day in days))
+    months = {day.replace(day=1) for day in rows_per_day(spark, data_dir, "rank_samples", days)}
+    partitions = {min(month.replace(day=monthrange(month.year, month.month)[1]), days.last) for month in months}
+    table.write(signed, partitions, clustered=True)
+    return table.read(signed.schema, partitions)
 
 
 def value_signatures(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:

@@ -31,14 +31,18 @@ def build_session(
 
     The jobs need none of these settings for their results, so any other session serves as well.
     """
-    settings = {"spark.sql.session.timeZone": "UTC", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+    settings = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.ui.enabled": "false",
+    }
     if local_cores:
         settings |= {
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-            "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
     return SparkSession.builder.appName(app_name).config(map=settings | (config or {})).getOrCreate()

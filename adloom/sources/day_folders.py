@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -50,42 +50,50 @@ class DayFolders:
 
     def days(self) -> set[date]:
         """The days that have a folder, complete or not."""
-        return {parse_day(path[-8:]) for path in files.glob(self.spark, f"{self.root}/{self.day_column}=*")}
+        return {parse_day(path[-8:]) for path in files.glob(self.spark, self._any_folder)}
 
     def finished_days(self) -> set[date]:
         """The days whose folder has a marker."""
-        markers = files.glob(self.spark, f"{self.root}/{self.day_column}=*/{files.SUCCESS_MARKER}")
+        markers = files.glob(self.spark, f"{self._any_folder}/{files.SUCCESS_MARKER}")
         return {parse_day(marker.rsplit("/", 1)[0][-8:]) for marker in markers}
 
     def mark(self, days: Iterable[date]) -> None:
         files.write_markers(self.spark, map(self.folder, days))
 
-    def write(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Replace the folders of the days in ``rows``, markers included, and leave all other days alone.
+    def write(self, rows: DataFrame, days: Container[date], clustered: bool = False) -> None:
+        """Replace the folders of ``days``, markers included, by ``rows``; leave all other days alone.
 
         Rows are rebalanced by day, which splits a large day over many tasks and gives a small one a single
         file. Rows that already lie together by day, as when read from a daily table, are ``clustered`` and
         are written without that shuffle.
         """
-        if isinstance(rows.schema[self.day_column].dataType, DateType):
-            rows = rows.withColumn(self.day_column, date_to_key(F.col(self.day_column)))
-        if not clustered:
-            rows = rows.hint("rebalance", self.day_column)
-        writer = self.file_format.writer(rows).option("partitionOverwriteMode", "dynamic")
+        rows = self._with_day_as_text(rows)
+        older = {day: files.glob(self.spark, f"{self.folder(day)}/part-*") for day in self.days() if day in days}
+        placed = rows if clustered else rows.hint("rebalance", self.day_column)
+        writer = self.file_format.writer(placed).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.day_column).save(self.root)
+        # Spark replaces only the days that have rows. A day that used to have some is now written empty.
+        for day, paths in older.items():
+            if paths and files.exists(self.spark, paths[0]):
+                writer = self.file_format.writer(rows.drop(self.day_column).limit(0))
+                writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(self.folder(day))
+
+    def in_write_order(self, rows: DataFrame) -> DataFrame:
+        """Sort clustered rows as :meth:`write` would. Rows that are about to grow are cheaper to sort first."""
+        return self._with_day_as_text(rows).sortWithinPartitions(self.day_column)
 
     def write_day(self, rows: DataFrame, day: date) -> None:
         """Replace one day's folder by ``rows``, even if there are none, and mark it."""
         self.file_format.writer(rows.drop(self.day_column)).save(self.folder(day))
         self.mark([day])
 
-    def read(self, schema: StructType | str, days: Iterable[date]) -> DataFrame:
-        """Read the folders of ``days`` as one dataset. ``schema`` includes the day column."""
+    def read(self, schema: StructType | str, days: Container[date]) -> DataFrame:
+        """Read the folders that exist of ``days`` as one dataset. ``schema`` includes the day column."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         stored = StructType([column for column in schema if column.name != self.day_column])
         reader = self.spark.read.format(self.file_format.source).schema(stored)
         reader = reader.options(basePath=self.root, **self.file_format.read_options)
-        folders = [self.folder(day) for day in sorted(days)]
+        folders = [self.folder(day) for day in sorted(self.days()) if day in days]
         rows = reader.load(folders) if folders else None
         if rows is None or self.day_column not in rows.columns:
             return literal_table(self.spark, [], schema)
@@ -93,3 +101,12 @@ class DayFolders:
         if isinstance(schema[self.day_column].dataType, DateType):
             day = key_to_date(day)
         return rows.withColumn(self.day_column, day).select(*schema.names)
+
+    @property
+    def _any_folder(self) -> str:
+        return f"{self.root}/{self.day_column}={'[0-9]' * 8}"
+
+    def _with_day_as_text(self, rows: DataFrame) -> DataFrame:
+        if isinstance(rows.schema[self.day_column].dataType, DateType):
+            return rows.withColumn(self.day_column, date_to_key(F.col(self.day_column)))
+        return rows

@@ -19,12 +19,13 @@ from adloom.functions.text import breaks_line, escape
 
 EVENTS = ("imp", "clk")
 TOTAL = "cnt"
-# The contexts that the push log provides, then the others that a stored document may hold.
-LOG_CONTEXTS = ("osv", "advertiser_id", "bundle", "cid", "crid")
-CONTEXTS = LOG_CONTEXTS + tuple(
-    """adid adtype appcat camera_pixels chipset city devicetype display hour make model month os pub reward
-    size state subcat tagid""".split()
+# The contexts that a stored document may hold.
+CONTEXTS = tuple(
+    """display cid bundle pub subcat adid advertiser_id tagid size crid make state adtype month camera_pixels osv
+    reward appcat os chipset devicetype city model hour""".split()
 )
+# The contexts that are counted from the push log. They come first in a written document.
+LOG_CONTEXTS = ("osv", "advertiser_id", "bundle", "cid", "crid")
 
 _SEPARATOR = "\t\t"
 _STRICT_JSON = {
@@ -103,7 +104,7 @@ def assemble_documents(counters: DataFrame, keys: Sequence[str] = ("deviceid",))
     total = F.col("entries")[0].weight.cast("string")
     value = F.when(ctx == TOTAL, total).otherwise(F.to_json(F.map_from_entries("entries")))
     member = F.struct(
-        F.array_position(constant((TOTAL, *CONTEXTS), "array<string>"), ctx).alias("order"),
+        F.array_position(constant((TOTAL, *LOG_CONTEXTS, *CONTEXTS), "array<string>"), ctx).alias("order"),
         F.concat(F.lit('"'), ctx, F.lit('":'), value).alias("json"),
     )
 

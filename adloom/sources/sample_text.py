@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Iterable
-from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.days import format_day
+from adloom.days import DayRange, format_day
 from adloom.functions.evaluation import with_computed
 from adloom.functions.text import breaks_line
 from adloom.functions.tokens import count_fields
@@ -43,14 +42,16 @@ def to_lines(samples: DataFrame) -> DataFrame:
     return samples.select("idx_date", F.concat_ws("\t", *fields).alias("line"))
 
 
-def read_days(spark: SparkSession, root: str, days: Iterable[date] | None = None) -> DataFrame:
+def read_days(spark: SparkSession, root: str, days: DayRange | None = None) -> DataFrame:
     """The lines of ``days``, which must all be marked complete; by default those of every marked day."""
     folders = sample_folders(spark, root)
     finished = folders.finished_days()
-    wanted = finished if days is None else set(days)
-    if waiting := sorted(wanted - finished):
-        raise DayNotReady(f"Not ready in {root}: {', '.join(map(format_day, waiting))}.")
-    return folders.read(LINES, wanted)
+    if waiting := sorted(set(folders.days() if days is None else days) - finished):
+        message = f"Not ready in {root}: {', '.join(map(format_day, waiting))}."
+        if days is not None:
+            raise DayNotReady(message)
+        logging.getLogger("adloom").warning(message)
+    return folders.read(LINES, finished if days is None else days)
 
 
 def read_listed(spark: SparkSession, list_file: str) -> DataFrame:

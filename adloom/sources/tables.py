@@ -14,6 +14,9 @@ from adloom.days import ALL_DAYS, NO_DAYS, DayRange, format_day, parse_day
 from adloom.functions.arrays import constant
 from adloom.sources import files
 
+# In place of a folder, ``catalog:<database>`` names the tables of a database in the session's catalog.
+CATALOG_PREFIX = "catalog:"
+
 _REQUEST_ATTRIBUTES = """
     adslot_id channel_id dsp_id app_pkg_src network ip_country ip_region ip_city device_brand device_os
     device_model device_screen_height device_screen_width device_carrier device_os_version keywords is_new_user
@@ -74,7 +77,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, days: DayRange = ALL_DAYS) -> DataFrame:
     """Read a table. ``days`` becomes plain comparisons of its day columns, which prune folders and files."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if data_dir.startswith(CATALOG_PREFIX):
+        rows = _declared(spark.read.table(_catalog_name(data_dir, name)), name)
+    else:
+        rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     if days.first > date.min:
         rows = rows.where(_at_or_beyond(_DAY_COLUMNS[name], days.first, operator.gt))
     if days.last < date.max:
@@ -86,12 +92,12 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table's files as they arrive, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(data_dir, name)
-    # A file stream takes a folder or a pattern, so a single-file table is named by a pattern.
-    return reader.parquet(path if files.is_folder(spark, path) else table_path(data_dir, f"{{{name}}}"))
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    if data_dir.startswith(CATALOG_PREFIX):
+        return _declared(reader.table(_catalog_name(data_dir, name)), name)
+    # A file stream takes a folder or a pattern, so a table that is a single file is named by a pattern.
+    pattern = name if files.is_folder(spark, table_path(data_dir, name)) else f"{{{name}}}"
+    return reader.schema(SCHEMAS[name]).parquet(table_path(data_dir, pattern))
 
 
 def rows_per_day(spark: SparkSession, data_dir: str, name: str, days: DayRange = ALL_DAYS) -> dict[date, int]:
@@ -113,6 +119,14 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.range(1, numPartitions=1).select(F.inline(constant(records, ArrayType(struct))))
 
 
+def _catalog_name(data_dir: str, name: str) -> str:
+    return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"
+
+
+def _declared(rows: DataFrame, name: str) -> DataFrame:
+    return rows.to(StructType.fromDDL(SCHEMAS[name]))
+
+
 def _at_or_beyond(columns: Sequence[str], day: date, beyond: Callable[[Column, str], Column]) -> Column:
     key = format_day(day)
     values = (key,) if len(columns) == 1 else (key[:4], key[4:6], key[6:])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
@@ -24,7 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """``out_dir``, or else a new folder for this run of ``job`` in the shared folder."""
-    return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/adloom-{job}-{uuid.uuid4().hex}"
+    folder = out_dir.rstrip("/") if out_dir else _new_folder(spark, job)
+    logging.getLogger("adloom").info("writing to %s", folder)
+    return folder
 
 
 def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -41,7 +44,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = output_folder(spark, None, "scratch")
+        self._folder = _new_folder(spark, "scratch")
 
     def __enter__(self) -> Scratch:
         return self
@@ -52,3 +55,7 @@ class Scratch:
 
     def save(self, rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         return save_table(rows, f"{self._folder}/{name}", partition_by)
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark)}/adloom-{purpose}-{uuid.uuid4().hex}"

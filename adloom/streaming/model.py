@@ -18,6 +18,7 @@ from adloom.streaming import sinks
 
 _METRICS = "task int, pred_day string, cnt bigint, ctr double, prob double, pcoc double, mae double, auc double"
 _VOCABULARY = "token string, n_samples bigint, last_date string"
+_RECENT = "recent"
 _SCORES = "requestid bigint, request_time timestamp_ntz, prob double"
 
 
@@ -42,25 +43,39 @@ def stream_eval_metrics(
 
 
 def stream_vocabulary_last_seen(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    compact_every: int = 50,
 ) -> DataFrame:
-    """Keep each token's frequency and last-seen day current while samples arrive, skipping malformed ones."""
+    """Keep each token's frequency and last-seen day current while samples arrive, skipping malformed ones.
+
+    Most tokens belong to retired ads and never change. So a batch is upserted into the table's small part of
+    recently changed tokens, which is folded into the rest only every ``compact_every`` batches.
+    """
     folder = output_folder(spark, out_dir, "stream-vocabulary")
     schema = FeatureSchema.load(spark, data_dir)
     table = StateTable(spark, f"{folder}/vocabulary", _VOCABULARY)
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("token").agg(F.sum("n_samples").alias("n_samples"), F.max("last_date").alias("last_date"))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         if sinks.is_applied(table, batch_id):
             return
         n_malformed = batch.where(~packed.is_valid_sample(schema.width).eqNullSafe(True)).count()
+        progress = {"batch": batch_id, "malformed": table.progress.get("malformed", 0) + n_malformed}
         counts = vocabulary.token_counts(packed.valid_samples(spread(batch), schema.width), schema)
-        both = counts.select("token", "n_samples", "last_date").unionByName(table.read())
-        merged = both.groupBy("token").agg(F.sum("n_samples").alias("n_samples"), F.max("last_date").alias("last_date"))
-        table.replace(merged, batch=batch_id, malformed=table.progress.get("malformed", 0) + n_malformed)
+        changes = counts.select("token", "n_samples", "last_date")
+        if batch_id % compact_every == 0:
+            table.replace(add_up(changes.unionByName(table.read())), **progress)
+        else:
+            table.replace_part(add_up(changes.unionByName(table.read([_RECENT]))), _RECENT, **progress)
 
     sinks.run_stream(stream_table(spark, data_dir, "rank_samples", files_per_batch), folder, merge)
     write_report(spark, folder, "samples", {"malformed": table.progress.get("malformed", 0)})
-    return table.read()
+    return add_up(table.read())
 
 
 def stream_request_scoring(

@@ -114,7 +114,7 @@ def test_a_missing_or_misshapen_feature_is_an_error(spec):
 
 def test_a_bad_record_is_reported_with_its_file(spark, tmp_path):
     folders = RecordFolders(spark, str(tmp_path), "day")
-    folders.write(literal_table(spark, [(day(0), 1.0), (day(0), None)], "day date, label float"))
+    folders.write(literal_table(spark, [(day(0), 1.0), (day(0), None)], "day date, label float"), [day(0)])
     with pytest.raises(PythonException, match=r"\.tfrecord: Feature 'label' has 0"):
         folders.read_records({"label": "FLOAT"}, [day(0)]).collect()
 
@@ -123,7 +123,7 @@ def test_a_large_partition_is_cut_into_several_files(spark, tmp_path, monkeypatc
     monkeypatch.setattr(example_records, "_BYTES_PER_FILE", 1000)
     folders = RecordFolders(spark, str(tmp_path / "with space"), "day")
     rows = spark.range(0, 25_000, 1, 1).selectExpr("id", "DATE '2024-01-01' AS day")
-    folders.write(rows, clustered=True)
+    folders.write(rows, [day(0)], clustered=True)
     assert len(list(tmp_path.rglob("*.tfrecord"))) == 3
     assert_same_rows(folders.read_records({"id": "LONG"}, [day(0)]), rows.select("id"))
 

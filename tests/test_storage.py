@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from adloom.days import DayRange
+from adloom.days import ALL_DAYS, DayRange
 from adloom.sources.day_folders import GZIP_TEXT, DayFolders
 from adloom.sources.feature_schema import Feature, FeatureSchema, FeatureType
 from adloom.sources.ledger import Ledger
 from adloom.sources.state_table import StateTable
 from adloom.sources.tables import literal_table, read_table, rows_per_day, table_path
 from adloom.sources.workspace import Scratch, output_folder, shared_folder
+from adloom.streaming.logs import stream_daily_counts
 from tests.support import assert_same_rows, day, file_states, logged, write_table
 
 LINES = "day date, line string"
@@ -33,13 +34,23 @@ def test_a_day_range_prunes_the_folders_of_a_partitioned_log(spark, tmp_path):
     assert rows_per_day(spark, str(tmp_path), "push_log", days) == {day(n): 1 for n in (-1, 0, 30, 31)}
 
 
-def test_writing_a_day_replaces_it_and_its_marker_and_no_other(spark, tmp_path):
+def test_tables_can_come_from_the_catalog(spark, tmp_path):
+    data = write_table(tmp_path, "push_log", [logged(n, deviceid="d", show_type="1") for n in (0, 1)])
+    spark.sql(f"CREATE DATABASE ads LOCATION '{tmp_path}/ads'")
+    log = read_table(spark, data, "push_log")
+    log.withColumn("extra", F.lit(1)).write.partitionBy("year", "month", "day").saveAsTable("ads.push_log")
+
+    assert_same_rows(read_table(spark, "catalog:ads", "push_log", DayRange.of(day(1))), log.where("day = '02'"))
+    assert_same_rows(stream_daily_counts(spark, "catalog:ads"), [(day(n), "d", 1, 0, 0) for n in (0, 1)])
+
+
+def test_writing_replaces_the_given_days_with_or_without_rows_and_no_other(spark, tmp_path):
     folders = DayFolders(spark, str(tmp_path), "day", GZIP_TEXT)
-    folders.write(literal_table(spark, [(day(0), "a"), (day(1), "b"), (day(1), "")], LINES))
+    folders.write(literal_table(spark, [(day(0), "a"), (day(1), "b"), (day(1), ""), (day(2), "x")], LINES), ALL_DAYS)
     assert folders.finished_days() == set()
-    folders.mark([day(0), day(1)])
+    folders.mark(folders.days())
 
-    folders.write(literal_table(spark, [(day(1), "c")], LINES))
+    folders.write(literal_table(spark, [(day(1), "c")], LINES), DayRange(day(1), day(2)))
 
     assert folders.finished_days() == {day(0)}
     assert_same_rows(folders.read(LINES, folders.days()), [(day(0), "a"), (day(1), "c")])
