@@ -23,7 +23,8 @@ EVENTS_TEMPLATE = """
     SELECT make_date(int(log.year), int(log.month), int(log.day)) AS day, evt, log.* EXCEPT (year, month, day)
     FROM {push_log} AS log
     LATERAL VIEW stack(2, 'imp', show_type, 'clk', click_type) AS evt, flag
-    WHERE flag = '1' AND concat(log.year, log.month, log.day) BETWEEN :first_day AND :last_day
+    WHERE (show_type = '1' OR click_type = '1') AND flag = '1'
+      AND concat(log.year, log.month, log.day) BETWEEN :first_day AND :last_day
 """
 
 # Stands for the time of today's events while they are merged, so that it wins over any stored time.
@@ -163,7 +164,8 @@ def with_lagged_weights(samples: DataFrame, event_rows: DataFrame, context: str,
     )
     hot_days = find_hot_keys(key_sample(event_rows), ["deviceid", "day"])
     value_days = join_lookup(event_rows.groupBy(*keys).agg(*totals), device_days, ["deviceid", "day"], hot=hot_days)
-    value_weights = _with_history(value_days, ["deviceid", context], rule).select(
+    by_value = value_days.repartition("deviceid", context)
+    value_weights = _with_history(by_value, ["deviceid", context], rule).select(
         *keys, "imp_weight", "clk_weight", *weights(history.began == F.col("history_began"), f"{context}_")
     )
     return join_lookup(samples, value_weights, keys)

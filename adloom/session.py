@@ -19,7 +19,7 @@ class Setting:
 
 
 # A join key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = Setting("spark.adloom.hotKeyRows", 200_000)
+HOT_KEY_ROWS = Setting("spark.adloom.hotKeyRows", 100_000)
 # The most bytes of the embedding dictionary that are sent to every executor; the rest is joined.
 BROADCAST_VECTOR_BYTES = Setting("spark.adloom.broadcastVectorBytes", 64 * 1024 * 1024)
 

@@ -76,11 +76,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, days: DayRange = ALL_DAYS) -> DataFrame:
-    """Read a table. ``days`` becomes plain comparisons of its day columns, which prune folders and files."""
+    """Read the ``days`` of a table. If it is partitioned by day, the files of other days are not even listed."""
+    path = table_path(data_dir, name)
     if data_dir.startswith(CATALOG_PREFIX):
         rows = _declared(spark.read.table(_catalog_name(data_dir, name)), name)
+    elif days != ALL_DAYS and (folders := _partition_folders(spark, data_dir, name, days)):
+        rows = spark.read.schema(SCHEMAS[name]).option("basePath", path).parquet(*folders.values())
     else:
-        rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+        rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     if days.first > date.min:
         rows = rows.where(_at_or_beyond(_DAY_COLUMNS[name], days.first, operator.gt))
     if days.last < date.max:
@@ -107,7 +110,17 @@ def rows_per_day(spark: SparkSession, data_dir: str, name: str, days: DayRange =
 
 
 def day_span(spark: SparkSession, data_dir: str, name: str, days: DayRange = ALL_DAYS) -> DayRange:
-    """From the earliest to the latest of ``days`` that a table has; ``NO_DAYS`` if it has none."""
+    """From the earliest to the latest of ``days`` that a table has; ``NO_DAYS`` if it has none.
+
+    A partitioned table is not scanned for this: its outermost folders are probed until one has a row.
+    """
+
+    def has_rows(day: date) -> bool:
+        return not read_table(spark, data_dir, name, DayRange.of(day)).isEmpty()
+
+    if folders := _partition_folders(spark, data_dir, name, days):
+        first = next(filter(has_rows, folders), None)
+        return DayRange(first, next(filter(has_rows, reversed(folders)))) if first else NO_DAYS
     present = rows_per_day(spark, data_dir, name, days)
     return DayRange(min(present), max(present)) if present else NO_DAYS
 
@@ -119,6 +132,19 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.range(1, numPartitions=1).select(F.inline(constant(records, ArrayType(struct))))
 
 
+def _partition_folders(spark: SparkSession, data_dir: str, name: str, days: DayRange) -> dict[date, str]:
+    """The folders of ``days``, in order; none if the table is not a folder that is partitioned by day."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        return {}
+    columns = _DAY_COLUMNS[name]
+    pattern = "/".join([table_path(data_dir, name), *(f"{column}=*" for column in columns)])
+    folders = {
+        parse_day("".join(part.split("=")[1] for part in folder.split("/")[-len(columns) :])): folder
+        for folder in files.glob(spark, pattern)
+    }
+    return {day: folder for day, folder in folders.items() if day in days}
+
+
 def _catalog_name(data_dir: str, name: str) -> str:
     return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gzip
 import struct
 
 import numpy as np
@@ -112,6 +113,13 @@ def test_a_missing_or_misshapen_feature_is_an_error(spec):
         decode(plain_record({"name": "a", "ids": [1, 2], "label": 1.0}), spec)
 
 
+def test_gzipped_files_of_another_writer_are_read(spark, tmp_path):
+    (tmp_path / "part-0.gz").write_bytes(gzip.compress(plain_record({"name": "a", "ids": [1, 2], "label": 1.0}) * 2))
+    (tmp_path / "part-1.gz").write_bytes(gzip.compress(b""))
+    result = example_records.read_records(spark, [str(tmp_path)], {"ids": "ARRAY<LONG>(2)"})
+    assert_same_rows(result, [([1, 2],)] * 2)
+
+
 def test_a_bad_record_is_reported_with_its_file(spark, tmp_path):
     folders = RecordFolders(spark, str(tmp_path), "day")
     folders.write(literal_table(spark, [(day(0), 1.0), (day(0), None)], "day date, label float"), [day(0)])

@@ -12,7 +12,7 @@ from adloom.sources.day_folders import GZIP_TEXT, DayFolders
 from adloom.sources.feature_schema import Feature, FeatureSchema, FeatureType
 from adloom.sources.ledger import Ledger
 from adloom.sources.state_table import StateTable
-from adloom.sources.tables import literal_table, read_table, rows_per_day, table_path
+from adloom.sources.tables import day_span, literal_table, read_table, rows_per_day, table_path
 from adloom.sources.workspace import Scratch, output_folder, shared_folder
 from adloom.streaming.logs import stream_daily_counts
 from tests.support import assert_same_rows, day, file_states, logged, write_table
@@ -31,6 +31,9 @@ def test_a_day_range_prunes_the_folders_of_a_partitioned_log(spark, tmp_path):
     pruned = read_table(spark, str(tmp_path), "push_log", days)
 
     assert_same_rows(pruned.select("uid"), [("-1",), ("0",), ("30",), ("31",)])
+    Path(path, "year=2024/month=01/day=20").mkdir()
+    assert day_span(spark, str(tmp_path), "push_log", DayRange(day(-9), day(25))) == DayRange(day(-2), day(0))
+    assert not day_span(spark, str(tmp_path), "push_log", DayRange(day(5), day(25)))
     assert rows_per_day(spark, str(tmp_path), "push_log", days) == {day(n): 1 for n in (-1, 0, 30, 31)}
 
 
