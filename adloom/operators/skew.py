@@ -69,12 +69,16 @@ def join_lookup(
 def spread(rows: DataFrame, *order: str) -> DataFrame:
     """Give a scan with fewer splits than there are cores one partition per core; leave larger scans alone.
 
-    It pays where the work per row is heavy. With ``order``, rows that are close in it stay together.
+    It pays where the work per row is heavy. With ``order``, rows that are close in it stay together; equal
+    ones are told apart by their place in the scan, so that a large day is still split.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() >= cores:
         return rows
-    return rows.repartitionByRange(cores, *order) if order else rows.repartition(cores)
+    if not order:
+        return rows.repartition(cores)
+    numbered = rows.withColumn("_place", F.monotonically_increasing_id())
+    return numbered.repartitionByRange(cores, *order, "_place").drop("_place")
 
 
 def spread_by_day(rows: DataFrame, day: Column, rows_per_day: Mapping[date, int], most_rows: int) -> DataFrame:

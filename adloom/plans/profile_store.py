@@ -142,7 +142,7 @@ def profile_lines_parse(
     folder = output_folder(spark, out_dir, "profile-parse")
     snap_days = rows_per_day(spark, data_dir, "profile_lines", days)
     snapshots = _snapshots(spark, folder)
-    stored = spread(read_table(spark, data_dir, "profile_lines", days), "snap_day", "line")
+    stored = spread(read_table(spark, data_dir, "profile_lines", days), "snap_day")
     snapshots.write(stored, snap_days, clustered=True)
     snapshots.mark(snap_days)
 

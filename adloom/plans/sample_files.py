@@ -36,7 +36,7 @@ def sample_export_daily(
     finished = exports.finished_days() & set(n_read)
     if pending := set(n_read) - finished:
         rows = read_table(spark, data_dir, "rank_samples", days).where(~key_in(F.col("idx_date"), finished))
-        fitting = spread(rows, "idx_date", "requestid").where(sample_text.fits_one_line())
+        fitting = spread(rows, "idx_date").where(sample_text.fits_one_line())
         exports.write(sample_text.to_lines(fitting), pending, clustered=True)
         set_aside = DayFolders(spark, f"{folder}/set_aside", "idx_date")
         set_aside.write(rows.where(~sample_text.fits_one_line()), pending)
@@ -99,7 +99,7 @@ def sample_reject_report(
 ) -> DataFrame:
     """Split the packed samples into a clean table and a quarantine, and count them by day and reason."""
     folder = output_folder(spark, out_dir, "sample-check")
-    rows = spread(read_table(spark, data_dir, "rank_samples", days), "idx_date", "requestid")
+    rows = spread(read_table(spark, data_dir, "rank_samples", days), "idx_date")
     judged = with_computed(rows, "reason", packed.reject_reason())
     written = []
     for name, belongs in (("clean", F.col("reason") == "ok"), ("quarantine", F.col("reason") != "ok")):

@@ -38,7 +38,7 @@ def signed_samples_monthly(
     signature.register_sql_functions(spark)
     month_end = F.least(F.last_day(key_to_date(F.col("idx_date"))), date_literal(days.last))
     table = DayFolders(spark, f"{output_folder(spark, out_dir, 'signed-samples')}/signed", "idx_date")
-    rows = spread(read_table(spark, data_dir, "rank_samples", days), "idx_date", "requestid")
+    rows = spread(read_table(spark, data_dir, "rank_samples", days), "idx_date")
     features = signature.feature_sign("features").alias("features")
     by_month = table.in_write_order(rows.withColumn("idx_date", month_end))
     signed = by_month.select("user_id", "requestid", "combination_un_id", "is_click", features, "idx_date")
