@@ -16,7 +16,7 @@ from adloom.days import DayRange, add_days
 from adloom.functions.dates import key_to_date
 from adloom.operators.cleaning import clean_columns
 from adloom.operators.samples import click_label, is_click, is_impression, with_sample_day
-from adloom.operators.skew import join_lookup, repeat_rows
+from adloom.operators.skew import find_hot_keys, join_lookup, key_sample, repeat_rows
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,8 @@ def cvr_samples(push_log: DataFrame, conversion_log: DataFrame, rule: Attributio
     """Cleaned conversion samples: a click gives a positive per conversion, or else one negative."""
     click_rows = clicks(push_log)
     attributed = attribute(click_rows, conversion_log, rule)
-    repeated = repeat_rows(attributed, F.greatest("n_conversions", F.lit(1)), "conversion")
+    hot_ids = find_hot_keys(key_sample(conversion_log), ["affpub"])
+    repeated = repeat_rows(attributed, F.greatest("n_conversions", F.lit(1)), may_be_hot=bool(hot_ids.hashes))
     samples = repeated.select(*click_rows.columns, F.col("label").cast("float"))
     return clean_columns(samples, prices=["bid_floor"])
 

@@ -60,8 +60,7 @@ def slot_fields(rows: DataFrame, schema: FeatureSchema, *keep: Column | str) ->
 
 def with_slots(rows: DataFrame, schema: FeatureSchema) -> DataFrame:
     """Add ``slots``: the slot fields of ``features``, in schema order."""
-    is_slot = constant([feature.is_slot for feature in schema.features], "array<boolean>")
-    return rows.withColumn("slots", F.filter(split_fields(F.col("features")), lambda _, pos: is_slot[pos]))
+    return rows.withColumn("slots", F.filter(split_fields(F.col("features")), lambda _, pos: schema.is_slot(pos)))
 
 
 def with_tokens(rows: DataFrame, schema: FeatureSchema) -> DataFrame:
@@ -72,9 +71,8 @@ def with_tokens(rows: DataFrame, schema: FeatureSchema) -> DataFrame:
 
 def token_hashes(schema: FeatureSchema) -> Column:
     """A number for each slot token of ``features``; far cheaper than the texts, for a model that hashes anyway."""
-    is_slot = constant([feature.is_slot for feature in schema.features], "array<boolean>")
     fields = split_fields(F.col("features"))
-    hashes = F.transform(fields, lambda field, pos: F.when(is_slot[pos], F.xxhash64(pos, field)).otherwise(0))
+    hashes = F.transform(fields, lambda field, pos: F.when(schema.is_slot(pos), F.xxhash64(pos, field)).otherwise(0))
     return F.array_remove(hashes, 0)
 
 
@@ -87,9 +85,8 @@ def encode_requests(requests: DataFrame, schema: FeatureSchema) -> DataFrame:
     edges = [feature.edges or () for feature in schema.features]
 
     def encode(number: Column, pos: Column) -> Column:
-        return F.when(is_counter[pos], bucket_by_index(number, pos, edges).cast("string")).otherwise(
-            F.col("_fields")[pos]
-        )
+        bucket_text = bucket_by_index(number, pos, edges).cast("string")
+        return F.when(is_counter[pos], bucket_text).otherwise(F.col("_fields")[pos])
 
     encoded = F.array_join(F.transform("_numbers", encode), FIELD_SEPARATOR)
     checked = _check_requests(requests, schema)

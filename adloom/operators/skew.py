@@ -43,8 +43,7 @@ def find_hot_keys(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
     threshold = HOT_KEY_ROWS.get(sample.sparkSession) * _sample_fraction(sample)
     counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("n"))
     hot = counts.where(F.col("n") > threshold).orderBy(F.desc("n")).take(_MOST_HOT_KEYS)
-    n_tasks = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = min(math.ceil(hot[0].n / threshold), 4 * n_tasks) if hot else 1
+    n_salts = min(math.ceil(hot[0].n / threshold), 4 * _shuffle_partitions(sample)) if hot else 1
     return HotKeys(tuple(row.hash for row in hot), n_salts)
 
 
@@ -97,14 +96,21 @@ def spread_by_day(rows: DataFrame, day: Column, rows_per_day: Mapping[date, int]
     return placed.repartitionById(n_partitions, "_partition").drop("_partition")
 
 
-def repeat_rows(rows: DataFrame, times: Column, index: str) -> DataFrame:
-    """Repeat each row ``times`` (at least 1), numbering the copies from 0 in the column ``index``.
+def repeat_rows(rows: DataFrame, times: Column, may_be_hot: bool) -> DataFrame:
+    """Repeat each row ``times`` (at least 1).
 
-    Copies are made block by block, so a count in the billions needs no array of that size.
+    Copies are made block by block, so a count in the billions needs no array of that size. If one ``may_be_hot``,
+    the blocks are first dealt out to all tasks.
     """
-    blocks = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), times - 1, F.lit(_REPEATS_PER_BLOCK))))
-    block_end = F.least(F.col("_block") + _REPEATS_PER_BLOCK, times) - 1
-    return blocks.withColumn(index, F.explode(F.sequence("_block", block_end))).drop("_block")
+    blocks = rows.withColumn("_left", F.explode(F.sequence(times, F.lit(1), F.lit(-_REPEATS_PER_BLOCK))))
+    if may_be_hot:
+        blocks = blocks.repartition(_shuffle_partitions(rows))
+    copies = F.sequence(F.lit(1), F.least("_left", F.lit(_REPEATS_PER_BLOCK)))
+    return blocks.withColumn("_copy", F.explode(copies)).drop("_left", "_copy")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _sample_fraction(rows: DataFrame) -> float:

@@ -33,9 +33,11 @@ def sample_export_daily(
     folder = output_folder(spark, out_dir, "sample-export")
     exports = sample_text.sample_folders(spark, f"{folder}/samples")
     n_read = rows_per_day(spark, data_dir, "rank_samples", days)
-    finished = exports.finished_days() & set(n_read)
+    finished = exports.finished_days()
     if pending := set(n_read) - finished:
-        rows = read_table(spark, data_dir, "rank_samples", days).where(~key_in(F.col("idx_date"), finished))
+        span = DayRange(min(pending), max(pending))
+        is_finished = key_in(F.col("idx_date"), (day for day in finished if day in span))
+        rows = read_table(spark, data_dir, "rank_samples", span).where(~is_finished)
         fitting = spread(rows, "idx_date").where(sample_text.fits_one_line())
         exports.write(sample_text.to_lines(fitting), pending, clustered=True)
         set_aside = DayFolders(spark, f"{folder}/set_aside", "idx_date")

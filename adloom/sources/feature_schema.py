@@ -101,5 +101,8 @@ class FeatureSchema:
     def slot_positions(self) -> list[int]:
         return [slot.pos for slot in self.slots]
 
+    def is_slot(self, pos: Column) -> Column:
+        return constant([feature.is_slot for feature in self.features], "array<boolean>")[pos]
+
     def slot_name(self, slot_index: Column) -> Column:
         return constant(self.slot_names, "array<string>")[slot_index]

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from adloom.operators.ranking import leading_rows
-from adloom.operators.skew import find_hot_keys, join_lookup, key_sample, repeat_rows, spread
+from adloom.operators.skew import find_hot_keys, join_lookup, key_sample, repeat_rows, spread, spread_by_day
 from adloom.session import HOT_KEY_ROWS
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, day
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
@@ -31,10 +31,22 @@ def test_even_keys_are_not_salted(spark):
     assert find_hot_keys(key_sample(spark.range(100_000)), ["id"]).hashes == ()
 
 
-def test_rows_are_repeated_across_blocks(spark):
-    counts = spark.createDataFrame(pa.table({"n": [1, 10_000, 10_001, 25_000]}))
-    copies = repeat_rows(counts, F.col("n"), "copy").groupBy("n").agg(F.count("*"), F.count_distinct("copy"))
-    assert_same_rows(copies, [(n, n, n) for n in (1, 10_000, 10_001, 25_000)])
+@pytest.mark.parametrize("may_be_hot", [False, True])
+def test_rows_are_repeated_across_blocks(spark, may_be_hot):
+    sizes = [1, 10_000, 10_001, 250_000]
+    copies = repeat_rows(spark.createDataFrame(pa.table({"n": sizes})), F.col("n"), may_be_hot)
+    assert_same_rows(copies.groupBy("n").count(), [(n, n) for n in sizes])
+    largest_task = max(row["count"] for row in copies.groupBy(F.spark_partition_id()).count().collect())
+    assert (largest_task < 100_000) == may_be_hot
+
+
+def test_days_are_cut_into_even_partitions_that_mix_few_days(spark):
+    rows_per_day = {day(0): 500, day(1): 500, day(2): 9000}
+    rows = spark.range(10_000).withColumn("day", F.expr("DATE '2024-01-01' + int(least(id div 500, 2))"))
+    spread_rows = spread_by_day(rows, F.col("day"), rows_per_day, most_rows=1000)
+    partitions = spread_rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct("day")).collect()
+    assert [size for _, size, _ in partitions] == pytest.approx([1000] * 10, rel=0.15)
+    assert [n_days for _, _, n_days in sorted(partitions)] == [2] + [1] * 9
 
 
 def test_only_scans_with_few_splits_are_spread(spark):
@@ -42,6 +54,8 @@ def test_only_scans_with_few_splits_are_spread(spark):
     wide = spark.range(0, 100, 1, cores + 1)
     assert spread(wide) is wide
     assert spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == cores
+    one_day = spread(spark.range(0, 4000, 1, 1).withColumn("day", F.col("id") * 0), "day")
+    assert one_day.select(F.spark_partition_id()).distinct().count() == cores
 
 
 @pytest.mark.parametrize("n", [0, 1, 250, 499, 800])
