@@ -111,3 +111,14 @@ def test_samples_get_the_profile_of_two_days_before_and_can_be_written_as_record
     light = [f"z{i:02d}" for i in range(47)]
     known = ("d", "4", "8", ["top_12", "a_2", "b_2", *(f"{name}_1" for name in light)], ["top", "a", "b", *light])
     assert_same_rows(written, [known, ("new", "1", "1", ["_"] * 50, ["_"] * 50)])
+
+
+def test_the_nightly_run_can_write_records(spark, tmp_path):
+    write_table(tmp_path, "conversion_log", [])
+    write_table(tmp_path, "job_ledger", [])
+    data = write_table(tmp_path, "push_log", shown(20, 2, click_type="1", bid_floor="n/a"))
+
+    samples.nightly_sample_catch_up(spark, data, str(tmp_path / "out"), min_ctr_rows=1, file_format="tfrecord")
+
+    folders = RecordFolders(spark, str(tmp_path / "out/ctr"), "sample_day")
+    assert_same_rows(folders.read_records({"label": "FLOAT", "bid_floor": "FLOAT"}, [day(20)]), [(1.0, -1.0)] * 2)
