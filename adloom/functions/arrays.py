@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from adloom.functions.evaluation import let
 from adloom.functions.text import PLACEHOLDER
 
 
@@ -18,12 +19,14 @@ def constant(value: Sequence, data_type: DataType | str) -> Column:
 
 
 def pick(values: Column, positions: Sequence[int]) -> Column:
-    """The elements at ``positions``, counted from 0.
-
-    ``values`` is passed through a one-element array, so that it is computed once and not once per position.
-    """
+    """The elements at ``positions``, counted from 0."""
     wanted = constant(positions, "array<int>")
-    return F.transform(F.array(values), lambda array: F.transform(wanted, lambda position: array[position]))[0]
+    return let(values, lambda array: F.transform(wanted, lambda position: array[position]))
+
+
+def total(values: Column, data_type: str = "bigint") -> Column:
+    """The sum of a numeric array; 0 if it is empty."""
+    return F.aggregate(values, F.lit(0).cast(data_type), lambda so_far, value: so_far + value)
 
 
 def pad(values: Column, length: int) -> Column:

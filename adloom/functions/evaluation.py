@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` and the lambdas inside it use it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later steps filter or join on, computing it once per row.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.arrays import constant
-from adloom.session import HOT_KEY_ROWS
+from adloom.session import HOT_KEY_ROWS, shuffle_partitions
 
 # Any key outside the heaviest thousand holds under a thousandth of the rows, and is joined unsalted.
 _MOST_HOT_KEYS = 1000
@@ -43,7 +43,7 @@ def find_hot_keys(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
     threshold = HOT_KEY_ROWS.get(sample.sparkSession) * _sample_fraction(sample)
     counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("n"))
     hot = counts.where(F.col("n") > threshold).orderBy(F.desc("n")).take(_MOST_HOT_KEYS)
-    n_salts = min(math.ceil(hot[0].n / threshold), 4 * _shuffle_partitions(sample)) if hot else 1
+    n_salts = min(math.ceil(hot[0].n / threshold), 4 * shuffle_partitions(sample.sparkSession)) if hot else 1
     return HotKeys(tuple(row.hash for row in hot), n_salts)
 
 
@@ -104,14 +104,10 @@ def repeat_rows(rows: DataFrame, times: Column, may_be_hot: bool) -> DataFrame:
     """
     blocks = rows.withColumn("_left", F.explode(F.sequence(times, F.lit(1), F.lit(-_REPEATS_PER_BLOCK))))
     if may_be_hot:
-        blocks = blocks.repartition(_shuffle_partitions(rows))
+        blocks = blocks.repartition(shuffle_partitions(rows.sparkSession))
     copies = F.sequence(F.lit(1), F.least("_left", F.lit(_REPEATS_PER_BLOCK)))
     return blocks.withColumn("_copy", F.explode(copies)).drop("_left", "_copy")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _sample_fraction(rows: DataFrame) -> float:
     return min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / HOT_KEY_ROWS.get(rows.sparkSession))

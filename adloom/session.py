@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -24,6 +26,23 @@ HOT_KEY_ROWS = Setting("spark.adloom.hotKeyRows", 100_000)
 BROADCAST_VECTOR_BYTES = Setting("spark.adloom.broadcastVectorBytes", 64 * 1024 * 1024)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of Spark's SQL settings for one ``with`` block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(
     app_name: str = "adloom", local_cores: int | None = None, config: dict[str, str] | None = None
 ) -> SparkSession:

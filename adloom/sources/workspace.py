@@ -8,8 +8,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adloom.session import configured
 from adloom.sources import files
 
+# Once a table is written, nothing reads the shuffle files behind it, so executors may free that disk at once.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -32,10 +36,16 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
 
 def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path`` and return that table."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    with configured(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def keep_table(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` to a new table in the shared folder, which stays because the job's result reads from it."""
+    return save_table(rows, _new_folder(rows.sparkSession, name))
+
+
 class Scratch:
     """Intermediate tables of one ``with`` block, in a new folder that is removed when the block ends.
 
