@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.llm.corpus import read_corpus_table
+from adloom.llm.corpus import is_held_out, read_corpus_table
+from adloom.llm.language_model import score_documents
 from adloom.llm.mixing import Mixture, mix_sources
 from adloom.llm.near_duplicates import near_duplicate_groups
+from adloom.llm.nearest_neighbours import nearest_neighbours
 from adloom.llm.packing import place_pieces
 from adloom.llm.quality import language_references, with_quality
+from adloom.llm.repeated_passages import remove_repeated_passages
+from adloom.llm.secret_scan import PATTERNS, TAGGED, fit_tagger, planted_examples, with_secrets
 from adloom.llm.tokenizing import TokenizerFile, token_pieces
+from adloom.llm.toxicity import fit_toxicity, with_toxicity
 from adloom.llm.url_filter import UrlRule, filter_urls
 
 # Every source gets an equal share of the text, but for two that are favoured and one that is held back.
@@ -27,6 +32,9 @@ URL_RULES = (
 SEQUENCE_TOKENS = 2048
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_ID = 1
+LANGUAGE_MODEL_FOLDS = 10
+TOXICITY_FOLDS = 5
+QUERY_SPACING = 100
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +53,34 @@ def url_verdicts(pages: DataFrame, blocklist: DataFrame) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a suffix tree that is learned from nine tenths of them."""
+    return score_documents(read_corpus_table(spark, data_dir, "documents"), is_held_out(LANGUAGE_MODEL_FOLDS))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures and verdict, against references learned from the corpus."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return with_quality(docs.select("doc_id", "text"), language_references(docs)).drop("text")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what is left."""
+    return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of every hundredth one."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_SPACING == 0))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_manifest(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
@@ -62,3 +92,30 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     pieces = token_pieces(docs, TokenizerFile(path, END_ID, by_word=True), SEQUENCE_TOKENS)
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return place_pieces(digests, SEQUENCE_TOKENS)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, as ``kind:start:end``, with counts and a digest of the patterns' spans."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return with_secrets(docs, fit_tagger(planted_examples(docs))).select(
+        "doc_id",
+        *(count(pattern.kind) for pattern in PATTERNS),
+        F.sha2(listed(F.filter("secrets", lambda span: span.kind != TAGGED)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, from a model that sees four fifths of the labels."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = is_held_out(TOXICITY_FOLDS)
+    scored = with_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
