@@ -43,8 +43,8 @@ class QualityRule:
 
     min_words: int = 50
     max_repeated_percent: int = 50
-    max_class_distance: float = 0.22
-    max_word_distance: float = 0.30
+    max_class_distance: float = 0.17
+    max_word_distance: float = 0.23
     min_class_chars: int = 200
     min_histogram_words: int = 100
 
