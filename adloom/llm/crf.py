@@ -25,7 +25,7 @@ class Crf:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, tags: np.ndarray, n_features: int, n_steps: int = 60, penalty: float = 0.3
+        cls, features: np.ndarray, tags: np.ndarray, n_features: int, n_steps: int = 60, penalty: float = 0.1
     ) -> Crf:
         """Maximise the likelihood of ``tags``, less an L2 ``penalty``, with RMSProp.
 

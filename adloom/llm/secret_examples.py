@@ -97,7 +97,8 @@ def plant(background: Example, chance: random.Random) -> Example:
     )
     before, _, after = fill(places).partition("{}")
     secret, text = fill(formats), background.text
-    at = chance.choice([0, *(space.end() for space in re.finditer(r"\s", text))])
+    at = chance.choice([0, *(space.start() for space in re.finditer(r"\s", text)), len(text)])
+    before = f" {before}"
     inserted = f"{before}{secret}{after} "
     shift = len(inserted)
     moved = [(start + shift, end + shift) if start >= at else (start, end) for start, end in background.spans]

@@ -43,7 +43,7 @@ KINDS = (*(pattern.kind for pattern in PATTERNS), TAGGED)
 # Every match of a pattern contains this, and Arrow finds it far faster than Python runs the patterns.
 _PATTERN_HINT = "(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{32}"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
-_BACKGROUND_CHARS = 160
+_BACKGROUND_CHARS = 240
 
 
 def fit_tagger(examples: Sequence[Example]) -> Crf:
@@ -65,7 +65,8 @@ def planted_examples(docs: DataFrame, n_examples: int = 3000, seed: int = 0) ->
     draw = F.xxhash64(F.lit(seed), "text")
     start = F.pmod(draw, F.greatest(F.length("text") - _BACKGROUND_CHARS, F.lit(1))).cast("int") + 1
     texts = docs.select(whole_text().alias("text"))
-    passages = texts.select(draw.alias("draw"), F.substring("text", start, _BACKGROUND_CHARS).alias("text")).distinct()
+    passage = F.substring("text", start, F.pmod(draw, F.lit(_BACKGROUND_CHARS)).cast("int"))
+    passages = texts.select(draw.alias("draw"), passage.alias("text")).distinct()
     backgrounds = [
         Example(text, [match.span(pattern.value_group) for pattern, match in _matches(text)])
         for text in [row.text for row in passages.orderBy("draw").take(n_examples)] or [""]

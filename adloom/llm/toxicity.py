@@ -23,8 +23,8 @@ from adloom.llm.deobfuscation import CharacterModel
 from adloom.llm.shingles import shingle_sets
 from adloom.sources.workspace import Scratch
 
-# A word's terms are its first so many characters, with a space marking its end.
-_TERM_LENGTHS = (3, 5, 7, 40)
+# A word's terms are its first so many characters, with a hyphen if the word goes on.
+_TERM_LENGTHS = (3, 4, 5, 6, 7, 40)
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class ToxicityPlan:
 
     max_labelled_rows: int = 20_000
     max_terms: int = 100_000
-    marker_prior: float = 1e-4
+    marker_prior: float = 1e-3
     marker_odds: float = 40.0
 
 
@@ -130,8 +130,10 @@ def _extreme_shingles(texts: pa.Array) -> pa.ListArray:
 def _terms(texts: pa.Array) -> tuple[Words, pa.Array]:
     """The words of ``texts``, and their vocabulary's terms of each length end to end."""
     words = Words.of(texts)
-    closed = pc.binary_join_element_wise(pc.ascii_trim(words.vocabulary, string.punctuation), "", " ")
-    return words, pa.concat_arrays([pc.utf8_slice_codeunits(closed, 0, length) for length in _TERM_LENGTHS])
+    bare = pc.ascii_trim(words.vocabulary, string.punctuation)
+    sizes = pc.utf8_length(bare).to_numpy()
+    stems = [pc.if_else(sizes > n, pc.utf8_replace_slice(bare, n, 2**31, "-"), bare) for n in _TERM_LENGTHS]
+    return words, pa.concat_arrays(stems)
 
 
 def _labelled_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
