@@ -37,13 +37,13 @@ class Crf:
         true_pairs = np.einsum("sca,scb->ab", truth[:-1], truth[1:])
         parameters = np.zeros((n_features + N_TAGS, N_TAGS))
         weights, transitions, squares = parameters[:n_features], parameters[n_features:], np.ones_like(parameters)
-        for _ in range(n_steps):
+        for rate in np.linspace(1.0, 0.0, n_steps, endpoint=False):
             singles, pairs = marginals(sum(weights.take(one, axis=0) for one in features), transitions)
             errors = np.ascontiguousarray((truth - singles).reshape(-1, N_TAGS).T)
             slopes = [sum(np.bincount(one.ravel(), error, n_features) for one in features) for error in errors]
             gradient = np.vstack([np.transpose(slopes), true_pairs - pairs]) - penalty * parameters
             squares = 0.8 * squares + gradient**2
-            parameters += 0.4 * gradient / np.sqrt(squares + 1)
+            parameters += rate * gradient / np.sqrt(squares + 1)
         return cls(*(np.rint(part * _UNITS_PER_NAT).astype(np.int32, order="C") for part in (weights.T, transitions)))
 
     def tag(self, features: np.ndarray, allowed: np.ndarray) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Scoring toxicity on text whose obfuscation has been undone (see ``deobfuscation``).
 
 A toxic text differs from a clean one in a few words, however long it is. So the classifier first learns which words
-and word stems mark toxic texts, and then a logistic curve from their number and density to a probability.
+and word stems mark toxic texts, and then a logistic curve from their number and density, and from how much
+the text rants, to a probability.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from adloom.sources.workspace import Scratch
 
 # A word's terms are its first so many characters, with a hyphen if the word goes on.
 _TERM_LENGTHS = (3, 4, 5, 6, 7, 40)
+_EMPHASIS = string.punctuation.replace(",", "").replace(".", "")
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ class Markers:
         log_odds = strongest[words.ids[hits]] - (0 if own_say is None else own_say[owners])
         n_markers = np.bincount(owners, _sigmoid(log_odds) * (log_odds > 0), len(texts))
         percent = 100 * n_markers / np.maximum(words.lengths, 1)
-        return np.column_stack([np.ones(len(texts)), np.log1p(n_markers), np.log1p(percent)])
+        return np.column_stack([np.ones(len(texts)), np.log1p(n_markers), np.log1p(percent), _ranting_share(words)])
 
 
 @dataclass(frozen=True)
@@ -136,6 +138,14 @@ def _terms(texts: pa.Array) -> tuple[Words, pa.Array]:
     return words, pa.concat_arrays(stems)
 
 
+def _ranting_share(words: Words) -> np.ndarray:
+    """The share of each text's words that repeat the word before or end in a sign other than a comma or full stop."""
+    owners = owners_of(words.lengths)
+    is_marked = pc.not_equal(pc.ascii_rtrim(words.vocabulary, _EMPHASIS), words.vocabulary)
+    rants = is_marked.to_numpy(zero_copy_only=False)[words.ids] | ~run_starts(words.ids, owners)
+    return np.bincount(owners[rants], minlength=len(words.lengths)) / np.maximum(words.lengths, 1)
+
+
 def _labelled_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
     for batch in batches:
         for chunk in chunks(batch["restored"]):
@@ -164,7 +174,7 @@ def _find_markers(examples: DataFrame, says: np.ndarray, plan: ToxicityPlan) ->
 
 
 def _left_out_evidence(examples: DataFrame, markers: Markers, says: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    names = ["toxic", "constant", "count", "density"]
+    names = ["toxic", "constant", "count", "density", "ranting"]
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, toxic in _labelled_chunks(batches):
