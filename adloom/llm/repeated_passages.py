@@ -74,12 +74,13 @@ def _segments_of(window_bytes: int, anchor_bytes: int) -> Column:
 def _suspect_segments(texts: DataFrame, window_bytes: int, scratch: Scratch) -> DataFrame:
     """Per document, the ``segments`` whose anchor occurs more than once. No other segment can hold a repeat."""
     segments = texts.select(*_DOCUMENT, _segments_of(window_bytes, _anchor_lengths(window_bytes)[0]).alias("segments"))
-    places = scratch.save(segments.select(*_DOCUMENT, F.inline("segments")), "places")
-    counts = places.groupBy("anchor").agg(F.sum(1 + F.col("periodic").cast("int")).alias("n"))
-    recurring = scratch.save(counts.where("n > 1").select("anchor"), "recurring")
-    suspects = places.join(recurring.hint("shuffle_hash"), "anchor", "left_semi").groupBy(*_DOCUMENT)
-    listed = F.collect_set(F.struct("anchor", "offset", "n_windows")).alias("segments")
-    return scratch.save(suspects.agg(listed), "suspects")
+    with Scratch(texts.sparkSession) as counting:
+        places = counting.save(segments.select(*_DOCUMENT, F.inline("segments")), "places")
+        counts = places.groupBy("anchor").agg(F.sum(1 + F.col("periodic").cast("int")).alias("n"))
+        recurring = counting.save(counts.where("n > 1").select("anchor"), "recurring")
+        suspects = places.join(recurring.hint("shuffle_hash"), "anchor", "left_semi").groupBy(*_DOCUMENT)
+        listed = F.collect_set(F.struct("anchor", "offset", "n_windows")).alias("segments")
+        return scratch.save(suspects.agg(listed), "suspects")
 
 
 def _uncrowded_segments(marked: DataFrame, window_bytes: int, limit: int, scratch: Scratch) -> Iterator[DataFrame]:
