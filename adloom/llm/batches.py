@@ -25,6 +25,12 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(first, last) for first, last in pairwise(np.unique(cuts).tolist()))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Executors keep idle workers, which would otherwise hold their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column], Column]:
     """A column function that applies ``compute`` to chunks of non-null texts.
 
@@ -32,7 +38,9 @@ def text_function(compute: Callable[[pa.Array], pa.Array], return_type: str) ->
     """
 
     def on_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts)])
+        results = [compute(texts[chunk]) for chunk in chunks(texts)]
+        release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(on_batch, return_type).asNondeterministic()
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.llm.batches import Words, chunks, flat_bytes, list_array, offsets_of, owners_of, ranges, run_starts
+from adloom.llm.batches import Words, chunks, flat_bytes, offsets_of, owners_of, ranges, run_starts
 from adloom.llm.corpus import whole_text
 
 # The letters that a digit or sign may stand for.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from adloom.llm.batches import Words, chunks, list_array, offsets_of, owners_of, ranges
+from adloom.llm.batches import Words, chunks, list_array, offsets_of, owners_of, ranges, release_memory
 from adloom.llm.corpus import whole_text
 
 ID_BYTES = 4
@@ -53,6 +53,8 @@ def token_pieces(docs: DataFrame, tokenizer: TokenizerFile, piece_tokens: int) -
                 ids, lengths = encoder.encode(batch["text"][chunk])
                 closed = np.insert(ids, np.cumsum(lengths), tokenizer.end_id)
                 yield _pieces(batch["doc_id"][chunk], closed, lengths + 1, piece_tokens)
+        del encoder
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(cut, _PIECES)
 
