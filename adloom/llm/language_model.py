@@ -16,12 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.llm.batches import Words, chunks, list_array, offsets_of
+from adloom.llm.batches import Words, chunks, list_array, offsets_of, release_memory
 from adloom.llm.corpus import whole_text
 from adloom.llm.suffix_tree import SuffixTree, TreeRule
+from adloom.session import configured
 from adloom.sources.workspace import Scratch, keep_table
 
-BLOCK_BYTES = 10_000_000
+BLOCK_BYTES = 8_000_000
 
 _BLOCKS = """doc_ids array<long>, held_out array<boolean>, lengths array<long>, words array<string>,
     train_counts array<long>, tokens binary"""
@@ -44,7 +45,7 @@ def score_documents(
     nothing to learn from, all scores are 0. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), held_out.eqNullSafe(True), whole_text())
-    with Scratch(docs.sparkSession) as scratch:
+    with configured(docs.sparkSession, _block_settings(block_bytes)), Scratch(docs.sparkSession) as scratch:
         blocks = scratch.save(_encode(texts, block_bytes), "blocks")
         uses = blocks.select(F.inline(F.arrays_zip("words", "train_counts"))).toDF("word", "n").where("n > 0")
         vocabulary = scratch.save(uses.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
@@ -66,7 +67,10 @@ class _Block:
 
     @classmethod
     def each(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
-        return (cls(batch.slice(number, 1)) for batch in batches for number in range(len(batch)))
+        for batch in batches:
+            for number in range(len(batch)):
+                yield cls(batch.slice(number, 1))
+                release_memory()
 
     def array(self, name: str) -> np.ndarray:
         return self.row[name].flatten().to_numpy(zero_copy_only=False)
@@ -87,6 +91,14 @@ class _Block:
         return counts[self.tokens()]
 
 
+def _block_settings(block_bytes: int) -> dict[str, str]:
+    """A row holds megabytes here, so Spark should pass on few rows at a time and store them compactly."""
+    return {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(block_bytes * 9 // 10),
+        "spark.sql.parquet.compression.codec": "zstd",
+    }
+
+
 def _encode(texts: DataFrame, block_bytes: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, held_out, batch_texts in (batch.columns for batch in batches):
@@ -103,6 +115,7 @@ def _encode(texts: DataFrame, block_bytes: int) -> DataFrame:
                 }
                 lists = {name: list_array(values, [len(values)]) for name, values in arrays.items()}
                 yield pa.record_batch(lists | {"tokens": [tokens.tobytes()]})
+                release_memory()
 
     blocks = texts.toDF("doc_id", "held_out", "text").mapInArrow(encode, _BLOCKS)
     return blocks.withColumn("block", F.monotonically_increasing_id())
