@@ -93,51 +93,74 @@ class _LinkSearch:
         self._save = scratch.save
 
     def rare_postings(self, sketches: DataFrame) -> DataFrame:
-        """The inverted lists that each document stays on: ``doc_id``, ``value`` and the list's ``head``.
+        """The inverted lists that each document stays on: ``doc_id``, ``value`` and the list's two ``heads``.
 
         A sketch of n values that must share m can leave its m - 1 longest lists. Lists of one are the rarest of
-        all and need not be stored. The head is the least hash of a list's ids.
+        all and need not be stored. The heads stand for a list's first and last document by hash.
         """
         must_share = F.ceil(F.size("sketch") * self._similarity.least_estimate - 1e-9).cast("int")
         postings = sketches.select("doc_id", must_share.alias("must_share"), F.explode("sketch").alias("value"))
-        lists = postings.groupBy("value").agg(F.count("*").alias("n"), F.min(F.xxhash64("doc_id")).alias("head"))
+        heads = F.array(F.min(F.xxhash64("doc_id")), F.bitwise_not(F.max(F.xxhash64("doc_id"))))
+        lists = postings.groupBy("value").agg(F.count("*").alias("n"), heads.alias("heads"))
         shared = postings.join(self._save(lists.where("n > 1"), "lists").hint("shuffle_hash"), "value")
-        by_rarity = F.sort_array(F.collect_set(F.struct("n", "value", "head")))
+        by_rarity = F.sort_array(F.collect_set(F.struct("n", "value", "heads")))
         docs = shared.groupBy("doc_id").agg(by_rarity.alias("lists"), F.min("must_share").alias("must_share"))
         rarest = F.slice("lists", 1, F.greatest(F.size("lists") - F.col("must_share") + 1, F.lit(0)))
         return self._save(docs.select("doc_id", F.inline(rarest)).drop("n"), "postings")
 
     def neighbourhoods(self, postings: DataFrame) -> DataFrame:
-        """Group documents by the least head of their lists: ``doc_id``, ``hood`` and the hood's ``n_cells``."""
-        hoods = postings.groupBy("doc_id").agg(F.min("head").alias("hood"))
-        weight = F.greatest(F.max("n_shingles") / _SHINGLES_PER_DOC, F.lit(1.0)).alias("weight")
-        weighed = self._save(hoods.join(self._sketches.groupBy("doc_id").agg(weight), "doc_id"), "weights")
-        sizes = weighed.groupBy("hood").agg(F.ceil(F.sum("weight") / self._cell_docs).alias("n_cells"))
-        return self._save(weighed.drop("weight").join(self._save(sizes, "hoods"), "hood"), "members")
+        """Group documents twice, by the least of each head of their lists.
+
+        Returns ``doc_id``, its ``weight`` in cells, and for each ``deal`` its ``hood`` and the hood's ``n_cells``.
+        """
+        least_heads = F.array(*(F.min(F.col("heads")[deal]) for deal in (0, 1))).alias("hoods")
+        weight = F.greatest(F.max("n_shingles") / _SHINGLES_PER_DOC, F.lit(1.0)) / self._cell_docs
+        weights = self._sketches.groupBy("doc_id").agg(weight.alias("weight"))
+        docs = postings.groupBy("doc_id").agg(least_heads).join(weights, "doc_id")
+        dealt = self._save(docs.select("doc_id", "weight", F.posexplode("hoods").alias("deal", "hood")), "weights")
+        sizes = dealt.groupBy("deal", "hood").agg(F.ceil(F.sum("weight")).alias("n_cells"))
+        return self._save(dealt.join(self._save(sizes, "hoods"), ["deal", "hood"]), "members")
 
     def links_within(self, members: DataFrame) -> DataFrame:
-        """Links inside cells. A hood of several cells is dealt out twice, so that its cells interlock."""
-        deals = F.explode(F.sequence(F.lit(0), (F.col("n_cells") > 1).cast("int")))
-        dealt = members.withColumn("deal", deals)
-        return self._links(dealt.select(_cell(F.col("deal")).alias("tile"), "doc_id", F.col("doc_id").alias("root")))
+        """Links inside cells. Large hoods also take the second deal, which interlocks the cells of the first."""
+        dealt = members.where((F.col("deal") == 0) | (F.col("n_cells") > 1))
+        tile = _cell(F.col("deal"), F.col("n_cells"))
+        return self._links(dealt.select(tile.alias("tile"), "doc_id", F.col("doc_id").alias("root")))
 
     def links_across(self, members: DataFrame, postings: DataFrame, known: DataFrame) -> DataFrame:
-        """Links between cells, for all documents that share a list but no ``known`` component."""
-        rooted = members.join(known.toDF("doc_id", "root"), "doc_id", "left")
-        placed = rooted.select("doc_id", F.coalesce("root", "doc_id").alias("root"), _cell(F.lit(0)).alias("cell"))
-        placed = self._save(placed, "cells")
-        parts = self._save(postings.join(placed, "doc_id").select("value", "root", "cell").distinct(), "parts")
-
-        # Only strays, the parts outside a list's widest component, look for partners. A list that is all one
-        # component has none, however long it is.
-        widths = parts.groupBy("value", "root").count()
-        widest = widths.groupBy("value").agg(F.max(F.struct("count", "root")).root.alias("root"))
-        strays = parts.join(widest, ["value", "root"], "left_anti").toDF("value", "stray_root", "stray_cell")
-        meetings = strays.join(parts, "value").where("root != stray_root AND cell != stray_cell")
-        tile = F.xxhash64(F.least("cell", "stray_cell"), F.greatest("cell", "stray_cell"))
-        stray = F.struct(F.col("stray_cell").alias("cell"), F.col("stray_root").alias("root"))
-        sides = meetings.select(tile.alias("tile"), F.inline(F.array(F.struct("cell", "root"), stray))).distinct()
-        return self._links(self._save(sides, "sides").join(placed, ["cell", "root"]).drop("cell"))
+        """Links between cells, for all documents that share a list but no ``known`` component.
+
+        Only the cells outside a list's widest component look for partners, so a list that is all one component costs
+        nothing, however long it is.
+        """
+        placed = self._save(self._cells_by_component(members, known), "cells")
+        only_root = F.when(F.min("root") == F.max("root"), F.min("root")).alias("root")
+        parts = postings.join(placed, "doc_id").groupBy("value", "cell", "is_stray").agg(only_root)
+        parts = self._save(parts, "parts")
+        widths = parts.groupBy("value", "root").agg(F.count("root").alias("width"))
+        widest = widths.groupBy("value").agg(F.max(F.struct("width", "root")).root.alias("root"))
+        seekers = parts.join(widest, ["value", "root"], "left_anti").select("value", F.struct("cell", "root").alias("own"))
+
+        own, cell = F.col("own"), F.col("cell")
+        may_differ = F.coalesce(own.root != F.col("root"), F.lit(True))
+        meetings = seekers.join(parts, "value").where(may_differ & ((own.cell != cell) | F.col("is_stray")))
+        pairs = meetings.select(F.sort_array(F.array_distinct(F.array(own.cell, cell))).alias("cells")).distinct()
+        sides = pairs.select(F.xxhash64("cells").alias("tile"), F.explode("cells").alias("cell"))
+        return self._links(self._save(sides, "sides").join(placed, "cell").select("tile", "doc_id", "root"))
+
+    def _cells_by_component(self, members: DataFrame, known: DataFrame) -> DataFrame:
+        """The cells of the first deal, but strays, which are outside a large hood's main component, get their own."""
+        rooted = members.where("deal = 0").join(known.toDF("doc_id", "root"), "doc_id", "left")
+        rooted = rooted.withColumn("root", F.coalesce("root", "doc_id"))
+        components = rooted.where("n_cells > 1").groupBy("hood", "root").agg(F.sum("weight").alias("weight"))
+        hoods = components.groupBy("hood").agg(
+            F.max(F.struct("weight", "root")).root.alias("main"),
+            F.ceil(F.sum("weight") - F.max("weight")).alias("n_stray_cells"),
+        )
+        is_stray = F.coalesce(F.col("root") != F.col("main"), F.lit(False))
+        cell = F.when(is_stray, _cell(F.lit(-1), F.col("n_stray_cells"))).otherwise(_cell(F.lit(0), F.col("n_cells")))
+        placed = rooted.join(self._save(hoods, "mains"), "hood", "left")
+        return placed.select("doc_id", "root", is_stray.alias("is_stray"), cell.alias("cell"))
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         """A spanning forest of each tile's exact links. Documents with the same ``root`` need no link."""
@@ -159,5 +182,5 @@ class _LinkSearch:
         return texts.groupBy("tile").applyInArrow(verify, "node long, parent long")
 
 
-def _cell(deal: Column) -> Column:
-    return F.xxhash64("hood", deal, F.pmod(F.xxhash64(deal, "doc_id"), F.col("n_cells")))
+def _cell(deal: Column, n_cells: Column) -> Column:
+    return F.xxhash64("hood", deal, F.pmod(F.xxhash64(deal, "doc_id"), n_cells))
