@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from adloom.llm.batches import Words, chunks, list_array, offsets_of, owners_of, ranges, release_memory
+from adloom.llm.batches import Words, chunks, flat_bytes, list_array, offsets_of, owners_of, ranges, release_memory
 from adloom.llm.corpus import whole_text
 
 ID_BYTES = 4
@@ -22,14 +22,15 @@ ID_BYTES = 4
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _MOST_CACHED_WORDS = 1_500_000
 _WORDS_PER_CALL = 2000
+_CLOSING_SIGNS = '!"#$%&)*,.:;?'
 
 
 @dataclass(frozen=True)
 class TokenizerFile:
     """A vocabulary file of the ``tokenizers`` library, and the id that closes each document.
 
-    Set ``by_word`` only if the tokenizer drops white space and never merges across it. Each distinct word is then
-    encoded once per task, which gives the same ids several times faster.
+    Set ``by_word`` only if the tokenizer lower-cases, drops white space, and merges neither across it nor from a
+    letter into punctuation. Each distinct word is then encoded once per task: the same ids, several times faster.
     """
 
     path: str
@@ -83,12 +84,13 @@ class _WordEncoder(_TextEncoder):
         if len(self._words) > _MOST_CACHED_WORDS:
             self._forget()
         words = Words.of(texts)
-        places = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        forms = Words.of(_plain_forms(words.vocabulary))
+        places = pc.index_in(forms.vocabulary, self._words).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.vocabulary.take(new))
-        ids = self._ids.take(places).take(words.ids)
-        return ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()[offsets_of(words.lengths)]).astype(np.int64)
+        self._learn(forms.vocabulary.take(new))
+        ids = _spelled(words, _spelled(forms, self._ids.take(places)))
+        return ids.values.to_numpy(), ids.value_lengths().to_numpy().astype(np.int64)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
@@ -103,6 +105,22 @@ class _WordEncoder(_TextEncoder):
         self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(known)
 
 
+def _plain_forms(words: pa.Array) -> pa.Array:
+    """Words of letters in lower case and apart from their closing signs, so that their spellings share one entry."""
+    letters = pc.ascii_rtrim(words, _CLOSING_SIGNS)
+    data, offsets = flat_bytes(pc.ascii_lower(words))
+    spaced = np.insert(data, offsets[:-1] + pc.binary_length(letters).to_numpy(), ord(" "))
+    buffers = ((offsets + np.arange(len(offsets))).astype(np.int32), spaced)
+    forms = pa.Array.from_buffers(pa.string(), len(words), [None, *map(pa.py_buffer, buffers)])
+    return pc.if_else(pc.match_substring_regex(letters, "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"), forms, words)
+
+
+def _spelled(texts: Words, word_ids: pa.ListArray) -> pa.ListArray:
+    """The ids of each text, given those of its vocabulary."""
+    by_word = word_ids.take(texts.ids)
+    return pa.ListArray.from_arrays(by_word.offsets.take(offsets_of(texts.lengths)), by_word.values)
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, piece_tokens: int) -> pa.RecordBatch:
     n_pieces = -(-doc_tokens // piece_tokens)
     docs = owners_of(n_pieces)

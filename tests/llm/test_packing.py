@@ -47,7 +47,7 @@ def test_a_length_goes_to_the_shortest_pack_with_room():
 
 @pytest.mark.parametrize("by_word", [False, True])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, by_word):
-    texts = [*ODD_TEXTS, "it 's e \u0301 ΟΔΟΣ x<|endoftext|>y \u00a0 \x85", prose(random.Random(1), 8000)]
+    texts = [*ODD_TEXTS, "it 's e \u0301 ΟΔΟΣ x<|endoftext|>y <|ENDOFTEXT|> It'S. ÉTÉ!? a.\u0338 1. ... \u00a0 \x85", prose(random.Random(1), 8000)]
     rows = [*enumerate(texts), (None, "a b"), (3, "one")]
     pieces = token_pieces(documents(spark, rows, "start ids"), TokenizerFile(tokenizer_path(), 1, by_word), 64)
     assert_same_rows(pieces, expected_pieces(rows, 64))
