@@ -51,7 +51,7 @@ class CharacterModel:
 
     @classmethod
     def fit(cls, docs: DataFrame) -> CharacterModel:
-        """Count the plainly spelled words of all texts, with Witten-Bell smoothing. At most 32^4 counts are collected."""
+        """Learn from the plain words of all texts, with Witten-Bell smoothing. At most 32^4 counts are collected."""
         grams = docs.select(whole_text().alias("text")).mapInArrow(_count_grams, "gram long, n double")
         table = grams.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
         counts = np.bincount(table["gram"].to_numpy(), table["n"].to_numpy(), _N_STATES * _N_SYMBOLS)
@@ -135,7 +135,8 @@ def _lattice(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         imitated[ord(sign), : len(letters)] = list(map(ord, letters))
     is_spacer[list(map(ord, _SPACERS))] = True
 
-    readings = np.column_stack([characters, imitated.take(characters, 0, mode="clip"), np.full_like(characters, _DROPPED)])
+    look_alikes = imitated.take(characters, 0, mode="clip")
+    readings = np.column_stack([characters, look_alikes, np.full_like(characters, _DROPPED)])
     costs = np.full(readings.shape, _NO_ARC, np.int16)
     repeats = in_wording & ~run_starts(characters)
     is_stray = ~is_letter & ~repeats & (letter_follows | ((readings[:, 1] > 0) & (characters != ord("!"))))
@@ -144,7 +145,8 @@ def _lattice(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         costs[in_wording & (readings[:, choice] > 0), choice] = _LOOK_ALIKE_COST
     repeats &= is_letter | (readings[:, 1] > 0)
     costs[repeats, 3] = _DROPPED_DOUBLE_COST
-    costs[repeats & (np.roll(repeats, 1) | np.roll(repeats, -1)) & (is_letter | letter_follows), 3] = _DROPPED_STRETCH_COST
+    is_stretched = repeats & (np.roll(repeats, 1) | np.roll(repeats, -1))
+    costs[is_stretched & (is_letter | letter_follows), 3] = _DROPPED_STRETCH_COST
     is_inner = in_wording & ~np.roll(is_close, 1) & ~np.roll(is_close, -1)
     costs[is_inner & is_spacer.take(characters, mode="clip"), 3] = _DROPPED_SPACER_COST
     return readings, costs

@@ -139,7 +139,8 @@ class _LinkSearch:
         parts = self._save(parts, "parts")
         widths = parts.groupBy("value", "root").agg(F.count("root").alias("width"))
         widest = widths.groupBy("value").agg(F.max(F.struct("width", "root")).root.alias("root"))
-        seekers = parts.join(widest, ["value", "root"], "left_anti").select("value", F.struct("cell", "root").alias("own"))
+        seekers = parts.join(widest, ["value", "root"], "left_anti")
+        seekers = seekers.select("value", F.struct("cell", "root").alias("own"))
 
         own, cell = F.col("own"), F.col("cell")
         may_differ = F.coalesce(own.root != F.col("root"), F.lit(True))

@@ -62,7 +62,8 @@ def test_scores_equal_brute_force_and_beat_the_root_on_held_out_texts(spark):
     phrases = ["x a b c", "y a b d", "A e", *(f"w{number}" for number in range(12))]
     texts = [" ".join(chance.choices(phrases, k=20)) + f" rare{number}" for number in range(150)]
     rows = [*enumerate([*texts, *ODD_TEXTS, "x a b c " * 5000]), (None, texts[0]), (3, texts[3])]
-    scores = score_documents(documents(spark, rows, "held_out block score"), is_held_out(10), block_bytes=2000).collect()
+    docs = documents(spark, rows, "held_out block score")
+    scores = score_documents(docs, is_held_out(10), block_bytes=2000).collect()
     assert_same_rows(scores, brute_force(rows, TreeRule()))
     unseen = [row for row in scores if row.held_out]
     assert sum(row.score for row in unseen) > 0.8 * sum(row.base_score for row in unseen)

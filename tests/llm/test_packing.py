@@ -28,7 +28,9 @@ def expected_pieces(rows: list[tuple], size: int) -> list[tuple]:
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         for start in range(0, len(ids), size):
-            pieces.append((doc_id, start, len(ids[start : start + size]), len(ids), ids[start : start + size].tobytes()))
+            pieces.append(
+                (doc_id, start, len(ids[start : start + size]), len(ids), ids[start : start + size].tobytes())
+            )
     return pieces
 
 
@@ -47,7 +49,8 @@ def test_a_length_goes_to_the_shortest_pack_with_room():
 
 @pytest.mark.parametrize("by_word", [False, True])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, by_word):
-    texts = [*ODD_TEXTS, "it 's e \u0301 ΟΔΟΣ x<|endoftext|>y <|ENDOFTEXT|> It'S. ÉTÉ!? a.\u0338 1. ... \u00a0 \x85", prose(random.Random(1), 8000)]
+    tricky = "it 's e \u0301 ΟΔΟΣ x<|endoftext|>y <|ENDOFTEXT|> It'S. ÉTÉ!? a.\u0338 1. ... \u00a0 \x85"
+    texts = [*ODD_TEXTS, tricky, prose(random.Random(1), 8000)]
     rows = [*enumerate(texts), (None, "a b"), (3, "one")]
     pieces = token_pieces(documents(spark, rows, "start ids"), TokenizerFile(tokenizer_path(), 1, by_word), 64)
     assert_same_rows(pieces, expected_pieces(rows, 64))
@@ -67,7 +70,9 @@ def test_sequences_give_back_every_piece(spark):
     ]
     assert_same_rows(read_back, expected_pieces(rows, 48))
     assert sorted(sequences) == list(range(len(sequences)))
-    assert all(len(row.ids) == 4 * (row.n_tokens if row.n_tokens.bit_count() == 1 else 48) for row in sequences.values())
+    assert all(
+        len(row.ids) == 4 * (row.n_tokens if row.n_tokens.bit_count() == 1 else 48) for row in sequences.values()
+    )
 
 
 def test_the_job_leaves_little_padding(spark):

@@ -15,16 +15,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     # The password is made up for the test.
     leaky = f"{prose(chance, 150)} password=Xk29sLq0vB"
     texts = [*clean, leaky, clean[0], edited(chance, clean[1], 2), clean[2].upper(), *ODD_TEXTS]
-    rows = [(number, text, chance.choice(["en", None]), chance.choice(["src1", "b", None])) for number, text in enumerate(texts)]
+    rows = [
+        (number, text, chance.choice(["en", None]), chance.choice(["src1", "b", None])) for number, text in enumerate(texts)
+    ]
     documents(spark, rows + rows[:3], "kept secrets rate").write.parquet(f"{tmp_path}/documents.parquet")
 
     packed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
-    good, distinct, redacted, mixed = (pq.read_table(tmp_path / "out" / name) for name, _ in corpus_pipeline.STAGES[:-1])
-    assert {tuple(stage.column_names) for stage in (good, distinct, redacted, mixed)} == {corpus_pipeline.DOCUMENT_COLUMNS}
+    good, distinct, redacted, mixed = (
+        pq.read_table(tmp_path / "out" / name) for name, _ in corpus_pipeline.STAGES[:-1]
+    )
+    for stage in (good, distinct, redacted, mixed):
+        assert tuple(stage.column_names) == corpus_pipeline.DOCUMENT_COLUMNS
     assert sorted(good["doc_id"].to_pylist()) == sorted([*range(63), 0, 1, 2])
     assert sorted(distinct["doc_id"].to_pylist()) == list(range(61))
     expected = [*clean, leaky.replace("password=Xk29sLq0vB", "[REDACTED]")]
-    assert [(row["text"], row["n_chars"]) for row in redacted.sort_by("doc_id").to_pylist()] == [(x, len(x)) for x in expected]
+    assert [(row["text"], row["n_chars"]) for row in redacted.sort_by("doc_id").to_pylist()] == [
+        (x, len(x)) for x in expected
+    ]
     copies = Counter(mixed["doc_id"].to_pylist())
     assert max(copies.values()) > 1 and set(mixed["text"].to_pylist()) < set(expected)
     assert Counter(row.doc_id for row in packed if row.start == 0) == copies

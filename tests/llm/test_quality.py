@@ -35,7 +35,9 @@ def test_base_measures_equal_brute_force(spark):
 
 
 def test_the_distance_is_that_of_jensen_and_shannon(spark):
-    rows = table(spark, [([2, 2], [0.5, 0.5]), ([4, 0], [0.0, 1.0]), ([4, 0], [0.5, 0.5])], "n array<long>, p array<double>")
+    rows = table(
+        spark, [([2, 2], [0.5, 0.5]), ([4, 0], [0.0, 1.0]), ([4, 0], [0.5, 0.5])], "n array<long>, p array<double>"
+    )
     found = [row[0] for row in rows.select(jensen_shannon_distance(F.col("n"), F.lit(4), F.col("p"))).collect()]
     assert found == pytest.approx([0, 1, math.sqrt(1.5 - 0.75 * math.log2(3))])
 

@@ -43,13 +43,16 @@ def base_spans(text: str | None) -> list[str]:
 def test_viterbi_finds_the_best_of_all_paths(n_steps):
     chance = np.random.default_rng(n_steps)
     scores, moves = chance.integers(-999, 999, (3, 7), np.int32), chance.integers(-999, 999, (3, 3), np.int32)
-    best = max(product(range(3), repeat=7), key=lambda path: scores[path, range(7)].sum() + moves[(0, *path), (*path, 0)].sum())
+    best = max(
+        product(range(3), repeat=7), key=lambda path: scores[path, range(7)].sum() + moves[(0, *path), (*path, 0)].sum()
+    )
     assert tuple(viterbi(scores, moves, n_steps)) == best
 
 
 def test_marginals_equal_sums_over_all_paths():
     chance = np.random.default_rng(1)
-    scores, moves, paths = chance.normal(size=(4, 3)), chance.normal(size=(3, 3)), np.array([*product(range(3), repeat=4)])
+    scores, moves = chance.normal(size=(4, 3)), chance.normal(size=(3, 3))
+    paths = np.array([*product(range(3), repeat=4)])
     weights = np.exp(scores[range(4), paths].sum(axis=1) + moves[paths[:, :-1], paths[:, 1:]].sum(axis=1))
     tags, shares = np.eye(3)[paths], weights / weights.sum()
     singles, pairs = marginals(scores[:, None], moves)

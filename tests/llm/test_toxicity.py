@@ -56,7 +56,9 @@ def test_decoding_finds_the_cheapest_of_all_paths(model):
     for word in ("t" + "".join(chance.choices("hee13$.-", k=5)) for _ in range(40)):
         readings, prices = deobfuscation._lattice(deobfuscation._closed_characters(pa.array([word])))
         choices = [[arc for arc in zip(*pair) if arc[1] >= 0] for pair in zip(readings.tolist(), prices.tolist())]
-        paths = [(cost(arcs), "".join(chr(point) for point, _ in arcs[:-1] if point >= 0)) for arcs in product(*choices)]
+        paths = [
+            (cost(arcs), "".join(chr(point) for point, _ in arcs[:-1] if point >= 0)) for arcs in product(*choices)
+        ]
         assert (min(paths)[0], model.characters.restore(pa.array([word]))[0].as_py()) in paths
 
 
