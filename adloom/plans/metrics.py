@@ -20,13 +20,15 @@ def offline_metrics_report(
     days: DayRange = ALL_DAYS,
     predictions_dir: str | None = None,
     out_dir: str | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Report each task's exact AUC, per-user AUC, calibration and error, over all days together.
 
-    It reads the score log, or else the tab-separated prediction files below ``predictions_dir``.
+    It reads the score log, or else the tab-separated prediction files below ``predictions_dir``. These have
+    ``n_tasks`` tasks; by default as many as most of their lines have.
     """
     if predictions_dir:
-        scores = read_predictions(spark, predictions_dir)
+        scores = read_predictions(spark, predictions_dir, n_tasks)
     else:
         scores = read_table(spark, data_dir, "score_log", days)
     unusable = metrics.by_task(scores).groupBy("task").agg(F.count("*") - F.count_if(metrics.is_usable()))

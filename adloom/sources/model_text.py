@@ -15,15 +15,15 @@ def prediction_line(user_id: Column, *labels_then_probs: Column) -> Column:
     return F.concat_ws("\t", escape(user_id), *numbers).alias("line")
 
 
-def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+def read_predictions(spark: SparkSession, path: str, n_tasks: int | None = None) -> DataFrame:
     """Read the prediction files below ``path`` as ``user_id``, ``label_1``, ... and ``prob_1``, ...
 
-    The first line tells the number of tasks. A line of another length, or a field that is no number, gives nulls.
+    Without ``n_tasks``, more than half of all lines must agree on it. A line of another length, or a field that is
+    no number, gives nulls.
     """
     rows = spark.read.text(path, recursiveFileLookup=True).select(F.split("value", "\t").alias("fields"))
-    first = rows.select(F.size("fields")).first()
-    n_numbers = first[0] - 1 if first else 2
-    if n_numbers == 0 or n_numbers % 2:
+    n_numbers = _usual_count_of_numbers(rows, path) if n_tasks is None else 2 * n_tasks
+    if n_numbers <= 0 or n_numbers % 2:
         raise ValueError(f"Expected as many label as probability columns in {path}, found {n_numbers} in all.")
     names = [f"{kind}_{task + 1}" for kind in ("label", "prob") for task in range(n_numbers // 2)]
     fields = F.col("fields")
@@ -77,3 +77,11 @@ def append_evaluation(daily_metrics: DataFrame, folder: str) -> None:
     """Append a JSON line per row, with the time of writing, to the ``evaluation_log`` in ``folder``."""
     stamped = daily_metrics.withColumn("evaluated_at", F.current_timestamp())
     stamped.coalesce(1).write.mode("append").json(f"{folder}/evaluation_log")
+
+
+def _usual_count_of_numbers(rows: DataFrame, path: str) -> int:
+    n_lines = dict(rows.groupBy(F.size("fields") - 1).count().collect()) or {2: 1}
+    usual = max(n_lines, key=n_lines.get)
+    if 2 * n_lines[usual] <= sum(n_lines.values()):
+        raise ValueError(f"The lines in {path} do not agree on a number of tasks; give it as n_tasks.")
+    return usual

@@ -7,6 +7,7 @@ import pytest
 from adloom.operators import metrics
 from adloom.plans.metrics import offline_metrics_report
 from adloom.session import HOT_KEY_ROWS
+from adloom.sources.model_text import read_predictions
 from tests.support import assert_same_rows, pairwise_auc, report
 
 
@@ -43,9 +44,12 @@ def test_only_users_with_ten_rows_and_both_labels_count(spark):
     assert_same_rows(result, [(0, 4, 2, 40, 0.75), (1, 0, 0, 0, 0.0)])
 
 
-def test_prediction_files_are_reported_with_their_unusable_rows(spark, tmp_path):
+@pytest.mark.parametrize(("place", "cut_off"), [(0, "short\t1\t0"), (3, "short\t1")])
+def test_prediction_files_are_reported_with_their_unusable_rows(spark, tmp_path, place, cut_off):
+    lines = ["a\t1\t0\t0.75\t0.5", "b\t0\t-1\t0.25\t0.5", "c\t0\t0\tnan\t1.5"]
+    lines.insert(place, cut_off)
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/pred.tsv").write_text("a\t1\t0\t0.75\t0.5\nb\t0\t-1\t0.25\t0.5\nc\t0\t0\tnan\t1.5\nshort\t1\n")
+    (tmp_path / "in/pred.tsv").write_text("\n".join(lines))
 
     result = offline_metrics_report(spark, "", predictions_dir=str(tmp_path / "in"), out_dir=str(tmp_path))
 
@@ -53,6 +57,13 @@ def test_prediction_files_are_reported_with_their_unusable_rows(spark, tmp_path)
     assert report(tmp_path, "unusable_rows") == {"1": 2, "2": 3}
 
 
+def test_prediction_files_that_disagree_need_their_number_of_tasks(spark, tmp_path):
+    (tmp_path / "pred.tsv").write_text("a\t1\t0.75\nb\t1\t0\t0.75\t0.5\n")
+    with pytest.raises(ValueError, match="do not agree"):
+        read_predictions(spark, str(tmp_path))
+    assert_same_rows(read_predictions(spark, str(tmp_path), n_tasks=1), [("a", 1.0, 0.75), ("b", None, None)])
+
+
 def test_labels_and_probabilities_must_pair_up(spark, tmp_path):
     (tmp_path / "pred.tsv").write_text("a\t1\t0\t0.75\n")
     with pytest.raises(ValueError, match="as many label as probability"):
