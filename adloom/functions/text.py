@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adloom.functions.evaluation import let
+
 PLACEHOLDER = "_"
 UNKNOWN_PRICE = -1.0
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -42,6 +44,25 @@ def parse_price(text: Column) -> Column:
     return F.coalesce(parse_number(text), F.lit(UNKNOWN_PRICE)).cast("float")
 
 
+def plain_decimal(number: Column) -> Column:
+    """The shortest decimal, without an exponent, that reads back as the same double; or ``nan``, ``inf``, ``-inf``."""
+    value = number.cast("double")
+    size = F.abs(value)
+    # Formatting to a precision can yield a needless last digit, so the shorter forms are tried first.
+    *shorter, longest = (F.format_string(f"%.{decimals}e", size) for decimals in (14, 15, 16))
+    shortest = F.coalesce(*(F.when(form.cast("double") == size, form) for form in shorter), longest)
+
+    def written_out(form: Column) -> Column:
+        digits, point = F.regexp_replace(form, r"\.|0*e.*", ""), F.substring_index(form, "e", -1).cast("int") + 1
+        whole = F.when(point > 0, F.rpad(digits, point, F.lit("0"))).otherwise("0")
+        fraction = F.concat(F.repeat(F.lit("0"), -point), F.substr(digits, F.greatest(point, F.lit(0)) + 1))
+        return F.concat(whole, F.lit("."), F.coalesce(F.nullif(fraction, F.lit("")), F.lit("0")))
+
+    sign = F.when(value.cast("string").startswith("-"), "-").otherwise("")
+    not_finite = F.when(F.isnan(size), "nan").when(size == float("inf"), "inf")
+    return F.concat(sign, not_finite.when(size >= 0, let(shortest, written_out)))
+
+
 def breaks_line(text: Column) -> Column:
     """Whether the text holds a tab or line break, and so cannot be a field of a tab-separated line."""
     return F.coalesce(text.contains("\t") | text.contains("\n") | text.contains("\r"), F.lit(False))

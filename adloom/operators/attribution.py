@@ -74,7 +74,7 @@ def cvr_samples(push_log: DataFrame, conversion_log: DataFrame, rule: Attributio
     click_rows = clicks(push_log)
     attributed = attribute(click_rows, conversion_log, rule)
     hot_ids = find_hot_keys(key_sample(conversion_log), ["affpub"])
-    repeated = repeat_rows(attributed, F.greatest("n_conversions", F.lit(1)), may_be_hot=bool(hot_ids.hashes))
+    repeated = repeat_rows(attributed, F.greatest("n_conversions", F.lit(1)), may_be_hot=bool(hot_ids))
     samples = repeated.select(*click_rows.columns, F.col("label").cast("float"))
     return clean_columns(samples, prices=["bid_floor"])
 

@@ -23,20 +23,20 @@ def push_tokens() -> Column:
 
 
 def show_click_tokens() -> Column:
-    """The ``tokens`` of a cleaned show-click row whose ``profile`` is its device's document, or null.
+    """The ``tokens`` of a cleaned show-click row that has been given its own profile weights.
 
     The profile contributes the device's activity buckets, and how much the device has seen and clicked of the
     row's own advertiser, campaign, creative, app and system version.
     """
-    profile = F.col("profile")
     familiarity = {
-        f"u_{ctx}_{evt}": bucket(F.try_element_at(profile[evt][ctx], F.col(ctx)), COUNT_EDGES)
+        f"u_{ctx}_{evt}": bucket(F.col(f"{ctx}_weights")[evt], COUNT_EDGES)
         for evt in EVENTS
         for ctx in LOG_CONTEXTS
     }
     prices = {name: _price_level(F.col(name)) for name in ("bid_floor", "modelprice")}
     own = {ctx: F.col(ctx) for ctx in LOG_CONTEXTS} | prices
-    return _tokens(own | activity_buckets(profile["imp"][TOTAL], profile["clk"][TOTAL]) | familiarity)
+    totals = F.col(f"{TOTAL}_weights")
+    return _tokens(own | activity_buckets(totals.imp, totals.clk) | familiarity)
 
 
 def _price_level(price: Column) -> Column:

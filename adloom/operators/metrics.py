@@ -68,6 +68,12 @@ def tally_bands(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tally(rows, [*keys, band(F.col("prob")).alias("band")])
 
 
+def add_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One tally per group from several partial ones."""
+    sums = (F.sum(name).cast("bigint" if name.startswith("n_") else "double").alias(name) for name in TALLIES)
+    return tallies.groupBy(*keys).agg(*sums)
+
+
 def with_means(tallies: DataFrame) -> DataFrame:
     """Add ``cnt``, the means ``ctr``, ``prob``, ``mae`` and ``loss``, and both forms of predicted over observed."""
     cnt = F.col("n_pos") + F.col("n_neg")
@@ -99,10 +105,10 @@ def exact_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     tallies = _with_ties(tally(rows, [*keys, "prob"]))
     hot = find_hot_keys(key_sample(rows.select(*keys)), keys)
-    if not hot.hashes:
+    if not hot:
         return _finish(_merge_in_order(tallies, keys, "prob"))
     log_prob = F.log(F.greatest("prob", F.lit(_SMALLEST_DOUBLE)))
-    tallies = tallies.withColumn("narrow", F.when(hot.includes(keys), F.floor(log_prob * 2**32)).otherwise(0))
+    tallies = tallies.withColumn("narrow", F.when(hot.includes_row(), F.floor(log_prob * 2**32)).otherwise(0))
     tallies = _merge_in_order(tallies, ["narrow", *keys], "prob")
     tallies = tallies.withColumn("wide", F.shiftright("narrow", _FAN_IN_BITS))
     tallies = _merge_in_order(tallies, ["wide", *keys], "narrow")

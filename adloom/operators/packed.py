@@ -10,6 +10,7 @@ from adloom.functions.buckets import bucket_by_index
 from adloom.functions.evaluation import with_computed
 from adloom.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, breaks_line, parse_decimal
 from adloom.functions.tokens import FIELD_SEPARATOR, as_field, count_fields, split_fields, token
+from adloom.operators.request_bodies import request_body
 from adloom.sources.feature_schema import PACKED_WIDTH, FeatureSchema
 
 SAMPLE_IDS = ("requestid", "user_id", "combination_un_id", "idx_date")
@@ -125,11 +126,8 @@ def with_request_payload(requests: DataFrame, schema: FeatureSchema) -> DataFram
         names = constant([feature.name for feature in features], "array<string>")
         return F.map_from_arrays(names, pick(F.col("_fields"), [feature.pos for feature in features]))
 
-    user_info = F.struct(tagged("user").alias("userMap"), tagged("ctx").alias("contextMap"))
-    candidates = F.struct(F.array(F.struct(tagged("item").alias("map"))).alias("recall"))
-    payload = F.to_json(F.struct(user_info.alias("userInfo"), candidates.alias("map")))
     fields = with_computed(requests, "_fields", split_fields(F.col("raw_features")))
-    return fields.withColumn("payload", payload).drop("_fields")
+    return fields.withColumn("payload", request_body(tagged)).drop("_fields")
 
 
 def _is_counter_slot(schema: FeatureSchema) -> Column:

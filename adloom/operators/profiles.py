@@ -13,7 +13,7 @@ from adloom.days import ALL_DAYS, DayRange, format_day
 from adloom.functions.dates import date_literal, epoch_date, midnight_epoch
 from adloom.operators.cleaning import clean_columns
 from adloom.operators.skew import find_hot_keys, join_lookup, key_sample
-from adloom.sources.profile_text import CONTEXTS, EVENTS, LOG_CONTEXTS, TOTAL, assemble_documents
+from adloom.sources.profile_text import CONTEXTS, EVENTS, LOG_CONTEXTS, TOTAL
 
 COUNTER_KEY = ("deviceid", "evt", "ctx", "ctx_key")
 # A sample of day D sees the profile of D - 2, the newest one that is sure to be ready when D begins.
@@ -79,22 +79,37 @@ def daily_counts(event_rows: DataFrame, contexts: Sequence[str]) -> DataFrame:
     return by_context(event_rows, contexts).groupBy("day", *COUNTER_KEY).agg(F.count("*").alias("n"))
 
 
-def merge_counters(counters: DataFrame) -> DataFrame:
-    """Add up counters into documents. Sums that are not positive are dropped; the latest time is kept."""
+def event_counters(event_rows: DataFrame, contexts: Sequence[str]) -> DataFrame:
+    """A weight of 1 for each event and counter."""
+    return by_context(event_rows, contexts).select(*COUNTER_KEY, F.lit(1.0).alias("weight"))
+
+
+def sum_counters(counters: DataFrame) -> DataFrame:
+    """Add up counters and keep the latest ``time`` of each. A sum that is not positive becomes null."""
     total = F.sum("weight")
-    summed = counters.groupBy(*COUNTER_KEY).agg(F.when(total > 0, total).alias("weight"), F.max("time").alias("time"))
-    return assemble_documents(summed)
+    return counters.groupBy(*COUNTER_KEY).agg(F.when(total > 0, total).alias("weight"), F.max("time").alias("time"))
 
 
-def fold_day(stored: DataFrame, event_rows: DataFrame, day: date, rule: ProfileRule) -> DataFrame:
-    """The documents at the end of ``day``, from the ``stored`` counters of the day before and its events."""
-    decayed = stored.select(*COUNTER_KEY, (F.col("weight") * rule.decay).alias("weight"), "time")
-    fresh = by_context(event_rows, rule.contexts).select(
-        *COUNTER_KEY, F.lit(1.0).alias("weight"), F.lit(_TODAY).alias("time")
-    )
+def fold_counters(stored: DataFrame, fresh: DataFrame, rule: ProfileRule) -> DataFrame:
+    """The sums of yesterday's ``stored`` counters, decayed, and today's ``fresh`` ones.
+
+    The null device is the tally of unreadable lines, and does not decay.
+    """
+    decay = F.when(F.col("deviceid").isNotNull(), rule.decay).otherwise(1.0)
+    decayed = stored.select(*COUNTER_KEY, (F.col("weight") * decay).alias("weight"), "time")
+    return sum_counters(decayed.unionByName(fresh.select(*COUNTER_KEY, "weight", F.lit(_TODAY).alias("time"))))
+
+
+def device_times(sums: DataFrame) -> DataFrame:
+    """Each device's latest ``time``."""
+    return sums.where(F.col("deviceid").isNotNull()).groupBy("deviceid").agg(F.max("time").alias("time"))
+
+
+def surviving_devices(folded: DataFrame, day: date, rule: ProfileRule) -> DataFrame:
+    """The devices of :func:`fold_counters` that outlive ``day``, with the ``time`` of their last activity."""
     time = F.when(F.col("time") == _TODAY, midnight_epoch(date_literal(day))).otherwise(F.col("time"))
-    documents = merge_counters(decayed.unionByName(fresh)).withColumn("time", time)
-    return documents.where(~rule.is_evicted(epoch_date(F.col("time")), date_literal(day)))
+    devices = device_times(folded).withColumn("time", time)
+    return devices.where(~rule.is_evicted(epoch_date(F.col("time")), date_literal(day)))
 
 
 def active_days(rows: DataFrame, rule: ProfileRule, *totals: Column) -> DataFrame:
@@ -116,17 +131,23 @@ def decayed_counters(event_rows: DataFrame, as_of: date, rule: ProfileRule) -> D
     return _sum_weights(_remembered_events(event_rows, alive, end, rule))
 
 
-def advance(stored: DataFrame, stored_as_of: date, event_rows: DataFrame, as_of: date, rule: ProfileRule) -> DataFrame:
-    """Carry counters like those of :func:`decayed_counters` forward to ``as_of``, adding the events since.
+def advance(stored: DataFrame, event_rows: DataFrame, as_of: date, rule: ProfileRule) -> DataFrame:
+    """Add events to counters whose weights are those at the end of their device's ``last_day``.
 
-    ``as_of`` may be a day that is not over yet, so the devices that its end would evict are still kept.
+    A device without new events thus keeps its rows as they are. ``as_of`` may be a day that is not over yet, so the
+    devices that its end would evict are still kept.
     """
-    end = date_literal(as_of)
-    old = stored.withColumnRenamed("last_day", "day")
+    old, last_day = stored.withColumnRenamed("last_day", "day"), F.col("last_day")
     activity = event_rows.select("deviceid", "day").unionByName(old.select("deviceid", "day"))
-    alive = _lifetimes(activity, rule).where(~rule.is_evicted(F.col("last_day"), F.date_sub(end, 1)))
-    faded = old.withColumn("weight", F.col("weight") * rule.fade(date_literal(stored_as_of), end))
-    return _sum_weights(_remembered_events(event_rows, alive, end, rule).unionByName(_remembered(faded, alive)))
+    alive = _lifetimes(activity, rule).where(~rule.is_evicted(last_day, F.date_sub(date_literal(as_of), 1)))
+    faded = _remembered(old, alive).withColumn("weight", F.col("weight") * rule.fade(F.col("day"), last_day))
+    return _sum_weights(_remembered_events(event_rows, alive, last_day, rule).unionByName(faded))
+
+
+def seen_on(counters: DataFrame, day: date, rule: ProfileRule) -> DataFrame:
+    """The counters of :func:`advance` as they stand at the end of ``day``."""
+    alive = counters.where(~rule.is_evicted(F.col("last_day"), date_literal(day)))
+    return alive.withColumn("weight", F.col("weight") * rule.fade(F.col("last_day"), date_literal(day)))
 
 
 def store_changes(event_rows: DataFrame, rule: ProfileRule) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from adloom.functions.arrays import constant
 from adloom.session import HOT_KEY_ROWS, shuffle_partitions
 
-# Any key outside the heaviest thousand holds under a thousandth of the rows, and is joined unsalted.
-_MOST_HOT_KEYS = 1000
+# Hot keys are marked in a bitmap of this many 64-bit words. However many there are, its size stays the same; a
+# key that shares a hot key's bit is only salted needlessly.
+_BITMAP_WORDS = 4096
 _SAMPLED_ROWS_OF_A_HOT_KEY = 200
 _REPEATS_PER_BLOCK = 10_000
 _FEWEST_ROWS = 2000
@@ -23,14 +24,19 @@ _FEWEST_ROWS = 2000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys that are too heavy for one task, and the number of tasks to give each."""
+    """The values of ``columns`` that are too heavy for one task, and the number of tasks to give each."""
 
-    hashes: tuple[int, ...]
+    columns: Sequence[str]
+    bitmap: Mapping[int, int]
     n_salts: int
 
-    def includes(self, keys: Sequence[str]) -> Column:
-        """Whether a row's ``keys`` are hot."""
-        return F.xxhash64(*keys).isin(*self.hashes)
+    def __bool__(self) -> bool:
+        return bool(self.bitmap)
+
+    def includes_row(self) -> Column:
+        word, bit = _bitmap_place(F.xxhash64(*self.columns))
+        words = constant([self.bitmap.get(number, 0) for number in range(_BITMAP_WORDS)], "array<bigint>")
+        return words[word].bitwiseAND(bit) != 0
 
 
 def key_sample(rows: DataFrame) -> DataFrame:
@@ -40,11 +46,17 @@ def key_sample(rows: DataFrame) -> DataFrame:
 
 def find_hot_keys(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The hot keys in a :func:`key_sample`."""
-    threshold = HOT_KEY_ROWS.get(sample.sparkSession) * _sample_fraction(sample)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("n"))
-    hot = counts.where(F.col("n") > threshold).orderBy(F.desc("n")).take(_MOST_HOT_KEYS)
-    n_salts = min(math.ceil(hot[0].n / threshold), 4 * shuffle_partitions(sample.sparkSession)) if hot else 1
-    return HotKeys(tuple(row.hash for row in hot), n_salts)
+    return hot_keys_of(sample, keys, F.count("*") / _sample_fraction(sample))
+
+
+def hot_keys_of(rows: DataFrame, keys: Sequence[str], n_rows: Column) -> HotKeys:
+    """The hot ``keys``, given an aggregate that tells how many rows a key stands for."""
+    threshold = HOT_KEY_ROWS.get(rows.sparkSession)
+    word, bit = _bitmap_place(F.col("hash"))
+    hot = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(n_rows.alias("n")).where(F.col("n") > threshold)
+    words = hot.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"), F.max("n").alias("n")).collect()
+    n_salts = math.ceil(max((row.n for row in words), default=1) / threshold)
+    return HotKeys(keys, {row.word: row.bits for row in words}, min(n_salts, 4 * shuffle_partitions(rows.sparkSession)))
 
 
 def join_lookup(
@@ -55,11 +67,13 @@ def join_lookup(
     Rows of a hot key are salted and the key's lookup row is repeated for each salt. Adaptive execution cannot
     be relied on here, since it does not split a join whose lookup side comes straight out of an aggregation.
     The salt is the row's input partition: it also spreads identical rows, and a retried task repeats it.
+    ``hot`` may be known from a part of the keys.
     """
-    hot = hot or find_hot_keys(key_sample(rows.select(*keys)), keys)
-    if not hot.hashes:
+    if hot is None:
+        hot = find_hot_keys(key_sample(rows.select(*keys)), keys)
+    if not hot:
         return rows.join(lookup, list(keys), how)
-    n_salts = F.when(hot.includes(keys), hot.n_salts).otherwise(1)
+    n_salts = F.when(hot.includes_row(), hot.n_salts).otherwise(1)
     salted_rows = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted_rows.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
@@ -109,5 +123,10 @@ def repeat_rows(rows: DataFrame, times: Column, may_be_hot: bool) -> DataFrame:
     return blocks.withColumn("_copy", F.explode(copies)).drop("_left", "_copy")
 
 
+def _bitmap_place(hashed: Column) -> tuple[Column, Column]:
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    return F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)).cast("int"), bit
+
+
 def _sample_fraction(rows: DataFrame) -> float:
     return min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / HOT_KEY_ROWS.get(rows.sparkSession))

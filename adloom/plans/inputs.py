@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adloom.days import DayRange
-from adloom.operators import attribution, packed, profiles, vocabulary
+from adloom.days import DayRange, parse_day
+from adloom.operators import attribution, packed, profile_features, profiles, samples, vocabulary
 from adloom.operators.attribution import AttributionRule
 from adloom.operators.skew import spread
+from adloom.sources import sample_text
 from adloom.sources.feature_schema import FeatureSchema
 from adloom.sources.files import write_report
 from adloom.sources.tables import day_span, read_table
+from adloom.sources.workspace import Scratch
 
 
 def attributed_clicks(spark: SparkSession, data_dir: str, days: DayRange, rule: AttributionRule) -> DataFrame:
@@ -32,11 +36,39 @@ def read_events(spark: SparkSession, data_dir: str, days: DayRange, contexts: Se
     return profiles.events(spread(read_table(spark, data_dir, "push_log", days)), contexts, days)
 
 
+def samples_with_interests(spark: SparkSession, data_dir: str, days: DayRange) -> DataFrame:
+    """The show-click samples of ``days``, each with the unpadded summary of its device's two-day-old profile."""
+    log = spread(read_table(spark, data_dir, "show_click_log", days))
+    lines = spread(read_table(spark, data_dir, "profile_lines", profile_features.snapshot_days(days)))
+    return profile_features.join_profiles(samples.show_click_samples(log), profile_features.profile_summaries(lines))
+
+
 def read_valid_samples(spark: SparkSession, data_dir: str, schema: FeatureSchema, days: DayRange) -> DataFrame:
     """The packed samples of ``days`` that a model can use."""
     return packed.valid_samples(spread(read_table(spark, data_dir, "rank_samples", days)), schema.width)
 
 
+def read_sample_files(
+    spark: SparkSession,
+    export_dir: str | None,
+    days: DayRange | None,
+    list_file: str | None,
+    schema: FeatureSchema,
+    scratch: Scratch,
+    folder: str,
+) -> tuple[DataFrame, set[date]]:
+    """The samples of exported files that a model can use, and the days that have lines.
+
+    The files are unpacked once, and the malformed lines are counted in a report in ``folder``.
+    """
+    parsed = sample_text.parse_lines(sample_text.read_chosen(spark, export_dir, days, list_file), schema.width)
+    parsed = scratch.save(parsed.drop("line"), "sample-lines")
+    daily = parsed.groupBy("idx_date").agg(F.count("*").alias("n"), F.count("reason").alias("malformed")).collect()
+    n_lines, n_malformed = sum(row.n for row in daily), sum(row.malformed for row in daily)
+    write_report(spark, folder, "samples", {"valid": n_lines - n_malformed, "malformed": n_malformed})
+    return sample_text.usable_samples(parsed), {parse_day(row.idx_date) for row in daily}
+
+
 def read_token_counts(spark: SparkSession, data_dir: str, days: DayRange) -> DataFrame:
     """The distinct tokens of the valid samples of ``days``, with their counts."""
     schema = FeatureSchema.load(spark, data_dir)

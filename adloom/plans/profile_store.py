@@ -1,14 +1,18 @@
-"""Jobs that build and maintain the store of device profiles: one snapshot of gzip text per day."""
+"""Jobs that build and maintain the store of device profiles: one snapshot per day.
+
+A snapshot is gzip text, the format that is exchanged with other systems. Beside it lie the same counters as a flat
+Parquet table, which is what the jobs return.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adloom.days import ALL_DAYS, DayRange, add_days, format_day
+from adloom.days import ALL_DAYS, NO_DAYS, DayRange, add_days, format_day
 from adloom.functions.dates import date_in, date_literal, epoch_date, midnight_epoch
 from adloom.functions.text import breaks_line
 from adloom.operators import profiles
@@ -21,9 +25,11 @@ from adloom.sources.files import write_report
 from adloom.sources.profile_text import LOG_CONTEXTS
 from adloom.sources.state_table import StateTable
 from adloom.sources.tables import SCHEMAS, day_span, literal_table, read_table, rows_per_day
-from adloom.sources.workspace import output_folder, save_table
+from adloom.sources.workspace import Scratch, output_folder, save_table
 
 _LINES = SCHEMAS["profile_lines"]
+_DOCUMENT_LINES = "day date, line string"
+_COUNTERS = "snap_day date, deviceid string, evt string, ctx string, ctx_key string, weight double, time bigint"
 
 
 def profile_daily_counts(
@@ -53,15 +59,8 @@ def profile_daily_documents(
     """
     folders = DayFolders(spark, f"{output_folder(spark, out_dir, 'profile-documents')}/daily", "day", GZIP_TEXT)
     log_days = set(rows_per_day(spark, data_dir, "push_log", days))
-    if pending := log_days - folders.finished_days():
-        events = read_events(spark, data_dir, DayRange(min(pending), max(pending)), rule.contexts)
-        events = events.where(~date_in(F.col("day"), log_days - pending) & ~breaks_line(F.col("deviceid")))
-        counts = profiles.daily_counts(events, rule.contexts)
-        counters = counts.withColumns({"weight": F.col("n"), "time": midnight_epoch(F.col("day"))})
-        documents = profile_text.assemble_documents(counters, ["deviceid", "day"])
-        folders.write(documents.select("day", profile_text.document_line()), pending)
-        folders.mark(pending)
-    lines = folders.read("day date, line string", log_days)
+    _write_documents(data_dir, folders, log_days, rule)
+    lines = folders.read(_DOCUMENT_LINES, log_days)
     return lines.select("day", profile_text.line_device().alias("deviceid"), "line")
 
 
@@ -83,11 +82,9 @@ def profile_daily_fold(
         if not stored:
             return _snapshot_counters(spark, folder)
         day = add_days(stored.last, 1)
-    finished = _snapshots(spark, folder).finished_days()
-    if day not in finished:
-        if add_days(day, -1) not in finished:
-            _import_snapshot(spark, data_dir, folder, add_days(day, -1))
-        _fold(spark, data_dir, folder, day, rule)
+    if day not in _snapshots(spark, folder).finished_days():
+        _require_snapshot(spark, data_dir, folder, add_days(day, -1))
+        _fold(_logged_counters(spark, data_dir, day, rule), folder, day, rule)
     return _snapshot_counters(spark, folder, day)
 
 
@@ -104,15 +101,39 @@ def profile_catch_up(
         return _snapshot_counters(spark, folder)
     base = stored.first
     last = max(base, day_span(spark, data_dir, "push_log").last)
-    finished = _snapshots(spark, folder).finished_days()
-    if base not in finished:
-        _import_snapshot(spark, data_dir, folder, base)
-    for day in DayRange(add_days(base, 1), last):
-        if day not in finished:
-            _fold(spark, data_dir, folder, day, rule)
+    for day in _days_to_fold(spark, data_dir, folder, DayRange(add_days(base, 1), last)):
+        _fold(_logged_counters(spark, data_dir, day, rule), folder, day, rule)
     return _snapshot_counters(spark, folder, last)
 
 
+def profile_snapshots_from_documents(
+    spark: SparkSession,
+    data_dir: str,
+    days: DayRange = ALL_DAYS,
+    documents_dir: str | None = None,
+    out_dir: str | None = None,
+    rule: ProfileRule = NINETY_DAYS,
+) -> DataFrame:
+    """Run the nightly chain through its files: store each day's documents, and fold them into the last snapshot.
+
+    ``days`` default to those from the input's earliest snapshot to the push log's latest day. ``documents_dir`` may
+    be the ``daily`` folder of :func:`profile_daily_documents`; its finished days are used as they are. A restart goes
+    on with the first unfinished snapshot. Returns the counters of every day's snapshot.
+    """
+    folder = output_folder(spark, out_dir, "profile-store")
+    if days.first == date.min:
+        stored = day_span(spark, data_dir, "profile_lines")
+        days = DayRange(add_days(stored.first, 1), days.last) if stored else NO_DAYS
+    if days.last == date.max:
+        days = DayRange(days.first, day_span(spark, data_dir, "push_log").last)
+    if days:
+        documents = DayFolders(spark, documents_dir or f"{folder}/daily", "day", GZIP_TEXT)
+        _write_documents(data_dir, documents, set(days), rule)
+        for day in _days_to_fold(spark, data_dir, folder, days):
+            _fold(profile_text.every_counter(documents.read(_DOCUMENT_LINES, [day])), folder, day, rule)
+    return _as_result(_flat_snapshots(spark, folder).read(_COUNTERS, days), F.col("snap_day").alias("day"))
+
+
 def profile_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -130,8 +151,7 @@ def profile_backfill(
         return _snapshot_counters(spark, folder).withColumnRenamed("uid", "deviceid")
     as_of = logged.last
     counters = profiles.decayed_counters(read_events(spark, data_dir, days, rule.contexts), as_of, rule)
-    documents = profile_text.assemble_documents(counters.withColumn("time", midnight_epoch(F.col("last_day"))))
-    _snapshots(spark, folder).write_day(documents.select(profile_text.document_line()), as_of)
+    _write_snapshot(counters.withColumn("time", midnight_epoch(F.col("last_day"))), folder, as_of)
     return _snapshot_counters(spark, folder, as_of).withColumnRenamed("uid", "deviceid")
 
 
@@ -160,12 +180,15 @@ def profile_merge(
     spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS, out_dir: str | None = None
 ) -> DataFrame:
     """Add up all readable profile lines into one line per device, without decay or eviction."""
-    counters = profile_text.stored_counters(spread(read_table(spark, data_dir, "profile_lines", days)), keep_empty=True)
-    documents = profiles.merge_counters(counters).withColumn("time", F.greatest("time", F.lit(-1)))
-    path = f"{output_folder(spark, out_dir, 'profile-merge')}/merged"
-    GZIP_TEXT.writer(documents.select(profile_text.document_line())).save(path)
-    merged = profile_text.stored_counters(spark.read.text(path).toDF("line"))
-    return merged.select(*COUNTER_KEY, "weight", F.col("time").alias("last_time")).withColumnRenamed("deviceid", "uid")
+    folder = output_folder(spark, out_dir, "profile-merge")
+    counters = profile_text.every_counter(spread(read_table(spark, data_dir, "profile_lines", days)))
+    with Scratch(spark) as scratch:
+        sums = scratch.save(profiles.sum_counters(counters), "sums")
+        devices = profiles.device_times(sums).withColumn("time", F.greatest("time", F.lit(-1)))
+        merged = save_table(join_lookup(sums.drop("time"), devices, ["deviceid"], "inner"), f"{folder}/counters")
+    GZIP_TEXT.writer(_document_lines(merged)).save(f"{folder}/merged")
+    weighted = merged.where(F.col("weight").isNotNull())
+    return weighted.withColumnsRenamed({"deviceid": "uid", "time": "last_time"})
 
 
 def profile_overlay(
@@ -231,24 +254,74 @@ def _snapshots(spark: SparkSession, folder: str) -> DayFolders:
     return DayFolders(spark, f"{folder}/snapshots", "snap_day", GZIP_TEXT)
 
 
-def _import_snapshot(spark: SparkSession, data_dir: str, folder: str, day: date) -> None:
+def _flat_snapshots(spark: SparkSession, folder: str) -> DayFolders:
+    return DayFolders(spark, f"{folder}/flat_snapshots", "snap_day")
+
+
+def _write_documents(data_dir: str, folders: DayFolders, days: set[date], rule: ProfileRule) -> None:
+    """Write and mark the daily documents of those ``days`` that are not finished."""
+    if pending := days - folders.finished_days():
+        events = read_events(folders.spark, data_dir, DayRange(min(pending), max(pending)), rule.contexts)
+        events = events.where(~date_in(F.col("day"), days - pending) & ~breaks_line(F.col("deviceid")))
+        counts = profiles.daily_counts(events, rule.contexts)
+        counters = counts.withColumns({"weight": F.col("n"), "time": midnight_epoch(F.col("day"))})
+        documents = profile_text.assemble_documents(counters, ["deviceid", "day"])
+        folders.write(documents.select("day", profile_text.document_line()), pending)
+        folders.mark(pending)
+
+
+def _require_snapshot(spark: SparkSession, data_dir: str, folder: str, day: date) -> None:
+    """Import the input's snapshot of ``day``, unless the store has one."""
+    if day in _snapshots(spark, folder).finished_days():
+        return
     lines = read_table(spark, data_dir, "profile_lines", DayRange.of(day))
     if lines.isEmpty():
         raise ValueError(f"There is no profile snapshot of {day} to start from; profile_backfill can build one.")
     _snapshots(spark, folder).write_day(spread(lines), day)
 
 
-def _fold(spark: SparkSession, data_dir: str, folder: str, day: date, rule: ProfileRule) -> None:
-    snapshots = _snapshots(spark, folder)
-    lines = snapshots.read(_LINES, [add_days(day, -1)])
-    stored = profile_text.stored_counters(lines, keep_empty=True)
-    documents = profiles.fold_day(stored, read_events(spark, data_dir, DayRange.of(day), rule.contexts), day, rule)
-    report = {"unreadable_lines": profile_text.unreadable_lines(lines).count()}
-    write_report(spark, folder, f"fold-{format_day(day)}", report)
-    snapshots.write_day(documents.select(profile_text.document_line()), day)
+def _days_to_fold(spark: SparkSession, data_dir: str, folder: str, days: DayRange) -> list[date]:
+    """The unfinished ``days`` in order, after making sure of the snapshot before them."""
+    _require_snapshot(spark, data_dir, folder, add_days(days.first, -1))
+    return sorted(set(days) - _snapshots(spark, folder).finished_days())
+
+
+def _logged_counters(spark: SparkSession, data_dir: str, day: date, rule: ProfileRule) -> DataFrame:
+    return profiles.event_counters(read_events(spark, data_dir, DayRange.of(day), rule.contexts), rule.contexts)
+
+
+def _fold(fresh: DataFrame, folder: str, day: date, rule: ProfileRule) -> None:
+    """Write the snapshot of ``day``. The one before is parsed once, which also counts its unreadable lines."""
+    spark = fresh.sparkSession
+    stored = profile_text.every_counter(_snapshots(spark, folder).read(_LINES, [add_days(day, -1)]))
+    with Scratch(spark) as scratch:
+        sums = scratch.save(profiles.fold_counters(stored, fresh, rule), "sums")
+        n_unreadable = sum(row.weight or 0 for row in sums.where(F.isnull("deviceid")).collect())
+        write_report(spark, folder, f"fold-{format_day(day)}", {"unreadable_lines": int(n_unreadable)})
+        devices = profiles.surviving_devices(sums, day, rule)
+        _write_snapshot(join_lookup(sums.drop("time"), devices, ["deviceid"], "inner"), folder, day)
+
+
+def _write_snapshot(counters: DataFrame, folder: str, day: date) -> None:
+    """Write a day's flat counters, and from them its text, whose marker finishes the snapshot."""
+    flat = _flat_snapshots(counters.sparkSession, folder)
+    flat.write_day(counters.select(*COUNTER_KEY, "weight", "time"), day)
+    _snapshots(counters.sparkSession, folder).write_day(_document_lines(flat.read(_COUNTERS, [day])), day)
+
+
+def _document_lines(counters: DataFrame) -> DataFrame:
+    return profile_text.assemble_documents(counters).select(profile_text.document_line())
 
 
 def _snapshot_counters(spark: SparkSession, folder: str, *days: date) -> DataFrame:
-    counters = profile_text.stored_counters(_snapshots(spark, folder).read(_LINES, days))
+    """The counters of ``days``. A snapshot that was imported exists only as text."""
+    flat = _flat_snapshots(spark, folder)
+    if flat.finished_days().issuperset(days):
+        return _as_result(flat.read(_COUNTERS, days))
+    return _as_result(profile_text.stored_counters(_snapshots(spark, folder).read(_LINES, days)))
+
+
+def _as_result(counters: DataFrame, *leading: Column) -> DataFrame:
+    weighted = counters.where(F.col("weight").isNotNull())
     last_day = epoch_date(F.col("time")).alias("last_day")
-    return counters.select(*COUNTER_KEY, "weight", last_day).withColumnRenamed("deviceid", "uid")
+    return weighted.select(*leading, *COUNTER_KEY, "weight", last_day).withColumnRenamed("deviceid", "uid")

@@ -17,27 +17,30 @@ decayed AS (
     GROUP BY deviceid, evt, ctx, ctx_key, last_day)"""
 
 
-def _folded(base: str, last: str) -> str:
-    """The snapshot ``base`` carried to the day ``last``. A profile restarts if its device was evicted before."""
+def _folded(base: str, last: str, counted: str = "true") -> str:
+    """The snapshot ``base`` carried to each day ``last``. A profile restarts if its device was evicted before."""
     return f"""
 WITH {EVENTS}, {STORED_COUNTERS},
 span AS (
-    SELECT snap_day, {as_date("snap_day")} AS base, {last} AS last
-    FROM (SELECT {base} AS snap_day FROM profile_lines)),
+    SELECT *, {last} AS last
+    FROM (SELECT snap_day, {as_date("snap_day")} AS base FROM (SELECT {base} AS snap_day FROM profile_lines))),
 old_devices AS (SELECT uid, {_LAST_DAY} AS old_day FROM documents SEMI JOIN span USING (snap_day) GROUP BY uid),
-new_events AS (SELECT deviceid AS uid, keyed_events.* FROM keyed_events, span WHERE day > base AND day <= last),
+new_events AS (
+    SELECT last, base, deviceid AS uid, keyed_events.* FROM keyed_events, span
+    WHERE day > base AND day <= last AND {counted}),
 returns AS (
-    SELECT uid, day, day - coalesce(lag(day) OVER (PARTITION BY uid ORDER BY day), old_day) AS gap
-    FROM (SELECT DISTINCT uid, day FROM new_events) LEFT JOIN old_devices USING (uid)),
+    SELECT *, day - coalesce(lag(day) OVER (PARTITION BY last, uid ORDER BY day), old_day) AS gap
+    FROM (SELECT DISTINCT last, base, uid, day FROM new_events) LEFT JOIN old_devices USING (uid)),
 new_devices AS (
-    SELECT uid, max(day) AS new_day, max(day) FILTER (gap > 91 AND day > base + 1) AS began
-    FROM returns, span GROUP BY uid),
+    SELECT last, uid, max(day) AS new_day, max(day) FILTER (gap > 91 AND day > base + 1) AS began
+    FROM returns GROUP BY last, uid),
 contributions AS (
-    SELECT uid, evt, ctx, ctx_key, weight, base AS day FROM stored_counters JOIN span USING (snap_day)
-    UNION ALL SELECT uid, evt, ctx, ctx_key, 1, day FROM new_events)
-SELECT uid, evt, ctx, ctx_key, sum(weight * pow(0.98, last - day)) AS weight, coalesce(new_day, old_day) AS last_day
-FROM contributions LEFT JOIN old_devices USING (uid) LEFT JOIN new_devices USING (uid), span
-WHERE coalesce(day >= began, true) AND coalesce(last - last_day <= 90, true)
+    SELECT last, uid, evt, ctx, ctx_key, weight, base AS added FROM stored_counters JOIN span USING (snap_day)
+    UNION ALL SELECT last, uid, evt, ctx, ctx_key, 1, day FROM new_events)
+SELECT last AS day, uid, evt, ctx, ctx_key, sum(weight * pow(0.98, last - added)) AS weight,
+       coalesce(new_day, old_day) AS last_day
+FROM contributions LEFT JOIN old_devices USING (uid) LEFT JOIN new_devices USING (last, uid)
+WHERE coalesce(added >= began, true) AND coalesce(last - last_day <= 90, true)
 GROUP BY ALL HAVING sum(contributions.weight) > 0
 """
 
@@ -60,9 +63,15 @@ SELECT day, deviceid, deviceid || chr(9) || chr(9) || '{{"time":' || epoch(day):
 FROM sections GROUP BY day, deviceid
 """
 
-PROFILE_DAILY_FOLD_SQL = _folded("max(snap_day)", "base + 1")
+PROFILE_DAILY_FOLD_SQL = f"SELECT * EXCLUDE (day) FROM ({_folded('max(snap_day)', 'base + 1')})"
 
-PROFILE_CATCH_UP_SQL = _folded("min(snap_day)", LATEST_DAY)
+PROFILE_CATCH_UP_SQL = f"SELECT * EXCLUDE (day) FROM ({_folded('min(snap_day)', LATEST_DAY)})"
+
+PROFILE_SNAPSHOTS_FROM_DOCUMENTS_SQL = _folded(
+    "min(snap_day)",
+    f"unnest(generate_series(base + 1, {LATEST_DAY}, INTERVAL 1 DAY))::DATE",
+    r"NOT regexp_matches(deviceid, '[\t\r\n]')",
+)
 
 PROFILE_BACKFILL_SQL = f"WITH {DECAYED_COUNTERS} SELECT * FROM decayed"
 

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 from functools import reduce
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adloom.days import ALL_DAYS, DayRange, parse_day
+from adloom.days import ALL_DAYS, DayRange, add_days, parse_day
 from adloom.functions.dates import key_in
 from adloom.functions.evaluation import with_computed
 from adloom.operators import packed
@@ -70,25 +69,19 @@ def read_training_samples(
     """
     folder = output_folder(spark, out_dir, "sample-reader")
     schema = FeatureSchema.load(spark, data_dir)
-    parsed = sample_text.parse_lines(_chosen_lines(spark, export_dir, days, list_file), schema.width)
+    parsed = sample_text.parse_lines(sample_text.read_chosen(spark, export_dir, days, list_file), schema.width)
     rejected = parsed.where(F.col("reason").isNotNull()).select("idx_date", "line", "reason")
     by_reason = save_table(rejected, f"{folder}/rejected").groupBy("reason").count()
     write_report(spark, folder, "rejected", dict(by_reason.collect()))
-    return packed.with_slots(parsed.where(F.col("reason").isNull()), schema).select(
-        F.col("requestid").try_cast("bigint"),
-        "user_id",
-        F.col("combination_un_id").try_cast("bigint"),
-        "idx_date",
-        F.col("is_click").cast("float").alias("label"),
-        "slots",
-    )
+    samples = packed.with_slots(sample_text.usable_samples(parsed), schema)
+    return samples.select(*packed.SAMPLE_IDS, F.col("label").cast("float"), "slots")
 
 
 def count_sample_lines(
     spark: SparkSession, export_dir: str, days: DayRange | None = None, list_file: str | None = None
 ) -> DataFrame:
     """Count per day the lines, clicks and feature characters of the files that the trainer would be given."""
-    parsed = sample_text.parse_lines(_chosen_lines(spark, export_dir, days, list_file), PACKED_WIDTH)
+    parsed = sample_text.parse_lines(sample_text.read_chosen(spark, export_dir, days, list_file), PACKED_WIDTH)
     return parsed.groupBy(F.lit("list" if list_file else "marker").alias("mode"), "idx_date").agg(
         F.count("*").alias("n_lines"),
         F.count_if(F.col("is_click") == "1").alias("n_clicks"),
@@ -115,11 +108,18 @@ def sample_reject_report(
 def first_thousand_samples(spark: SparkSession, data_dir: str, n_samples: int = 1000) -> DataFrame:
     """Take the earliest valid samples in a repeatable order, as a fixed set for trying out the ranking service.
 
-    Only the days that can contribute are ranked, which keeps the final merge small on a table of many files.
+    Days are walked from the earliest until they hold enough valid samples, so no features of later days are read.
     """
-    n_valid = _count_by_day(read_table(spark, data_dir, "rank_samples").where(packed.is_valid_sample()))
-    enough = (day for day, total in zip(n_valid, accumulate(n_valid.values())) if total >= n_samples)
-    earliest = read_table(spark, data_dir, "rank_samples", DayRange(last=next(enough, date.max)))
+    last_day, n_valid, n_unchecked = date.min, 0, 0
+    for day, n_rows in rows_per_day(spark, data_dir, "rank_samples").items():
+        n_unchecked += n_rows
+        if n_valid + n_unchecked >= n_samples:
+            unchecked = read_table(spark, data_dir, "rank_samples", DayRange(add_days(last_day, 1), day))
+            last_day, n_valid, n_unchecked = day, n_valid + unchecked.where(packed.is_valid_sample()).count(), 0
+            if n_valid >= n_samples:
+                break
+    enough_days = DayRange(last=last_day) if n_valid >= n_samples else ALL_DAYS
+    earliest = read_table(spark, data_dir, "rank_samples", enough_days)
     names = ("idx_date", "requestid", "combination_un_id", "user_id", "is_click", "features")
     order = [F.asc_nulls_last(name) for name in names]
     first = earliest.where(packed.is_valid_sample()).orderBy(*order).limit(n_samples)
@@ -127,10 +127,5 @@ def first_thousand_samples(spark: SparkSession, data_dir: str, n_samples: int =
     return first.select(position, *packed.SAMPLE_IDS, "is_click", "features")
 
 
-def _chosen_lines(spark: SparkSession, export_dir: str, days: DayRange | None, list_file: str | None) -> DataFrame:
-    """The files in ``list_file`` if there is one; else those of ``days``, or of every finished day."""
-    return sample_text.read_listed(spark, list_file) if list_file else sample_text.read_days(spark, export_dir, days)
-
-
 def _count_by_day(rows: DataFrame) -> dict[date, int]:
     return {parse_day(day): n for day, n in sorted(rows.groupBy("idx_date").count().collect())}

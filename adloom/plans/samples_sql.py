@@ -33,14 +33,18 @@ SELECT {_CLEANED}, (affpub IS NOT NULL)::FLOAT AS label,
 FROM clicks LEFT JOIN conversions ON {CONVERTS}
 """
 
-CTR_SAMPLES_WITH_PROFILES_SQL = f"""
-WITH {RANKED_INTERESTS}, {SHOW_CLICK_SAMPLES},
+SAMPLES_WITH_PROFILES = f"""{RANKED_INTERESTS}, {SHOW_CLICK_SAMPLES},
 newest AS (
-    SELECT line_id, uid AS deviceid, {as_date("snap_day")} + 2 AS sample_day FROM documents
-    QUALIFY row_number() OVER (PARTITION BY uid, snap_day ORDER BY time DESC NULLS LAST, md5(line) DESC) = 1)
-SELECT show_click_samples.*, line_id IS NOT NULL AS has_profile, {FEATURE_COLUMNS},
-       count(*) OVER (PARTITION BY sample_day) > 10000 AS published
-FROM show_click_samples LEFT JOIN newest USING (deviceid, sample_day) LEFT JOIN interests USING (line_id)
+    SELECT line_id, uid AS deviceid, {as_date("snap_day")} + 2 AS sample_day, bare, bucketed,
+           max(interests.imp) OVER device AS imp, max(interests.clk) OVER device AS clk
+    FROM documents LEFT JOIN interests USING (line_id) WINDOW device AS (PARTITION BY uid, snap_day)
+    QUALIFY row_number() OVER (PARTITION BY uid, snap_day ORDER BY coalesce(time, -1) DESC, line DESC) = 1),
+enriched AS (
+    SELECT show_click_samples.*, line_id IS NOT NULL AS has_profile, {FEATURE_COLUMNS}
+    FROM show_click_samples LEFT JOIN newest USING (deviceid, sample_day))"""
+
+CTR_SAMPLES_WITH_PROFILES_SQL = f"""
+WITH {SAMPLES_WITH_PROFILES} SELECT *, count(*) OVER (PARTITION BY sample_day) > 10000 AS published FROM enriched
 """
 
 NIGHTLY_SAMPLE_CATCH_UP_SQL = f"""

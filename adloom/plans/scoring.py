@@ -1,19 +1,23 @@
-"""Jobs that apply a saved network to packed samples. ``model_dir`` defaults to the folder of the input tables."""
+"""Jobs that apply a saved network to packed samples. ``model_dir`` defaults to the folder of the input tables.
+
+A job that is given ``export_dir`` or ``list_file`` reads those exported files in place of the sample table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.days import ALL_DAYS, DayRange
+from adloom.days import ALL_DAYS, NO_DAYS, DayRange
 from adloom.models.checkpoint import Model
 from adloom.models.scoring import ablation_tallies, predict
 from adloom.operators import metrics
 from adloom.plans.inputs import read_valid_samples, report_malformed
 from adloom.plans.metrics import offline_metrics_report
-from adloom.sources import model_text
+from adloom.sources import model_text, sample_text
 from adloom.sources.day_folders import JSON, TEXT, DayFolders
 from adloom.sources.feature_schema import FeatureSchema
+from adloom.sources.files import write_report
 from adloom.sources.tables import literal_table
 from adloom.sources.workspace import output_folder, save_table
 
@@ -26,14 +30,18 @@ def score_samples(
     days: DayRange = ALL_DAYS,
     model_dir: str | None = None,
     out_dir: str | None = None,
+    export_dir: str | None = None,
+    list_file: str | None = None,
 ) -> DataFrame:
     """Score every valid sample, and replace each day's prediction files of user, label and probability."""
     folder = output_folder(spark, out_dir, "scores")
-    model, samples = _model_and_samples(spark, data_dir, days, model_dir)
+    lines = _exported_lines(spark, export_dir, days, list_file)
+    model, samples = _model_and_samples(spark, data_dir, days, model_dir, lines)
     scores = save_table(predict(model, samples), f"{folder}/latest_scores")
     line = model_text.prediction_line(F.col("user_id"), F.col("label"), F.col("prob"))
-    DayFolders(spark, f"{folder}/predictions", "idx_date", TEXT).write(scores.select("idx_date", line), days)
-    report_malformed(spark, data_dir, days, folder, scores.count())
+    replaced_days = NO_DAYS if list_file else days
+    DayFolders(spark, f"{folder}/predictions", "idx_date", TEXT).write(scores.select("idx_date", line), replaced_days)
+    _report_skipped(spark, data_dir, days, lines, folder, scores.count())
     return scores
 
 
@@ -43,15 +51,18 @@ def evaluate_checkpoint(
     days: DayRange = ALL_DAYS,
     model_dir: str | None = None,
     out_dir: str | None = None,
+    export_dir: str | None = None,
+    list_file: str | None = None,
 ) -> DataFrame:
     """Measure the model on each day's samples, and append the metrics to the evaluation log."""
     folder = output_folder(spark, out_dir, "evaluation")
-    model, samples = _model_and_samples(spark, data_dir, days, model_dir)
+    lines = _exported_lines(spark, export_dir, days, list_file)
+    model, samples = _model_and_samples(spark, data_dir, days, model_dir, lines)
     daily = metrics.bucketed_metrics(predict(model, samples.select("idx_date", "label", "features")), ["idx_date"])
     daily = daily.select("idx_date", "cnt", "ctr", "prob", "pcoc", "mae", "auc", "loss")
     evaluated = save_table(daily, f"{folder}/latest_metrics")
     model_text.append_evaluation(evaluated, folder)
-    report_malformed(spark, data_dir, days, folder, evaluated.agg(F.sum("cnt")).first()[0] or 0)
+    _report_skipped(spark, data_dir, days, lines, folder, evaluated.agg(F.sum("cnt")).first()[0] or 0)
     return evaluated
 
 
@@ -65,7 +76,7 @@ def checkpoint_offline_report(
     """Score ``days``, then report exact AUC, per-user AUC and calibration over all prediction files in ``out_dir``."""
     folder = output_folder(spark, out_dir, "checkpoint-report")
     score_samples(spark, data_dir, days, model_dir, folder)
-    return offline_metrics_report(spark, data_dir, predictions_dir=f"{folder}/predictions", out_dir=folder)
+    return offline_metrics_report(spark, data_dir, predictions_dir=f"{folder}/predictions", out_dir=folder, n_tasks=1)
 
 
 def slot_ablation(
@@ -95,8 +106,28 @@ def slot_ablation(
     return result
 
 
+def _exported_lines(
+    spark: SparkSession, export_dir: str | None, days: DayRange, list_file: str | None
+) -> DataFrame | None:
+    if not export_dir and not list_file:
+        return None
+    return sample_text.read_chosen(spark, export_dir, None if days == ALL_DAYS else days, list_file)
+
+
 def _model_and_samples(
-    spark: SparkSession, data_dir: str, days: DayRange, model_dir: str | None
+    spark: SparkSession, data_dir: str, days: DayRange, model_dir: str | None, lines: DataFrame | None = None
 ) -> tuple[Model, DataFrame]:
     schema = FeatureSchema.load(spark, data_dir)
-    return Model.load(spark, model_dir or data_dir, schema), read_valid_samples(spark, data_dir, schema, days)
+    model = Model.load(spark, model_dir or data_dir, schema)
+    if lines is None:
+        return model, read_valid_samples(spark, data_dir, schema, days)
+    return model, sample_text.usable_samples(sample_text.parse_lines(lines, schema.width))
+
+
+def _report_skipped(
+    spark: SparkSession, data_dir: str, days: DayRange, lines: DataFrame | None, folder: str, n_valid: int
+) -> None:
+    if lines is None:
+        report_malformed(spark, data_dir, days, folder, n_valid)
+    else:
+        write_report(spark, folder, "samples", {"valid": n_valid, "malformed": lines.count() - n_valid})

@@ -1,6 +1,8 @@
 """What the serving jobs return, in DuckDB's SQL."""
 
-from adloom.plans.common_sql import DECIMAL, REQUEST_FIELDS, REQUEST_TOKENS
+from adloom.operators.profile_features import ACTIVITY_FEATURES, LIST_FEATURES
+from adloom.plans.common_sql import DECIMAL, REQUEST_FIELDS, REQUEST_TOKENS, TOKENS
+from adloom.plans.samples_sql import SAMPLES_WITH_PROFILES
 
 
 def _tagged(tag: str) -> str:
@@ -8,6 +10,12 @@ def _tagged(tag: str) -> str:
     return f"concat('{{', {members}, '}}')"
 
 
+def _object(*names: str) -> str:
+    texts = {name: f"array_to_string({name}, ',')" if name in LIST_FEATURES else name for name in sorted(names)}
+    members = ", ".join(f"'{name}', {text}" for name, text in texts.items())
+    return f"json_object({members})::VARCHAR"
+
+
 SERVING_TOKENS_SQL = f"""
 WITH {REQUEST_TOKENS}
 SELECT requestid, request_time, list(token ORDER BY pos) AS tokens
@@ -22,6 +30,29 @@ SELECT requestid, request_time,
 FROM request_fields JOIN whole_requests USING (row_id) GROUP BY row_id, requestid, request_time
 """
 
+REQUEST_BODIES_FROM_RECORDS_SQL = f"""
+WITH {SAMPLES_WITH_PROFILES}
+SELECT uid, deviceid, sample_day,
+       '{{"userInfo":{{"userMap":' || {_object(*ACTIVITY_FEATURES, *LIST_FEATURES)}
+           || ',"contextMap":' || {_object("bundle", "osv", "bid_floor")}
+           || '}},"map":{{"recall":[{{"map":' || {_object("advertiser_id", "cid", "crid")} || '}}]}}}}' AS payload
+FROM (SELECT * REPLACE (replace(bid_floor::DOUBLE::VARCHAR, '-nan', 'nan') AS bid_floor) FROM enriched)
+"""
+
+TRAINING_SERVING_SKEW_SQL = f"""
+WITH trained AS (
+    WITH {TOKENS}
+    SELECT pos, token, count(*) / sum(count(*)) OVER (PARTITION BY pos) AS p FROM tokens GROUP BY pos, token),
+served AS (
+    WITH {REQUEST_TOKENS}
+    SELECT pos, token, count(*) / sum(count(*)) OVER (PARTITION BY pos) AS q FROM tokens GROUP BY pos, token)
+SELECT name AS slot, count(p) AS n_train_values, count(q) AS n_serving_values,
+       if(count(p) * count(q) > 0, sum(if(p IS NULL, q, 0)), NULL) AS unseen_share,
+       if(count(p) * count(q) > 0, sum(abs(coalesce(p, 0) - coalesce(q, 0))) / 2, NULL) AS distance
+FROM feature_schema LEFT JOIN (SELECT * FROM trained FULL JOIN served USING (pos, token)) USING (pos)
+WHERE is_slot GROUP BY name
+"""
+
 DECLARED_SCHEMA_CHECK_SQL = rf"""
 WITH {REQUEST_FIELDS},
 declared AS (

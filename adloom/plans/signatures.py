@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.days import ALL_DAYS, DayRange
+from adloom.days import ALL_DAYS, DayRange, format_day
 from adloom.functions import signature
 from adloom.functions.dates import date_literal, key_to_date
 from adloom.functions.tokens import split_fields
@@ -32,7 +32,8 @@ def signed_samples_monthly(
 ) -> DataFrame:
     """Sign the features of the samples of ``days``, and store them in ``partition``, replacing it whole.
 
-    Without ``partition``, each month fills the one named after its last day within ``days``. The job also
+    Without ``partition``, each month fills the one named after its last day within ``days``. Days that
+    another partition may hold already are refused: to extend an open month, name its partition. The job also
     registers ``feature_sign`` for use in the session's SQL.
     """
     signature.register_sql_functions(spark)
@@ -43,10 +44,11 @@ def signed_samples_monthly(
     by_month = table.in_write_order(rows.withColumn("idx_date", month_end))
     signed = by_month.select("user_id", "requestid", "combination_un_id", "is_click", features, "idx_date")
     if partition:
+        _refuse_overlap(table.days() - {partition}, days)
         table.write_day(signed, partition)
         return table.read(signed.schema, [partition])
-    months = {day.replace(day=1) for day in rows_per_day(spark, data_dir, "rank_samples", days)}
-    partitions = {min(month.replace(day=monthrange(month.year, month.month)[1]), days.last) for month in months}
+    partitions = {min(_month_end(day), days.last) for day in rows_per_day(spark, data_dir, "rank_samples", days)}
+    _refuse_overlap(table.days() - partitions, DayRange(days.first, _month_end(days.last)))
     table.write(signed, partitions, clustered=True)
     return table.read(signed.schema, partitions)
 
@@ -70,3 +72,12 @@ def signature_collisions(spark: SparkSession, data_dir: str, days: DayRange = AL
     )
     columns = read_table(spark, data_dir, "feature_schema").select("pos", "name")
     return columns.join(per_column, "pos", "left").drop("pos").fillna(0)
+
+
+def _month_end(day: date) -> date:
+    return day.replace(day=monthrange(day.year, day.month)[1])
+
+
+def _refuse_overlap(other_partitions: set[date], days: DayRange) -> None:
+    if overlapping := sorted(format_day(last_day) for last_day in other_partitions if last_day in days):
+        raise ValueError(f"The partitions {overlapping} may hold some of these days already.")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Container, Iterable
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from adloom.days import format_day, parse_day
 from adloom.functions.dates import date_to_key, key_to_date
 from adloom.sources import files
 from adloom.sources.tables import literal_table
+from adloom.sources.text_lines import read_exact_lines
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,8 @@ class DayFolders:
         reader = self.spark.read.format(self.file_format.source).schema(stored)
         reader = reader.options(basePath=self.root, **self.file_format.read_options)
         folders = [self.folder(day) for day in sorted(self.days()) if day in days]
-        rows = reader.load(folders) if folders else None
+        load = partial(read_exact_lines, reader.load) if self.file_format.source == "text" else reader.load
+        rows = load(folders) if folders else None
         if rows is None or self.day_column not in rows.columns:
             return literal_table(self.spark, [], schema)
         day = F.col(self.day_column).cast("string")

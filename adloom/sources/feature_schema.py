@@ -38,6 +38,9 @@ class FeatureType:
             return cls(match["scalar"])
         return cls(match["element"], int(match["length"] or DEFAULT_ARRAY_LENGTH))
 
+    def __str__(self) -> str:
+        return self.element if self.length is None else f"ARRAY<{self.element}>({self.length})"
+
 
 @dataclass(frozen=True)
 class Feature:

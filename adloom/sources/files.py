@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
@@ -51,6 +51,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def read_heads(spark: SparkSession, paths: Sequence[str], n_bytes: int) -> list[bytes]:
+    """The first bytes of some files of one file system."""
+    if not paths:
+        return []
+    file_system, hadoop_path = locate(spark, paths[0])[0], getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+    def read_head(path: str) -> bytes:
+        with closing(file_system.open(hadoop_path(path))) as stream:
+            return bytes(stream.readNBytes(n_bytes))
+
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        return list(pool.map(read_head, paths))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, hadoop_path = locate(spark, path)
     with closing(file_system.create(hadoop_path)) as stream:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.arrays import constant
-from adloom.functions.evaluation import with_computed
+from adloom.functions.evaluation import let, with_computed
 from adloom.functions.text import breaks_line, escape
 
 EVENTS = ("imp", "clk")
@@ -33,6 +33,9 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Spark's JSON parser refuses member names of more than 50,000 characters.
+_LONGEST_PARSED_NAME = 50_000
 
 
 def parse_lines(lines: DataFrame, contexts: Sequence[str] = CONTEXTS) -> DataFrame:
@@ -40,16 +43,11 @@ def parse_lines(lines: DataFrame, contexts: Sequence[str] = CONTEXTS) -> DataFra
 
     Only the given ``contexts`` are decoded, though the whole document is checked.
     """
-    section = ", ".join([f"{TOTAL}: double", *(f"`{ctx}`: map<string, double>" for ctx in contexts)])
-    document = f"struct<time: bigint, uid: string, imp: struct<{section}>, clk: struct<{section}>>"
     parts = F.col("_parts")
-    # The JSON parser ignores whatever follows a complete value. A member placed after the document is only
-    # reached if the document ends where the line does.
-    enclosed = F.when(F.size(parts) == 2, F.concat(F.lit('{"doc":'), parts[1], F.lit(',"whole":true}')))
-    decoded = F.from_json(enclosed, f"doc {document}, whole boolean, corrupt string", _STRICT_JSON)
-    parsed = with_computed(lines.withColumn("_parts", F.split("line", _SEPARATOR)), "_decoded", decoded)
-    doc = F.when(F.col("_decoded.whole") & F.col("_decoded.corrupt").isNull(), F.col("_decoded.doc"))
-    return parsed.select(*lines.columns, F.coalesce(doc.uid, parts[0]).alias("deviceid"), doc.alias("doc"))
+    split = lines.withColumn("_parts", F.split("line", _SEPARATOR))
+    decoded = let(F.when(F.size(parts) == 2, parts[1]), lambda text: _decode_any_length(text, contexts))
+    parsed = with_computed(split, "doc", decoded)
+    return parsed.select(*lines.columns, F.coalesce("doc.uid", parts[0]).alias("deviceid"), "doc")
 
 
 def readable_documents(lines: DataFrame, contexts: Sequence[str] = CONTEXTS) -> DataFrame:
@@ -84,21 +82,31 @@ def section_counters(section_rows: DataFrame, keep_empty: bool = False) -> DataF
     return flat if keep_empty else flat.where(F.col("weight").isNotNull())
 
 
-def stored_counters(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
+def stored_counters(lines: DataFrame) -> DataFrame:
     """The flat counters of the readable lines, each with its document's ``time``."""
-    return section_counters(sections(readable_documents(lines).drop("line")), keep_empty)
+    return section_counters(sections(readable_documents(lines).drop("line")))
+
+
+def every_counter(lines: DataFrame) -> DataFrame:
+    """Like :func:`stored_counters`, but every line gives a row, so that one pass can account for all of them.
+
+    A document without numbers has null weights. An unreadable line is a null device with an ``imp`` total of 1.
+    """
+    parsed = parse_lines(lines).drop("line")
+    unreadable = F.from_json(F.lit(f'{{"imp":{{"{TOTAL}":1}}}}'), parsed.schema["doc"].dataType)
+    replaced = {"deviceid": F.when(F.col("doc").isNotNull(), F.col("deviceid")), "doc": F.coalesce("doc", unreadable)}
+    return section_counters(sections(parsed.withColumns(replaced)), keep_empty=True)
 
 
 def assemble_documents(counters: DataFrame, keys: Sequence[str] = ("deviceid",)) -> DataFrame:
     """Turn summed counters into a row per ``keys``: the greatest ``time`` and the JSON of ``imp`` and ``clk``.
 
-    The format puts a device on one line, so its counters meet in one task. They have been summed before: the
-    size of that line depends on the device's distinct keys, however many events it has. Counters with a null
-    weight only contribute their time.
+    Each context's JSON is built on its own. Only those finished fragments meet in one task, because the format puts
+    a device on one line. Counters with a null weight only contribute their time.
     """
     ctx, weight = F.col("ctx"), F.col("weight")
     entries = F.sort_array(F.collect_list(F.when(weight.isNotNull(), F.struct("ctx_key", "weight"))))
-    by_context = counters.repartition(*keys).groupBy(*keys, "evt", "ctx")
+    by_context = counters.repartition(*keys, "evt", "ctx").groupBy(*keys, "evt", "ctx")
     by_context = by_context.agg(entries.alias("entries"), F.max("time").alias("time"))
 
     total = F.col("entries")[0].weight.cast("string")
@@ -133,3 +141,69 @@ def document_line() -> Column:
 def line_device() -> Column:
     """The id at the start of a stored ``line``."""
     return F.substring_index("line", _SEPARATOR, 1)
+
+
+def _decode(text: Column, contexts: Sequence[str]) -> Column:
+    """The document, or null unless ``text`` is exactly one JSON object.
+
+    The parser ignores whatever follows a complete value. So the text is put between two marks that hold its own
+    hash, which it cannot imitate, and must come out as the only element between them.
+    """
+    section = ", ".join([f"{TOTAL}: double", *(f"`{ctx}`: map<string, double>" for ctx in contexts)])
+    schema = f"docs array<struct<time: bigint, uid: string, imp: struct<{section}>, clk: struct<{section}>>>"
+
+    def between_marks(stamp: Column) -> Column:
+        def only_element(parsed: Column) -> Column:
+            docs = parsed.docs
+            is_whole = (F.size(docs) == 3) & (F.get(docs, 0).time == stamp) & (F.get(docs, 2).time == stamp)
+            return F.when(is_whole & parsed.corrupt.isNull(), docs[1])
+
+        mark = F.concat(F.lit('{"time":'), stamp.cast("string"), F.lit("}"))
+        enclosed = F.concat(F.lit('{"docs":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+        return let(F.from_json(enclosed, f"{schema}, corrupt string", _STRICT_JSON), only_element)
+
+    return let(F.xxhash64(text), between_marks)
+
+
+def _decode_any_length(text: Column, contexts: Sequence[str]) -> Column:
+    """Like :func:`_decode`. Strings that the parser would refuse pass through it as digests and are then restored."""
+
+    def is_long(value: Column) -> Column:
+        return F.octet_length(value) > _LONGEST_PARSED_NAME
+
+    def shortened(gap: Column, literal: Column) -> Column:
+        stand_in = F.when(is_long(literal), F.format_string('"%s"', F.sha2(literal, 256)))
+        return F.concat(gap, F.coalesce(stand_in, literal, F.lit("")))
+
+    def original(literal: Column) -> Column:
+        value = F.from_json(F.concat(F.lit("["), literal, F.lit("]")), "array<string>")[0]
+        return F.struct(F.sha2(literal, 256), value)
+
+    def restored(doc: Column, originals: Column) -> Column:
+        def restore(name: Column) -> Column:
+            return F.coalesce(originals[name], name)
+
+        def restore_section(section: Column) -> Column:
+            counters = F.array(*(section[ctx] for ctx in contexts)).cast("array<map<string, double>>")
+            renamed = F.transform(counters, lambda counter: F.transform_keys(counter, lambda name, _: restore(name)))
+            return F.when(section.isNotNull(), let(renamed, lambda maps: _section(section[TOTAL], maps, contexts)))
+
+        both = F.transform(F.array(doc.imp, doc.clk), restore_section)
+        whole = let(both, lambda two: _document(doc.time, restore(doc.uid), two[0], two[1]))
+        return F.when(doc.isNotNull() & ~F.exists(F.map_values(originals), F.isnull), whole)
+
+    literals = F.regexp_extract_all(text, F.lit(_JSON_STRING), 0)
+    short_text = F.array_join(F.zip_with(F.split(text, _JSON_STRING), literals, shortened), "")
+    originals = F.map_from_entries(F.transform(F.array_distinct(F.filter(literals, is_long)), original))
+    return let(
+        let(F.when(is_long(text), short_text).otherwise(text), lambda parsable: _decode(parsable, contexts)),
+        lambda doc: F.when(is_long(text), let(originals, lambda known: restored(doc, known))).otherwise(doc),
+    )
+
+
+def _section(total: Column, counters: Column, contexts: Sequence[str]) -> Column:
+    return F.struct(total.alias(TOTAL), *(counters[number].alias(ctx) for number, ctx in enumerate(contexts)))
+
+
+def _document(time: Column, uid: Column, imp: Column, clk: Column) -> Column:
+    return F.struct(time.alias("time"), uid.alias("uid"), imp.alias("imp"), clk.alias("clk"))

@@ -16,6 +16,7 @@ from adloom.functions.tokens import count_fields
 from adloom.sources import files
 from adloom.sources.day_folders import GZIP_TEXT, DayFolders
 from adloom.sources.tables import literal_table
+from adloom.sources.text_lines import read_exact_lines
 
 FIELDS = ("user_id", "requestid", "combination_un_id", "is_click", "features")
 
@@ -61,15 +62,19 @@ def read_listed(spark: SparkSession, list_file: str) -> DataFrame:
         raise ValueError(f"{list_file} names files that are no <day>/part-*.gz sample files: {strays}")
     if not paths:
         return literal_table(spark, [], LINES)
+    day = F.regexp_extract("_metadata.file_path", _SAMPLE_FILE, 1).alias("idx_date")
     try:
-        lines = spark.read.text(paths)
+        return read_exact_lines(lambda some: spark.read.text(some).select(day, F.col("value").alias("line")), paths)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         missing = error.getMessageParameters()["path"]
         raise FileNotFoundError(f"{list_file} names a missing file: {missing}") from error
-    day = F.regexp_extract("_metadata.file_path", _SAMPLE_FILE, 1)
-    return lines.select(day.alias("idx_date"), F.col("value").alias("line"))
+
+
+def read_chosen(spark: SparkSession, root: str | None, days: DayRange | None, list_file: str | None) -> DataFrame:
+    """The files in ``list_file`` if there is one; else those of ``days``, or of every finished day."""
+    return read_listed(spark, list_file) if list_file else read_days(spark, root, days)
 
 
 def parse_lines(lines: DataFrame, width: int) -> DataFrame:
@@ -82,3 +87,15 @@ def parse_lines(lines: DataFrame, width: int) -> DataFrame:
         .when(count_fields(fields["features"]) != width, "wrong_field_count")
     )
     return split.withColumns(fields | {"reason": reason}).drop("_fields")
+
+
+def usable_samples(parsed: DataFrame) -> DataFrame:
+    """The lines of :func:`parse_lines` that the trainer takes, as ids, ``label`` and ``features``."""
+    return parsed.where(F.col("reason").isNull()).select(
+        F.col("requestid").try_cast("bigint"),
+        "user_id",
+        F.col("combination_un_id").try_cast("bigint"),
+        "idx_date",
+        F.col("is_click").try_cast("int").alias("label"),
+        "features",
+    )

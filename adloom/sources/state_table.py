@@ -48,24 +48,21 @@ class StateTable:
 
     def replace(self, rows: DataFrame, **progress: object) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(self._write_spare(rows, _WHOLE), progress)
-
-    def replace_part(self, rows: DataFrame, part: str, **progress: object) -> None:
-        """Make ``rows`` one part of the table, keeping the others."""
-        self._commit(self._copies | self._write_spare(rows, part), progress)
-
-    def replace_parts(self, rows: DataFrame, part: Column, parts: Collection[str], **progress: object) -> None:
-        """Replace only ``parts``, which must be exactly the values that ``part`` takes in ``rows``."""
+        copy = self._spare(_WHOLE)
+        rows.write.mode("overwrite").parquet(self._folder(_WHOLE, copy))
+        self._commit({_WHOLE: copy}, progress)
+
+    def replace_parts(
+        self, rows: DataFrame, part: Column, parts: Collection[str], emptied: Collection[str] = (), **progress: object
+    ) -> None:
+        """Replace ``parts``, which must be exactly the values that ``part`` takes in ``rows``, and drop ``emptied``."""
         spares = {name: self._spare(name) for name in parts}
         copy = F.col("part").isin([name for name, spare in spares.items() if spare]).cast("int")
         placed = rows.withColumn("part", part).hint("rebalance", "part").withColumn("copy", copy)
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("part", "copy").parquet(f"{self._root}/data")
-        self._commit(self._copies | spares, progress)
-
-    def _write_spare(self, rows: DataFrame, part: str) -> dict[str, int]:
-        rows.write.mode("overwrite").parquet(self._folder(part, self._spare(part)))
-        return {part: self._spare(part)}
+        kept = {name: copy for name, copy in self._copies.items() if name not in emptied}
+        self._commit(kept | spares, progress)
 
     def _folder(self, part: str, copy: int) -> str:
         return f"{self._root}/data/part={part}/copy={copy}"

@@ -63,8 +63,11 @@ class Scratch:
         file_system, folder = files.locate(self._spark, self._folder)
         file_system.delete(folder, True)
 
+    def path(self, name: str) -> str:
+        return f"{self._folder}/{name}"
+
     def save(self, rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
-        return save_table(rows, f"{self._folder}/{name}", partition_by)
+        return save_table(rows, self.path(name), partition_by)
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,4 +1,8 @@
-"""Streams over the arriving ad logs: counts, profiles, samples and conversion labels."""
+"""Streams over the arriving ad logs: counts, profiles, samples and conversion labels.
+
+Their tables are cut into parts by a hash of the key, and a batch rewrites only the parts that it touches. Choose the
+number of parts for the expected size of the table when a stream first starts.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.days import DayRange, format_day, parse_day
+from adloom.days import DayRange, add_days, format_day, parse_day
 from adloom.functions.dates import arrival_day, date_literal, date_to_key
 from adloom.functions.text import filled
 from adloom.operators import attribution, profile_features, profiles, samples
@@ -15,7 +19,7 @@ from adloom.operators.attribution import SEVEN_DAYS, AttributionRule
 from adloom.operators.profiles import NINETY_DAYS, ProfileRule
 from adloom.sources.state_table import StateTable
 from adloom.sources.tables import read_table, stream_table
-from adloom.sources.workspace import output_folder
+from adloom.sources.workspace import Scratch, output_folder
 from adloom.streaming import sinks
 
 _DAILY_COUNTS = "event_day date, deviceid string, n_imp bigint, n_clk bigint, n_late bigint"
@@ -27,7 +31,11 @@ _SAMPLES = """
 
 
 def stream_daily_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    parts_per_day: int = 2,
 ) -> DataFrame:
     """Keep each device's impressions, clicks and late rows per event day current. No row is too late to count."""
     folder = output_folder(spark, out_dir, "stream-counts")
@@ -44,7 +52,7 @@ def stream_daily_counts(
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("event_day", "deviceid").agg(*(F.sum(name).alias(name) for name in flags))
 
-    part = date_to_key(F.col("event_day"))
+    part = F.concat_ws("-", date_to_key(F.col("event_day")), sinks.hash_part(spark, folder, "deviceid", parts_per_day))
     sinks.run_stream(events, folder, lambda batch, batch_id: sinks.upsert(table, batch, batch_id, part, add_up))
     return table.read()
 
@@ -55,14 +63,17 @@ def stream_profile_fold(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     rule: ProfileRule = NINETY_DAYS,
+    n_parts: int = 32,
 ) -> DataFrame:
     """Maintain decayed profiles from log days that arrive in order. A batch may hold part of a day, or many days.
 
-    A device that is due for eviction on the latest day is hidden at once, but leaves the table only when a later
-    day arrives: the rest of the day could still bring it back with its weights.
+    Weights are stored as they were at the end of their device's ``last_day`` and decay when they are read, so an idle
+    device's rows never change. A device that is due for eviction on the latest day is hidden at once, but leaves the
+    table only when a later day arrives: the rest of the day could still bring it back with its weights.
     """
     folder = output_folder(spark, out_dir, "stream-profiles")
     table = StateTable(spark, f"{folder}/profiles", _PROFILES)
+    part = sinks.hash_part(spark, folder, "deviceid", n_parts)
 
     def stored_as_of() -> date:
         return parse_day(table.progress.get("as_of", date.min))
@@ -71,11 +82,16 @@ def stream_profile_fold(
         if sinks.is_applied(table, batch_id):
             return
         as_of = max(stored_as_of(), batch.agg(F.max(arrival_day())).first()[0] or date.min)
-        counters = profiles.advance(table.read(), stored_as_of(), profiles.events(batch, rule.contexts), as_of, rule)
-        table.replace(counters, batch=batch_id, as_of=format_day(as_of))
+        events = profiles.events(batch, rule.contexts)
+        leaving = table.read().where(F.col("last_day") < date_literal(add_days(as_of, -rule.max_gap)))
+        touched = sinks.parts_of(events.select("deviceid").union(leaving.select("deviceid")), part)
+        with Scratch(spark) as scratch:
+            counters = scratch.save(profiles.advance(table.read(touched), events, as_of, rule), "counters")
+            parts = sinks.parts_of(counters, part)
+            table.replace_parts(counters, part, parts, touched - parts, batch=batch_id, as_of=format_day(as_of))
 
     sinks.run_stream(stream_table(spark, data_dir, "push_log", files_per_batch), folder, fold)
-    return table.read().where(~rule.is_evicted(F.col("last_day"), date_literal(stored_as_of())))
+    return profiles.seen_on(table.read(), stored_as_of(), rule)
 
 
 def stream_ctr_samples(
@@ -108,6 +124,7 @@ def stream_attribution(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     rule: AttributionRule = SEVEN_DAYS,
+    parts_per_day: int = 2,
 ) -> DataFrame:
     """Keep click labels current as clicks and conversions arrive, in any order.
 
@@ -128,6 +145,6 @@ def stream_attribution(
         return rows.groupBy("uid", "click_day").agg(*sums, (F.sum("n_conversions") > 0).cast("int").alias("label"))
 
     both = counted(clicks, n_clicks=1, n_conversions=0).unionByName(counted(credits, n_clicks=0, n_conversions=1))
-    part = date_to_key(F.col("click_day"))
+    part = F.concat_ws("-", date_to_key(F.col("click_day")), sinks.hash_part(spark, folder, "uid", parts_per_day))
     sinks.run_stream(both, folder, lambda batch, batch_id: sinks.upsert(table, batch, batch_id, part, add_up))
     return table.read().where(F.col("n_clicks") > 0)

@@ -17,8 +17,9 @@ from adloom.sources.workspace import output_folder
 from adloom.streaming import sinks
 
 _METRICS = "task int, pred_day string, cnt bigint, ctr double, prob double, pcoc double, mae double, auc double"
+_TALLIES = """task int, pred_day string, band int, n_pos bigint, n_neg bigint, prob_sum double, error_sum double,
+    loss_sum double"""
 _VOCABULARY = "token string, n_samples bigint, last_date string"
-_RECENT = "recent"
 _SCORES = "requestid bigint, request_time timestamp_ntz, prob double"
 
 
@@ -27,18 +28,22 @@ def stream_eval_metrics(
 ) -> DataFrame:
     """Keep each task's daily count, calibration, error and bucketed AUC current as predictions arrive.
 
-    The stream's state is a tally per task, day and probability band, so it does not grow with traffic.
+    A table holds a tally per task, day and probability band, so it does not grow with traffic. A batch adds to the
+    tallies of its own days and refreshes only their metrics.
     """
     folder = output_folder(spark, out_dir, "stream-metrics")
-    table = StateTable(spark, f"{folder}/metrics", _METRICS)
-    keys = ["task", "pred_day"]
+    table, tallies = StateTable(spark, f"{folder}/metrics", _METRICS), StateTable(spark, f"{folder}/tallies", _TALLIES)
+    keys, day = ["task", "pred_day"], F.col("pred_day")
     predictions = metrics.usable_predictions(stream_table(spark, data_dir, "score_log", files_per_batch))
 
-    def refresh(tallies: DataFrame, batch_id: int) -> None:
-        summary = metrics.summarize_bands(tallies, keys)
-        table.replace(summary.select(*keys, "cnt", "ctr", "prob", "pcoc", "mae", "auc"), batch=batch_id)
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        added = metrics.tally_bands(batch, keys).withColumn("band", F.col("band").cast("int"))
+        sinks.upsert(tallies, added, batch_id, day, lambda rows: metrics.add_tallies(rows, [*keys, "band"]))
+        days = sinks.parts_of(batch, day)
+        summary = metrics.summarize_bands(tallies.read(days), keys)
+        table.replace_parts(summary.select(*keys, "cnt", "ctr", "prob", "pcoc", "mae", "auc"), day, days)
 
-    sinks.run_stream(metrics.tally_bands(predictions, keys), folder, refresh, output_mode="complete")
+    sinks.run_stream(predictions, folder, refresh)
     return table.read()
 
 
@@ -47,16 +52,17 @@ def stream_vocabulary_last_seen(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
-    compact_every: int = 50,
+    n_parts: int = 32,
 ) -> DataFrame:
     """Keep each token's frequency and last-seen day current while samples arrive, skipping malformed ones.
 
-    Most tokens belong to retired ads and never change. So a batch is upserted into the table's small part of
-    recently changed tokens, which is folded into the rest only every ``compact_every`` batches.
+    The table has one current row per token after every batch. It is cut into ``n_parts`` by token hash, and a batch
+    rewrites only the parts of its tokens.
     """
     folder = output_folder(spark, out_dir, "stream-vocabulary")
     schema = FeatureSchema.load(spark, data_dir)
     table = StateTable(spark, f"{folder}/vocabulary", _VOCABULARY)
+    part = sinks.hash_part(spark, folder, "token", n_parts)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("token").agg(F.sum("n_samples").alias("n_samples"), F.max("last_date").alias("last_date"))
@@ -65,17 +71,12 @@ def stream_vocabulary_last_seen(
         if sinks.is_applied(table, batch_id):
             return
         n_malformed = batch.where(~packed.is_valid_sample(schema.width).eqNullSafe(True)).count()
-        progress = {"batch": batch_id, "malformed": table.progress.get("malformed", 0) + n_malformed}
         counts = vocabulary.token_counts(packed.valid_samples(spread(batch), schema.width), schema)
-        changes = counts.select("token", "n_samples", "last_date")
-        if batch_id % compact_every == 0:
-            table.replace(add_up(changes.unionByName(table.read())), **progress)
-        else:
-            table.replace_part(add_up(changes.unionByName(table.read([_RECENT]))), _RECENT, **progress)
+        sinks.upsert(table, counts, batch_id, part, add_up, malformed=table.progress.get("malformed", 0) + n_malformed)
 
     sinks.run_stream(stream_table(spark, data_dir, "rank_samples", files_per_batch), folder, merge)
     write_report(spark, folder, "samples", {"malformed": table.progress.get("malformed", 0)})
-    return add_up(table.read())
+    return table.read()
 
 
 def stream_request_scoring(

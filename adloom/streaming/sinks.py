@@ -13,11 +13,9 @@ from adloom.sources.tables import literal_table
 from adloom.sources.workspace import Scratch
 
 
-def run_stream(
-    stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
-) -> None:
+def run_stream(stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None]) -> None:
     """Pass everything that has arrived to ``on_batch``, going on from the progress saved in ``folder``."""
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/progress")
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress")
     writer.foreachBatch(on_batch).trigger(availableNow=True).start().awaitTermination()
 
 
@@ -26,8 +24,27 @@ def is_applied(table: StateTable, batch_id: int) -> bool:
     return batch_id <= table.progress.get("batch", -1)
 
 
+def hash_part(spark: SparkSession, folder: str, key: str, n_parts: int) -> Column:
+    """Which of ``n_parts`` parts a key belongs to. The number is fixed when a stream first uses ``folder``."""
+    path = f"{folder}/n_parts"
+    if not files.exists(spark, path):
+        files.publish_text(spark, path, str(n_parts))
+    if (fixed := int(files.read_text(spark, path))) != n_parts:
+        raise ValueError(f"The table in {folder} is split by {fixed} hash values, not by {n_parts}.")
+    return F.pmod(F.xxhash64(key), F.lit(n_parts)).cast("string")
+
+
+def parts_of(rows: DataFrame, part: Column) -> set[str]:
+    return {row[0] for row in rows.select(part).distinct().collect()}
+
+
 def upsert(
-    table: StateTable, changes: DataFrame, batch_id: int, part: Column, combine: Callable[[DataFrame], DataFrame]
+    table: StateTable,
+    changes: DataFrame,
+    batch_id: int,
+    part: Column,
+    combine: Callable[[DataFrame], DataFrame],
+    **progress: object,
 ) -> None:
     """Merge a batch into a table, reading and rewriting only the parts that it touches.
 
@@ -39,8 +56,8 @@ def upsert(
         return
     with Scratch(changes.sparkSession) as scratch:
         combined = scratch.save(combine(changes), "changes")
-        parts = {row[0] for row in combined.select(part).distinct().collect()}
-        table.replace_parts(combine(combined.unionByName(table.read(parts))), part, parts, batch=batch_id)
+        parts = parts_of(combined, part)
+        table.replace_parts(combine(combined.unionByName(table.read(parts))), part, parts, batch=batch_id, **progress)
 
 
 def append(rows: DataFrame, path: str, batch_id: int, day_column: str | None = None) -> None:

@@ -113,7 +113,8 @@ def test_a_missing_or_misshapen_feature_is_an_error(spec):
         decode(plain_record({"name": "a", "ids": [1, 2], "label": 1.0}), spec)
 
 
-def test_gzipped_files_of_another_writer_are_read(spark, tmp_path):
+def test_gzipped_files_of_another_writer_are_read_in_blocks_smaller_than_a_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(example_records, "_BYTES_PER_BATCH", 7)
     (tmp_path / "part-0.gz").write_bytes(gzip.compress(plain_record({"name": "a", "ids": [1, 2], "label": 1.0}) * 2))
     (tmp_path / "part-1.gz").write_bytes(gzip.compress(b""))
     result = example_records.read_records(spark, [str(tmp_path)], {"ids": "ARRAY<LONG>(2)"})

@@ -118,3 +118,12 @@ def test_signatures_are_callable_from_sql(spark):
     expected = " ".join(str(k * 2**48 + _signatures(field)[1]) for k, field in enumerate(fields))
     query = "SELECT feature_sign(:packed), feature_sign(NULL), sign64('abcde'), sign48('abcde')"
     assert tuple(spark.sql(query, {"packed": "\x02".join(fields)}).first()) == (expected, None, *_signatures("abcde"))
+
+
+def test_plain_decimals_are_the_shortest_that_read_back(apply):
+    drawn = np.random.default_rng(1).integers(0, 2**32, 3000, dtype=np.uint32).view(np.float32)
+    numbers = [*drawn[np.isfinite(drawn)].tolist(), 0.0, -0.0, -1.0, 100.0, 1e7, math.nan, math.inf, -math.inf]
+    expected = [np.format_float_positional(number, trim="0") for number in numbers]
+    *written, of_null = apply(text.plain_decimal, [*numbers, None])
+    assert [(repr(float(one)), len(one)) for one in written] == [(repr(float(one)), len(one)) for one in expected]
+    assert written[-8:] == expected[-8:] and of_null is None

@@ -11,8 +11,10 @@ import pytest
 from adloom.days import DayRange, day_number
 from adloom.operators.profiles import ProfileRule
 from adloom.plans import profile_features, profile_store
+from adloom.plans.samples import ctr_samples_with_profiles
 from adloom.sources import profile_text
 from adloom.sources.tables import literal_table
+from adloom.streaming.logs import stream_ctr_samples
 from tests.support import assert_same_rows, day, file_states, key, logged, marked_days, report, rows_of, write_table
 
 SHORT_MEMORY = ProfileRule(contexts=("cid",), decay=0.9, max_idle_days=2)
@@ -82,6 +84,44 @@ def test_backfill_and_the_folds_after_it_equal_the_recurrence(spark, tmp_path):
         assert_same_rows(folded, flat(states[number]))
 
 
+def test_very_long_keys_and_a_leading_byte_order_mark_survive_the_store(spark, tmp_path):
+    log = [logged(0, deviceid="\ufeffd", show_type="1", cid=cid) for cid in ("x", '"\\😀' * 40_000, "y" * 50_001)]
+    data, out = write_table(tmp_path, "push_log", log), str(tmp_path / "out")
+    profile_store.profile_backfill(spark, data, out_dir=out, rule=SHORT_MEMORY)
+    for number in (1, 2):
+        folded = profile_store.profile_daily_fold(spark, data, day(number), out, SHORT_MEMORY)
+    assert_same_rows(folded, flat(daily_states(log, 3, SHORT_MEMORY)[2]))
+
+
+def test_the_nightly_chain_folds_stored_documents_and_not_the_log(spark, tmp_path):
+    write_table(tmp_path, "profile_lines", [stored(0, "d", 0, imp={"cnt": 10})])
+    data, out = write_table(tmp_path, "push_log", [logged(1, deviceid="d", show_type="1")]), tmp_path / "out"
+    profile_store.profile_daily_documents(spark, data, out_dir=str(out))
+    documents = file_states(out / f"daily/day={key(1)}")
+    write_table(tmp_path, "push_log", [logged(1, deviceid="too late", show_type="1"), logged(2)])
+
+    for _ in range(2):
+        result = profile_store.profile_snapshots_from_documents(
+            spark, data, documents_dir=f"{out}/daily", out_dir=str(out)
+        )
+        totals = result.where("ctx = 'cnt'").select("day", "uid", "weight", "last_day")
+        assert_same_rows(totals, [(day(1), "d", 10.8, day(1)), (day(2), "d", 10.584, day(1))])
+
+    assert file_states(out / f"daily/day={key(1)}") == documents
+    assert marked_days(out / "daily") == [key(1), key(2)]
+
+
+def test_batch_and_stream_take_the_greatest_totals_of_several_lines(spark, tmp_path):
+    lines = [
+        stored(0, "d", -9, imp={"cnt": 99, "cid": {"old": 1}}), stored(0, "d", 0, imp={"cnt": 3, "cid": {"new": 1}})
+    ]
+    write_table(tmp_path, "profile_lines", lines)
+    data = write_table(tmp_path, "show_click_log", [logged(2, deviceid="d", isclick=0)])
+    sample = ctr_samples_with_profiles(spark, data).first()
+    assert sample.u_imp_cnt_d90 == stream_ctr_samples(spark, data).first().u_imp_cnt_d90 == "11"
+    assert sample.u_v_cid_imp_d90[:2] == ["new", "_"]
+
+
 def test_point_in_time_weights_are_those_of_the_recurrence_two_days_before(spark, tmp_path):
     log = random_log(60)
     data, states = write_table(tmp_path, "push_log", log), [{}, {}, *daily_states(log, 60, SHORT_MEMORY)]
@@ -152,6 +192,7 @@ def test_only_an_id_two_tabs_and_a_whole_object_is_readable(spark):
     readable = ["d\t\t{}", "\t\t {} ", 'd\te\t\t{ "imp" : {"cid": {"\\u5e7f": 1e0}}, "time": -1}']
     # Damaged documents, made up for the test.
     documents = ["", "null", "3", "[]", "[{}]", "{", '{"imp":{"cnt":1}', "{}}", "{}{}", "{} x", "{'time':1}", "{}\t\t"]
+    documents += ['{"imp":{"cnt":1}},"clk":{"cnt":2}', "{},{}", '{}],"docs":[{},{}', '{"%s\\x":1}' % ("k" * 60_000)]
     unreadable = ["", "d", "d\t{}", *(f"d\t\t{document}" for document in documents)]
     lines = literal_table(spark, ([line] for line in readable + unreadable), "line string")
 

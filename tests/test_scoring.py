@@ -7,7 +7,7 @@ import pytest
 
 from adloom.days import DayRange
 from adloom.models.checkpoint import Model
-from adloom.plans import scoring
+from adloom.plans import sample_files, scoring
 from adloom.sources.feature_schema import FeatureSchema
 from adloom.sources.model_text import read_predictions
 from tests.support import assert_same_rows, day, key, pairwise_auc, report, write_table
@@ -29,6 +29,7 @@ def small_model(tmp_path_factory):
     samples = [dict(zip(names, random.choice(fields, 4))) for _ in range(1200)]
     labels = random.integers(0, 2, len(samples))
 
+    schema[0]["tag"] = "item"
     write_table(folder, "feature_schema", schema)
     entries = [{"token": "\x01\x01".join(pair), "emb": emb} for pair, emb in vectors.items()]
     write_table(folder, "token_vectors", entries)
@@ -70,11 +71,20 @@ def test_scores_are_the_same_when_no_vector_is_broadcast(spark, set_conf, small_
     data, _, probabilities = small_model
     set_conf("spark.adloom.broadcastVectorBytes", 0)
     model = Model.load(spark, data, FeatureSchema.load(spark, data))
-    assert [slot.name for slot in model.lookup.joined_slots] == ["a", "c"]
+    assert {slot.name for slot in model.lookup.joined_slots} == {"a", "c"}
     scores = scoring.score_samples(spark, data).select("requestid", "prob")
     assert_same_rows(scores, list(enumerate(probabilities().tolist())))
 
 
+def test_exported_rows_score_as_they_do_in_the_table(spark, tmp_path, small_model):
+    data, _, probabilities = small_model
+    n_lines = sample_files.sample_export_daily(spark, data, out_dir=str(tmp_path)).count()
+    scores = scoring.score_samples(spark, data, out_dir=str(tmp_path), export_dir=f"{tmp_path}/samples").toArrow()
+    assert scores["prob"].to_numpy() == pytest.approx(probabilities()[scores["requestid"].to_numpy()])
+    assert report(tmp_path, "samples") == {"valid": len(scores), "malformed": n_lines - len(scores)}
+    assert 400 < len(scores) < n_lines
+
+
 def test_ablation_equals_scoring_again_for_each_slot(spark, tmp_path, small_model):
     data, labels, probabilities = small_model
     expected = []

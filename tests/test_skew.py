@@ -28,7 +28,13 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, set_conf, hot_
 
 
 def test_even_keys_are_not_salted(spark):
-    assert find_hot_keys(key_sample(spark.range(100_000)), ["id"]).hashes == ()
+    assert not find_hot_keys(key_sample(spark.range(100_000)), ["id"])
+
+
+def test_thousands_of_hot_keys_are_all_found(spark, set_conf):
+    set_conf(HOT_KEY_ROWS.key, 10)
+    rows = spark.range(60_000).select((F.col("id") % 3000).alias("k"))
+    assert rows.where(~find_hot_keys(key_sample(rows), ["k"]).includes_row()).isEmpty()
 
 
 @pytest.mark.parametrize("may_be_hot", [False, True])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from tests.support import (
     assert_same_rows,
     copy_tables,
     day,
+    file_states,
     key,
     load_table,
     logged,
@@ -58,13 +60,13 @@ def test_a_stream_that_stops_after_writing_a_batch_counts_it_once(
         arrive_in_parts(data, name, 3)
     run_stream = sinks.run_stream
 
-    def run_and_stop(stream, folder, on_batch, **mode):
+    def run_and_stop(stream, folder, on_batch):
         def write_and_stop(batch, batch_id):
             on_batch(batch, batch_id)
             if batch_id == 1:
                 raise InterruptedError
 
-        run_stream(stream, folder, write_and_stop, **mode)
+        run_stream(stream, folder, write_and_stop)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
         patch.setattr(sinks, "run_stream", run_and_stop)
@@ -98,6 +100,41 @@ def test_a_device_can_return_in_a_later_batch_of_its_last_day(spark, tmp_path):
     assert_same_rows(StateTable(spark, str(tmp_path / "out/profiles"), "deviceid string").read(), [("returns",)])
 
 
+def rewritten_parts(table: Path, before: dict[str, int]) -> set[str]:
+    return {name.split("/")[0] for name, _ in file_states(table / "data").items() ^ before.items()}
+
+
+def test_the_stored_vocabulary_has_one_row_per_token_and_a_batch_rewrites_only_its_parts(spark, tmp_path):
+    write_table(tmp_path, "feature_schema", [{"name": "a", "pos": 0, "type_text": "STRING", "is_slot": True}])
+    table = tmp_path / "out/vocabulary"
+
+    def arrive(number: int, fields: str) -> None:
+        rows = [{"idx_date": key(number), "is_click": 0, "features": field} for field in fields]
+        model.stream_vocabulary_last_seen(spark, write_table(tmp_path, "rank_samples", rows), str(table.parent))
+
+    arrive(1, "uvwxyz")
+    before = file_states(table / "data")
+    arrive(2, "x")
+
+    stored = StateTable(spark, str(table), "token string, n_samples bigint, last_date string").read()
+    assert_same_rows(stored, [("a\x01\x01x", 2, key(2)), *((f"a\x01\x01{field}", 1, key(1)) for field in "uvwyz")])
+    assert len(rewritten_parts(table, before)) == 1
+    with pytest.raises(ValueError, match="split by 32"):
+        model.stream_vocabulary_last_seen(spark, str(tmp_path), str(table.parent), n_parts=4)
+
+
+@pytest.mark.parametrize(
+    ("job", "name"), [(logs.stream_profile_fold, "profiles"), (logs.stream_daily_counts, "counts")]
+)
+def test_one_row_of_a_later_day_rewrites_one_part(spark, tmp_path, job, name):
+    table = tmp_path / "out" / name
+    log = [logged(0, deviceid=device, show_type="1", push_time=datetime(2024, 1, 1)) for device in "abcdefgh"]
+    job(spark, write_table(tmp_path, "push_log", log), str(table.parent))
+    before = file_states(table / "data")
+    job(spark, write_table(tmp_path, "push_log", [log[0] | logged(1)]), str(table.parent))
+    assert len(rewritten_parts(table, before)) == 1 < len(rewritten_parts(table, {}))
+
+
 def test_bad_rows_are_counted_or_kept(spark, rough_data, tmp_path):
     n_tokens = model.stream_vocabulary_last_seen(spark, rough_data, str(tmp_path / "a")).groupBy().sum().first()[0]
     n_malformed = len(load_table(rough_data, "rank_samples")) - n_tokens // 378
