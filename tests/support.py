@@ -67,10 +67,8 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run a statement in DuckDB over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
         connection.execute("SET enable_progress_bar = false")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
