@@ -29,7 +29,7 @@ class ForestPlan:
     """
 
     n_trees: int = 96
-    recall: float = 0.95
+    recall: float = 0.98
     n_probes: int = 48
     shard_rows: int = 8192
     block_queries: int = 16_384
