@@ -69,8 +69,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     kept = near_duplicate_groups(docs, similarity).where("kept").select("doc_id")
     place = spare_name(docs, "place")
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    firsts = docs.join(kept, "doc_id", "left_semi").withColumn(place, number).where(F.col(place) == 1).drop(place)
-    return docs.where(F.isnull("doc_id")).unionByName(firsts)
+    firsts = docs.withColumn(place, number).where(F.col(place) == 1).drop(place)
+    return docs.where(F.isnull("doc_id")).unionByName(firsts.join(kept, "doc_id", "left_semi"))
 
 
 def _copies(sketches: DataFrame, scratch: Scratch) -> DataFrame:

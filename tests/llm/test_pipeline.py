@@ -16,7 +16,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     leaky = f"{prose(chance, 150)} password=Xk29sLq0vB"
     texts = [*clean, leaky, clean[0], edited(chance, clean[1], 2), clean[2].upper(), *ODD_TEXTS]
     rows = [
-        (number, text, chance.choice(["en", None]), chance.choice(["src1", "b", None])) for number, text in enumerate(texts)
+        (number, text, chance.choice(["en", None]), chance.choice(["src1", "b", None]))
+        for number, text in enumerate(texts)
     ]
     documents(spark, rows + rows[:3], "kept secrets rate").write.parquet(f"{tmp_path}/documents.parquet")
 
