@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.scores import N_BANDS, band, log_loss, ratio_or_zero
-from adloom.operators.skew import find_hot_keys, key_sample
+from adloom.operators.skew import HotKeys, find_hot_keys, key_sample
 
 MIN_USER_ROWS = 10
 # The offline report adds this to its denominators instead of testing them for zero.
@@ -95,7 +95,7 @@ def bucketed_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summarize_bands(tally_bands(rows, keys), keys)
 
 
-def exact_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def exact_metrics(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """Per group: the means and the exact ``auc``.
 
     A hot group can hold billions of distinct probabilities, too many to order in one task. They are merged in
@@ -104,7 +104,8 @@ def exact_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     after the first step.
     """
     tallies = _with_ties(tally(rows, [*keys, "prob"]))
-    hot = find_hot_keys(key_sample(rows.select(*keys)), keys)
+    if hot is None:
+        hot = find_hot_keys(key_sample(rows.select(*keys)), keys)
     if not hot:
         return _finish(_merge_in_order(tallies, keys, "prob"))
     log_prob = F.log(F.greatest("prob", F.lit(_SMALLEST_DOUBLE)))
@@ -120,12 +121,12 @@ def is_eligible_user() -> Column:
     return F.col("user_id").isNotNull() & (F.col("cnt") >= MIN_USER_ROWS) & F.col("auc").isNotNull()
 
 
-def group_auc(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def group_auc(rows: DataFrame, keys: Sequence[str], hot_users: HotKeys | None = None) -> DataFrame:
     """Per group: ``gauc``, the mean AUC of its eligible users weighted by their rows, and what it rests on.
 
     Rows without a user count towards nothing, but a group that has only such rows still appears.
     """
-    users = exact_metrics(rows, ["user_id", *keys])
+    users = exact_metrics(rows, ["user_id", *keys], hot_users)
     rows_counted = F.when(is_eligible_user(), F.col("cnt")).otherwise(0)
     weighted = F.sum(rows_counted * F.coalesce("auc", F.lit(0.0)))
     return users.groupBy(*keys).agg(

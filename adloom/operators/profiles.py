@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from adloom.days import ALL_DAYS, DayRange, format_day
 from adloom.functions.dates import date_literal, epoch_date, midnight_epoch
 from adloom.operators.cleaning import clean_columns
-from adloom.operators.skew import find_hot_keys, join_lookup, key_sample
+from adloom.operators.skew import hot_keys_of, join_lookup
 from adloom.sources.profile_text import CONTEXTS, EVENTS, LOG_CONTEXTS, TOTAL
 
 COUNTER_KEY = ("deviceid", "evt", "ctx", "ctx_key")
@@ -164,14 +164,21 @@ def store_changes(event_rows: DataFrame, rule: ProfileRule) -> DataFrame:
     return daily.drop("n_leaving").join(evictions, "day", "full")
 
 
-def with_lagged_weights(samples: DataFrame, event_rows: DataFrame, context: str, rule: ProfileRule) -> DataFrame:
+def value_days(event_rows: DataFrame, context: str) -> DataFrame:
+    """The numbers of impressions ``imp`` and clicks ``clk`` per device, day and value of ``context``."""
+    totals = (F.count_if(F.col("evt") == evt).alias(evt) for evt in EVENTS)
+    return event_rows.groupBy("deviceid", "day", context).agg(*totals)
+
+
+def with_lagged_weights(samples: DataFrame, daily: DataFrame, context: str, rule: ProfileRule) -> DataFrame:
     """Give each sample its device's weights as of two days before, in total and for its ``context`` value.
 
-    ``samples`` (``deviceid``, ``day``, ``context``) must be among the events. Weights are carried forward over
-    daily totals and only then joined back, so a device with a third of the rows costs no more than any other.
+    ``samples`` (``deviceid``, ``day``, ``context``) must be among the impressions that ``daily``, a table of
+    :func:`value_days`, counts. Weights are carried forward over these totals and only then joined back, so a device
+    with a third of the rows costs no more than any other.
     """
     keys = ["deviceid", "day", context]
-    totals = [F.count_if(F.col("evt") == evt).alias(evt) for evt in EVENTS]
+    totals = [F.sum(evt).alias(evt) for evt in EVENTS]
     as_of = F.date_sub("day", PROFILE_LAG_DAYS)
     history = F.col("history")
 
@@ -180,16 +187,15 @@ def with_lagged_weights(samples: DataFrame, event_rows: DataFrame, context: str,
         return [F.when(valid, value).otherwise(0.0).alias(f"{prefix}{evt}_weight") for evt, value in faded.items()]
 
     has_history = history.isNotNull() & ~rule.is_evicted(history.day, as_of)
-    device_days = _with_history(active_days(event_rows, rule, *totals), ["deviceid"], rule).select(
+    device_days = _with_history(active_days(daily, rule, *totals), ["deviceid"], rule).select(
         "deviceid", "day", "began", F.when(has_history, history.began).alias("history_began"), *weights(has_history)
     )
-    hot_days = find_hot_keys(key_sample(event_rows), ["deviceid", "day"])
-    value_days = join_lookup(event_rows.groupBy(*keys).agg(*totals), device_days, ["deviceid", "day"], hot=hot_days)
-    by_value = value_days.repartition("deviceid", context)
+    hot_days = hot_keys_of(daily, ["deviceid", "day"], F.sum("imp") + F.sum("clk"))
+    by_value = join_lookup(daily, device_days, ["deviceid", "day"], hot=hot_days).repartition("deviceid", context)
     value_weights = _with_history(by_value, ["deviceid", context], rule).select(
         *keys, "imp_weight", "clk_weight", *weights(history.began == F.col("history_began"), f"{context}_")
     )
-    return join_lookup(samples, value_weights, keys)
+    return join_lookup(samples, value_weights, keys, hot=hot_days)
 
 
 def _lifetimes(activity: DataFrame, rule: ProfileRule) -> DataFrame:

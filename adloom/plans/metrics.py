@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from adloom.days import ALL_DAYS, DayRange
 from adloom.functions.scores import log_loss, ratio_or_zero
 from adloom.operators import metrics
+from adloom.operators.skew import hot_keys_of
 from adloom.sources.files import write_report
 from adloom.sources.model_text import read_predictions
 from adloom.sources.tables import read_table
-from adloom.sources.workspace import output_folder
+from adloom.sources.workspace import Scratch, output_folder
 
 
 def offline_metrics_report(
@@ -31,11 +32,15 @@ def offline_metrics_report(
         scores = read_predictions(spark, predictions_dir, n_tasks)
     else:
         scores = read_table(spark, data_dir, "score_log", days)
-    unusable = metrics.by_task(scores).groupBy("task").agg(F.count("*") - F.count_if(metrics.is_usable()))
-    write_report(spark, output_folder(spark, out_dir, "offline-metrics"), "unusable_rows", dict(unusable.collect()))
+    counts = (F.count("*").alias("n"), F.count_if(metrics.is_usable()).alias("n_usable"))
+    with Scratch(spark) as scratch:
+        users = scratch.save(metrics.by_task(scores).groupBy("task", "user_id").agg(*counts), "users")
+        unusable = dict(users.groupBy("task").agg(F.sum("n") - F.sum("n_usable")).collect())
+        hot_tasks, hot_users = (hot_keys_of(users, keys, F.sum("n_usable")) for keys in (["task"], ["user_id", "task"]))
+    write_report(spark, output_folder(spark, out_dir, "offline-metrics"), "unusable_rows", unusable)
 
     rows = metrics.usable_predictions(scores)
-    report = metrics.exact_metrics(rows, ["task"]).join(metrics.group_auc(rows, ["task"]), "task")
+    report = metrics.exact_metrics(rows, ["task"], hot_tasks).join(metrics.group_auc(rows, ["task"], hot_users), "task")
     columns = ("task", "cnt AS n", "auc", "gauc", "pcoc_offline AS pcoc", "mae", "ctr AS real_ctr", "prob")
     return report.selectExpr(*columns)
 

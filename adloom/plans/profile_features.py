@@ -18,6 +18,7 @@ from adloom.operators.skew import spread
 from adloom.plans.inputs import read_events
 from adloom.sources import profile_text
 from adloom.sources.tables import day_span, read_table, rows_per_day
+from adloom.sources.workspace import keep_table
 
 
 def profile_feature_table(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
@@ -60,7 +61,8 @@ def point_in_time_profile_samples(spark: SparkSession, data_dir: str, rule: Prof
     impressions = log.where(samples.is_impression()).select(
         "uid", "deviceid", "cid", arrival_day().alias("day"), samples.click_label().alias("label")
     )
-    weighted = profiles.with_lagged_weights(clean_columns(impressions), profiles.events(log, ["cid"]), "cid", rule)
+    daily = keep_table(profiles.value_days(profiles.events(log, ["cid"]), "cid"), "value-days")
+    weighted = profiles.with_lagged_weights(clean_columns(impressions), daily, "cid", rule)
     weights = ("imp_weight", "clk_weight", "cid_imp_weight", "cid_clk_weight")
     return weighted.select("uid", "deviceid", "cid", F.col("day").alias("sample_day"), "label", *weights)
 

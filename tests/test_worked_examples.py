@@ -176,7 +176,8 @@ def test_calendar_rates_go_by_the_time_of_the_event(spark, given):
 def test_the_first_samples_skip_invalid_ones_and_put_nulls_last(spark, given):
     ids = [(0, 1, 2), (0, None, 1), (0, 7, 0), (1, 5, 1), (1, 5, 1), (1, 6, 0), (2, 0, 0)]
     rows = [
-        {"idx_date": key(n), "requestid": request, "is_click": click, "features": "\x02" * 550} for n, request, click in ids
+        {"idx_date": key(n), "requestid": request, "is_click": click, "features": "\x02" * 550}
+        for n, request, click in ids
     ]
     data = given(rank_samples=rows)
     first = sample_files.first_thousand_samples(spark, data, n_samples=4)
