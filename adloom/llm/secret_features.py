@@ -66,6 +66,7 @@ def tokenize(texts: pa.Array) -> Tokens:
     n_lengths, n_switches, n_words = len(_LENGTH_EDGES) + 1, len(_SWITCH_EDGES) + 1, len(_LEXICON) + 1
     texture, n_textures = switches * n_lengths + length, n_switches * n_lengths
     is_cue, is_assignment = word < len(CUES), _is_one_of(word, "=", ":")
+    is_assigned = _is_assigned(word, is_cue, is_assignment)
     share = np.add.reduceat(is_cue | is_assignment, firsts[:-1], dtype=np.int64) / np.diff(firsts)
     file_kind = np.repeat(np.searchsorted(_FILE_EDGES, share).astype(np.int16), np.diff(firsts))
 
@@ -76,7 +77,9 @@ def tokenize(texts: pa.Array) -> Tokens:
         *((np.roll(word, -step), n_words) for step in _NEIGHBOURS),
         (np.roll(texture + 1, 1) * is_glued, n_textures + 1),
         (np.roll((texture + 1) * (is_glued & np.roll(is_glued, 1)), -2), n_textures + 1),
-        (_is_assigned(word, is_cue, is_assignment) * (texture + 1), n_textures + 1),
+        (is_assigned * (length + 1), n_lengths + 1),
+        (is_assigned * (switches + 1), n_switches + 1),
+        (is_assigned * (np.sign(shape & _DIGIT) + 1), 3),
         (file_kind * n_switches + switches, (len(_FILE_EDGES) + 1) * n_switches),
     ]
     bases = offsets_of([size for _, size in templates]).tolist()

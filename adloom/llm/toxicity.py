@@ -26,6 +26,8 @@ from adloom.sources.workspace import Scratch
 
 # A word's terms are its first so many characters, with a hyphen if the word goes on.
 _TERM_LENGTHS = (3, 4, 5, 6, 7, 40)
+# Markers are counted in the passage of this many words that has most, so chance hits in a long text do not add up.
+_PASSAGE_WORDS = 300
 _EMPHASIS = string.punctuation.replace(",", "").replace(".", "")
 
 
@@ -58,14 +60,17 @@ class Markers:
         text look like an unseen one.
         """
         words, terms = _terms(texts)
-        places = pc.index_in(terms, self.terms).fill_null(len(self.terms)).to_numpy()
-        strongest = np.append(self.log_odds, -np.inf)[places].reshape(len(_TERM_LENGTHS), -1).max(axis=0)
+        numbers = pc.index_in(terms, self.terms).fill_null(len(self.terms)).to_numpy()
+        strongest = np.append(self.log_odds, -np.inf)[numbers].reshape(len(_TERM_LENGTHS), -1).max(axis=0)
         hits = np.flatnonzero(np.isfinite(strongest)[words.ids])
         owners = np.searchsorted(offsets_of(words.lengths), hits, side="right") - 1
         log_odds = strongest[words.ids[hits]] - (0 if own_say is None else own_say[owners])
-        n_markers = np.bincount(owners, _sigmoid(log_odds) * (log_odds > 0), len(texts))
-        percent = 100 * n_markers / np.maximum(words.lengths, 1)
-        return np.column_stack([np.ones(len(texts)), np.log1p(n_markers), np.log1p(percent), _ranting_share(words)])
+        percents = np.rint(100 * _sigmoid(log_odds) * (log_odds > 0)).astype(np.int64)
+        density = np.bincount(owners, percents, len(texts)) / np.maximum(words.lengths, 1)
+
+        places, sums, peak = hits + owners * _PASSAGE_WORDS, offsets_of(percents), np.zeros(len(texts))
+        np.maximum.at(peak, owners, (sums[np.searchsorted(places, places + _PASSAGE_WORDS)] - sums[:-1]) / 100)
+        return np.column_stack([np.ones(len(texts)), np.log1p(peak), np.log1p(density), _ranting_share(words)])
 
 
 @dataclass(frozen=True)
@@ -174,7 +179,7 @@ def _find_markers(examples: DataFrame, says: np.ndarray, plan: ToxicityPlan) ->
 
 
 def _left_out_evidence(examples: DataFrame, markers: Markers, says: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    names = ["toxic", "constant", "count", "density", "ranting"]
+    names = ["toxic", "constant", "peak", "density", "ranting"]
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, toxic in _labelled_chunks(batches):
