@@ -33,26 +33,27 @@ def sample_export_daily(
     exports = sample_text.sample_folders(spark, f"{folder}/samples")
     n_read = rows_per_day(spark, data_dir, "rank_samples", days)
     finished = exports.finished_days()
-    if pending := set(n_read) - finished:
-        span = DayRange(min(pending), max(pending))
-        is_finished = key_in(F.col("idx_date"), (day for day in finished if day in span))
-        rows = read_table(spark, data_dir, "rank_samples", span).where(~is_finished)
-        fitting = spread(rows, "idx_date").where(sample_text.fits_one_line())
-        exports.write(sample_text.to_lines(fitting), pending, clustered=True)
-        set_aside = DayFolders(spark, f"{folder}/set_aside", "idx_date")
-        set_aside.write(rows.where(~sample_text.fits_one_line()), pending)
-
-        n_written = _count_by_day(exports.read(sample_text.LINES, pending))
-        n_set_aside = _count_by_day(set_aside.read(rows.schema, pending))
-        balance = [
-            {"day": day, "read": n_read[day], "written": n_written.get(day, 0), "set_aside": n_set_aside.get(day, 0)}
-            for day in sorted(pending)
-        ]
-        write_report(spark, folder, "days", balance)
-        if wrong := [day for day in balance if day["read"] != day["written"] + day["set_aside"]]:
-            raise RuntimeError(f"The export lost or doubled rows: {wrong}")
-        exports.mark(pending)
-    return exports.read(sample_text.LINES, n_read)
+    pending = set(n_read) - finished
+    if not pending:
+        return exports.read(sample_text.LINES, n_read)
+    is_pending = key_in(F.col("idx_date"), pending)
+    rows = read_table(spark, data_dir, "rank_samples", DayRange(min(pending), max(pending))).where(is_pending)
+    fitting = spread(rows, "idx_date").where(sample_text.fits_one_line())
+    exports.write(sample_text.to_lines(fitting), pending, clustered=True)
+    set_aside = DayFolders(spark, f"{folder}/set_aside", "idx_date")
+    set_aside.write(rows.where(~sample_text.fits_one_line()), pending)
+
+    lines = exports.read(sample_text.LINES, n_read)
+    n_written, n_set_aside = _count_by_day(lines.where(is_pending)), _count_by_day(set_aside.read(rows.schema, pending))
+    balance = [
+        {"day": day, "read": n_read[day], "written": n_written.get(day, 0), "set_aside": n_set_aside.get(day, 0)}
+        for day in sorted(pending)
+    ]
+    write_report(spark, folder, "days", balance)
+    if wrong := [day for day in balance if day["read"] != day["written"] + day["set_aside"]]:
+        raise RuntimeError(f"The export lost or doubled rows: {wrong}")
+    exports.mark(pending)
+    return lines
 
 
 def read_training_samples(
