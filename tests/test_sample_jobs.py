@@ -109,7 +109,7 @@ def test_samples_get_the_profile_of_two_days_before_and_can_be_written_as_record
     declared |= {name: "ARRAY<STRING>" for name in ("u_cid_imp_cnt_d90", "u_v_cid_imp_d90")}
     written = RecordFolders(spark, str(tmp_path / "out/samples"), "sample_day").read_records(declared, [day(2)])
     light = [f"z{i:02d}" for i in range(47)]
-    known = ("d", "4", "8", ["top_12", "a_2", "b_2", *(f"{name}_1" for name in light)], ["top", "a", "b", *light])
+    known = ("d", "11", "1", ["top_12", "a_2", "b_2", *(f"{name}_1" for name in light)], ["top", "a", "b", *light])
     assert_same_rows(written, [known, ("new", "1", "1", ["_"] * 50, ["_"] * 50)])
 
 
