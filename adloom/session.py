@@ -25,6 +25,9 @@ HOT_KEY_ROWS = Setting("spark.adloom.hotKeyRows", 100_000)
 # The most bytes of the embedding dictionary that are sent to every executor; the rest is joined.
 BROADCAST_VECTOR_BYTES = Setting("spark.adloom.broadcastVectorBytes", 64 * 1024 * 1024)
 
+# The JVM only interprets methods of over 8,000 bytes. This makes Spark run such a stage operator by operator instead.
+COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

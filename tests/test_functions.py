@@ -62,6 +62,17 @@ def test_a_ratio_on_an_edge_reaches_it_in_32_bits(apply):
     assert apply(lambda x: buckets.bucket_by_index(x, F.lit(1), edge_lists), [0.0999, 0.1, 0.5]) == [1, 2, 3]
 
 
+def test_columns_are_bucketed_by_the_edges_of_their_row(spark):
+    edges = {"few": [(), (1,), (0, 1, 1, 3)], "many": [range(8), range(7), range(-2, 79)]}
+    values = [None, float("nan"), float("inf"), -5.0, 0.0, 1.0, 2.5, 7.0, 78.0]
+    rows = [(index, value, value, value) for index in range(3) for value in values]
+    table = spark.createDataFrame(rows, "index int, value double, few double, many double")
+    for row in buckets.with_buckets(table, F.col("index"), edges).collect():
+        is_number = row.value is not None and not np.isnan(row.value)
+        for name, lists in edges.items():
+            assert row[name] == (bisect_right(lists[row["index"]], row.value) if is_number else 0)
+
+
 def test_padding_and_its_mask(apply):
     lists = [None, [], ["a", "_"], ["a", "b", "c"]]
     padded = [["_", "_", "_"], ["_", "_", "_"], ["a", "_", "_"], ["a", "b", "c"]]
