@@ -13,11 +13,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.llm.batches import text_function
-from adloom.llm.corpus import spare_name, whole_text
+from adloom.llm.corpus import whole_text
 from adloom.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf
 from adloom.llm.secret_examples import Example, plant
 from adloom.llm.secret_features import tokenize
@@ -87,20 +87,12 @@ def with_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, tagger: Crf, placeholder: str = "[REDACTED]") -> DataFrame:
-    """Replace each run of secret spans in ``text`` by ``placeholder``. All other texts and columns stay as they are."""
-    own = spare_name(docs, "own_secrets")
-    scanned = with_secrets(docs.withColumnRenamed("secrets", own), tagger)
-    text = whole_text()
+    """Replace each run of secret spans in ``text`` by ``placeholder``. All other texts and columns stay as they are.
 
-    def cut(state: Column, span: Column) -> Column:
-        gap = F.substring(text, F.greatest(state.end, F.lit(0)) + 1, span.start - F.greatest(state.end, F.lit(0)))
-        head = F.when(span.start > state.end, F.concat(state.head, gap, F.lit(placeholder))).otherwise(state.head)
-        return F.struct(head.alias("head"), F.greatest(state.end, span.end).alias("end"))
-
-    start = F.struct(F.lit("").alias("head"), F.lit(-1).alias("end"))
-    redacted = F.aggregate("secrets", start, cut, lambda state: F.concat(state.head, F.substr(text, state.end + 1)))
-    cleaned = scanned.withColumn("text", F.when(F.size("secrets") > 0, redacted).otherwise(F.col("text")))
-    return cleaned.drop("secrets").withColumnRenamed(own, "secrets")
+    Spans that touch or overlap are one run. The work is linear in a text's length, however many secrets it holds.
+    """
+    redact = text_function(partial(_redact_texts, tagger=tagger, placeholder=placeholder), "string")
+    return docs.withColumn("text", F.coalesce(redact(whole_text()), "text"))
 
 
 def scan_texts(texts: pa.Array, tagger: Crf) -> pa.ListArray:
@@ -114,6 +106,19 @@ def scan_texts(texts: pa.Array, tagger: Crf) -> pa.ListArray:
     return pa.array(spans, _SPANS)
 
 
+def _redact_texts(texts: pa.Array, tagger: Crf, placeholder: str) -> pa.Array:
+    """The redacted texts. One without secrets gives null, so that it need not be sent back."""
+    spans, redacted = scan_texts(texts, tagger), [None] * len(texts)
+    for row in pc.indices_nonzero(spans.value_lengths()).to_pylist():
+        text, gaps, end = texts[row].as_py(), [], 0
+        for span in spans[row].as_py():
+            if span["start"] > end or not gaps:
+                gaps.append(text[end : span["start"]])
+            end = max(end, span["end"])
+        redacted[row] = placeholder.join([*gaps, text[end:]])
+    return pa.array(redacted, pa.string())
+
+
 def _matches(text: str) -> Iterator[tuple[SecretPattern, re.Match]]:
     for pattern in PATTERNS:
         for match in re.finditer(pattern.regex, text):

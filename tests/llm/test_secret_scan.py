@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -104,6 +105,13 @@ def test_redaction_takes_the_secrets_and_nothing_else(spark, tagger):
     assert [(row.text, row.secrets) for row in redacted.collect()] == [(text, "extra") for text in cases.values()] * 2
 
 
+def test_a_long_dump_of_credentials_is_redacted_line_by_line(spark, tagger):
+    chance = random.Random(3)
+    dump = "".join(f"é the token={chance.getrandbits(128):032x} and\n" for _ in range(40_000))
+    redacted = redact_secrets(documents(spark, [(1, dump)]), tagger).first().text
+    assert Counter(redacted.splitlines()) == {"é the [REDACTED] and": 40_000}
+
+
 def test_an_empty_table_still_gives_examples(spark, tagger):
     assert len(planted_examples(documents(spark, []), 10)) == 10
     assert with_secrets(documents(spark, []), tagger).collect() == []
