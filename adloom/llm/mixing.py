@@ -70,7 +70,18 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
         blocks = blocks.repartition(shuffle_partitions(docs.sparkSession), draw, block)
     numbers = F.sequence(F.col(block), F.least(last, F.col(block) + _COPIES_PER_BLOCK - 1))
     copies = blocks.withColumn("copy", F.explode(numbers)).withColumn("shuffle_key", F.xxhash64(draw, "copy"))
-    return copies.drop(key, draw, block).orderBy("shuffle_key")
+    return sort_by_hash(copies.drop(key, draw, block), "shuffle_key")
+
+
+def sort_by_hash(rows: DataFrame, key: str) -> DataFrame:
+    """Sort ``rows`` globally by a 64-bit hash.
+
+    Hashes are uniform, so equal ranges make even partitions. ``orderBy`` would compute all rows a second time only
+    to sample its bounds.
+    """
+    n_partitions = shuffle_partitions(rows.sparkSession)
+    partition = F.shiftright((F.shiftright(key, 32) + 2**31) * n_partitions, 32).cast("int")
+    return rows.repartitionById(n_partitions, partition).sortWithinPartitions(key)
 
 
 def poisson_quantile(mean: Column, probability: Column) -> Column:
