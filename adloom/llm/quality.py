@@ -7,7 +7,6 @@ keyword lists are far from the mix of every language, by Jensen-Shannon distance
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -19,6 +18,11 @@ from adloom.functions.evaluation import let, with_computed
 from adloom.llm import text_measures
 from adloom.llm.corpus import spare_name, whole_text
 from adloom.llm.text_measures import N_CHARACTER_CLASSES, SPACE_CLASS, class_counts, words_of
+from adloom.session import Setting
+from adloom.sources.workspace import keep_table
+
+# Up to this many references are put into the plan as a literal; more stay in a table and are joined.
+LITERAL_REFERENCES = Setting("spark.adloom.literalReferences", 500)
 
 _REFERENCES = "array<struct<lang: string, classes: array<double>, words: array<string>, word_shares: array<double>>>"
 
@@ -49,55 +53,59 @@ class QualityRule:
     min_histogram_words: int = 100
 
 
-def language_references(docs: DataFrame, n_words: int = 20, min_share: float = 0.002) -> list[LanguageReference]:
-    """Learn a reference from all documents of each ``lang``, null included, that has ``min_share`` of the non-empty
-    texts. There are thus at most ``1 / min_share``, and none for an empty table.
+def language_references(
+    docs: DataFrame, n_words: int = 20, min_texts: int = 10, min_words: int = 2000
+) -> list[LanguageReference] | DataFrame:
+    """Learn a reference from all documents of each ``lang``, null included, that has ``min_texts`` non-empty texts
+    and ``min_words`` words, however large the rest of the corpus is.
 
+    Returns a list, empty for an empty table, or a table of the same fields if there are over ``LITERAL_REFERENCES``.
     Class shares are medians over documents and common words hold only letters, so junk hardly moves a reference.
     Ties among words go by spelling.
     """
     texts = docs.where(F.col("text") != "").select(F.col("lang").cast("string"), whole_text().alias("text"))
-    counted = with_computed(texts, "counts", class_counts(F.col("text"))).withColumn("size", total(F.col("counts")))
-    # An exact median keeps a counter per distinct value, and rounding bounds their number.
-    shares = (F.rint(F.col("counts")[kind] / F.col("size") * 2000) for kind in range(N_CHARACTER_CLASSES))
-    languages = counted.groupBy("lang").agg(F.count("*").alias("n"), F.array(*map(F.median, shares)).alias("classes"))
-    classes = dict(languages.where(F.col("n") >= min_share * texts.count()).drop("n").collect())
-
-    has_reference = F.col("lang").isin([*classes]) | (F.col("lang").isNull() & F.lit(None in classes))
-    common = _common_words(texts.where(has_reference), n_words)
-    return [
-        LanguageReference(
-            lang,
-            [share / (sum(classes[lang]) or 1) for share in classes[lang]],
-            list(common[lang]),
-            [*common[lang].values(), max(1.0 - sum(common[lang].values()), 0.0)],
-        )
-        for lang in sorted(classes, key=repr)
-    ]
+    classes = _class_shares(texts, min_texts)
+    common = _common_words(texts, n_words, min_words).withColumnRenamed("lang", "label")
+    references = classes.join(common, F.col("lang").eqNullSafe(F.col("label"))).drop("label")
+    references = keep_table(references, "references")
+    if references.count() > LITERAL_REFERENCES.get(docs.sparkSession):
+        return references
+    return sorted((LanguageReference(*row) for row in references.collect()), key=lambda one: repr(one.lang))
 
 
 def with_quality(
-    docs: DataFrame, references: Sequence[LanguageReference], rule: QualityRule = QualityRule()
+    docs: DataFrame, references: Sequence[LanguageReference] | DataFrame, rule: QualityRule = QualityRule()
 ) -> DataFrame:
-    """Measure and judge each row's ``text``, without a shuffle.
+    """Measure and judge each row's ``text``, given its ``lang``. A list of references needs no shuffle.
 
     Adds, replacing columns of the same name: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``; ``reference_lang``, ``class_distance``, ``word_distance``; ``base_failed`` (too short or too
     repetitive) and ``kept``.
 
-    A text is compared with the reference whose common words it uses most (the last of equals), so a null or wrong
-    ``lang`` does no harm. A null text is empty and fails. A distance is null, and no reason to reject, if the text
-    is under its guard or there is no reference. Repeated rows are judged alike.
+    As ``lang`` may be wrong, a text is first compared with the reference whose common words it uses most (the last
+    of equals). That one can only accept it: otherwise the reference of its own ``lang`` decides. A distance is null,
+    and no reason to reject, if the text is under its guard or its ``lang`` has no reference; ``reference_lang`` then
+    still names the closest, if any. A null text is empty and fails. Repeated rows are judged alike.
     """
-    measures = spare_name(docs, "measures")
-    measured = with_computed(docs, measures, let(whole_text(), lambda text: _measures(text, references, rule)))
+    measures, own, closest = (spare_name(docs, name) for name in ("measures", "own", "closest"))
+    is_table = isinstance(references, DataFrame)
+    if is_table:
+        docs = _join_references(docs, references, own, closest)
+
+    def measure(text: Column, words: Column) -> Column:
+        pair = F.array(own, closest) if is_table else _look_up_references(words, references)
+        return let(pair, lambda pair: _measures(text, words, pair[0], pair[1], rule))
+
+    measured = with_computed(
+        docs, measures, let(whole_text(), lambda text: let(words_of(text), lambda words: measure(text, words)))
+    )
     found = F.col(measures)
     base_failed = (found.n_words < rule.min_words) | (
         100 * found.n_repeat_words > rule.max_repeated_percent * found.n_words
     )
     columns = {name: found[name] for name in measured.schema[measures].dataType.names if name != "diverges"}
     verdicts = {"base_failed": base_failed, "kept": ~base_failed & ~found.diverges}
-    return measured.withColumns(columns | verdicts).drop(measures)
+    return measured.withColumns(columns | verdicts).drop(measures, own, closest)
 
 
 def jensen_shannon_distance(counts: Column, size: Column, shares: Column) -> Column:
@@ -110,61 +118,78 @@ def jensen_shannon_distance(counts: Column, size: Column, shares: Column) -> Col
     return F.sqrt(F.greatest(total(terms, "double") / 2, F.lit(0.0)))
 
 
-def _common_words(texts: DataFrame, n_words: int) -> dict[str | None, dict[str, float]]:
-    """Each language's most frequent words with their shares. The empty word carries the count of all words."""
+def _class_shares(texts: DataFrame, min_texts: int) -> DataFrame:
+    """``lang`` and ``classes``, for the languages with enough texts."""
+    counted = with_computed(texts, "counts", class_counts(F.col("text"))).withColumn("size", total(F.col("counts")))
+    # An exact median keeps a counter per distinct value, and rounding bounds their number.
+    shares = (F.rint(F.col("counts")[kind] / F.col("size") * 2000) for kind in range(N_CHARACTER_CLASSES))
+    languages = counted.groupBy("lang").agg(F.count("*").alias("n"), F.array(*map(F.median, shares)).alias("medians"))
+    size = total(F.col("medians"), "double")
+    classes = F.transform("medians", lambda median: F.when(size > 0, median / size).otherwise(0.0))
+    return languages.where(F.col("n") >= min_texts).select("lang", classes.alias("classes"))
+
+
+def _common_words(texts: DataFrame, n_words: int, min_words: int) -> DataFrame:
+    """``lang``, ``words`` and ``word_shares``, for the languages with enough words.
+
+    The empty word carries the count of all words, and so ranks first.
+    """
     split = with_computed(texts, "words", words_of(F.col("text")))
     words = split.select("lang", F.size("words").alias("size"), F.explode(F.array_append("words", "")).alias("word"))
     is_total = F.col("word") == ""
     counts = words.groupBy("lang", "word").agg(F.sum(F.when(is_total, F.col("size")).otherwise(1)).alias("n"))
     eligible = counts.withColumn("n", F.when(F.col("word").rlike(r"^[\p{L}\p{M}]*\z"), F.col("n")).otherwise(0))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    leading = eligible.withColumn("rank", rank).where((F.col("rank") <= n_words + 1) & (F.col("n") > 0)).collect()
-    sizes, shares = {row.lang: row.n for row in leading if not row.word}, defaultdict(dict)
-    for row in sorted(leading, key=lambda row: row.rank):
-        if row.word:
-            shares[row.lang][row.word] = row.n / sizes[row.lang]
-    return shares
-
+    leading = eligible.withColumn("rank", rank).where((F.col("rank") <= n_words + 1) & (F.col("n") > 0))
+    ranked = leading.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("ranked"))
+    size, common = F.col("ranked")[0].n, F.slice("ranked", 2, n_words)
+    shares = F.transform(common.n, lambda n: n / size)
+    with_rest = F.array_append(shares, F.greatest(1 - total(shares, "double"), F.lit(0.0)))
+    return ranked.where(size >= min_words).select("lang", common.word.alias("words"), with_rest.alias("word_shares"))
 
-def _measures(text: Column, references: Sequence[LanguageReference], rule: QualityRule) -> Column:
-    vocabulary = sorted({word for reference in references for word in reference.words})
 
-    def measure(words: Column, classes: Column, common: Column, reference: Column) -> Column:
+def _measures(text: Column, words: Column, own: Column, closest: Column, rule: QualityRule) -> Column:
+    def measure(classes: Column) -> Column:
         n_words, n_chars = F.size(words).cast("long"), total(classes)
-        class_distance = _guarded_distance(classes, n_chars, reference.classes, rule.min_class_chars)
-        word_counts = _word_histogram(common, n_words, reference.words)
-        word_distance = _guarded_distance(word_counts, n_words, reference.word_shares, rule.min_histogram_words)
 
-        def report(distances: Column) -> Column:
-            odd_classes = _exceeds(distances[0], rule.max_class_distance, F.size(classes), n_words)
-            odd_words = _exceeds(distances[1], rule.max_word_distance, F.size(reference.word_shares), n_words)
+        def compared(reference: Column) -> Column:
+            class_distance = _guarded_distance(classes, n_chars, reference.classes, rule.min_class_chars)
+            word_counts = _word_histogram(words, n_words, reference.words)
+            word_distance = _guarded_distance(word_counts, n_words, reference.word_shares, rule.min_histogram_words)
+
+            def verdict(distances: Column) -> Column:
+                odd_classes = _exceeds(distances[0], rule.max_class_distance, F.size(classes), n_words)
+                odd_words = _exceeds(distances[1], rule.max_word_distance, F.size(reference.word_shares), n_words)
+                diverges = odd_classes | odd_words
+                return F.struct(reference.lang.alias("lang"), distances.alias("distances"), diverges.alias("diverges"))
+
+            return let(F.when(own.isNotNull(), F.array(class_distance, word_distance)), verdict)
+
+        def report(found: Column) -> Column:
             return F.struct(
                 n_words.alias("n_words"),
                 (n_chars - classes[SPACE_CLASS]).alias("word_chars"),
                 text_measures.n_symbols(text).cast("long").alias("n_symbols"),
                 text_measures.n_duplicate_lines(text).cast("long").alias("n_dup_lines"),
                 text_measures.n_repeated_words(words).cast("long").alias("n_repeat_words"),
-                reference.lang.alias("reference_lang"),
-                distances[0].alias("class_distance"),
-                distances[1].alias("word_distance"),
-                (odd_classes | odd_words).alias("diverges"),
+                found.lang.alias("reference_lang"),
+                found.distances[0].alias("class_distance"),
+                found.distances[1].alias("word_distance"),
+                found.diverges.alias("diverges"),
             )
 
-        return let(F.array(class_distance, word_distance), report)
-
-    def with_reference(words: Column, classes: Column) -> Column:
-        return let(
-            F.filter(words, lambda word: word.isin(vocabulary)),
-            lambda common: let(_best_reference(common, references), lambda best: measure(words, classes, common, best)),
-        )
+        first = compared(F.coalesce(closest, own))
+        return let(let(first, lambda first: F.when(first.diverges, compared(own)).otherwise(first)), report)
 
-    return let(words_of(text), lambda words: let(class_counts(text), lambda classes: with_reference(words, classes)))
+    return let(class_counts(text), measure)
 
 
-def _best_reference(common: Column, references: Sequence[LanguageReference]) -> Column:
-    """The reference in which the text's common words have the greatest share; null if there is none."""
+def _look_up_references(words: Column, references: Sequence[LanguageReference]) -> Column:
+    """The reference of the row's ``lang``, and that in which its words have the greatest share. Either may be null."""
+    listed = constant([asdict(one) for one in references], _REFERENCES)
+    vocabulary = sorted({word for reference in references for word in reference.words})
 
-    def choose(used: Column) -> Column:
+    def closest(used: Column) -> Column:
         def scored(reference: Column) -> Column:
             shares = F.zip_with(
                 reference.words,
@@ -173,13 +198,35 @@ def _best_reference(common: Column, references: Sequence[LanguageReference]) ->
             )
             return F.struct(total(shares, "double").alias("share"), reference.alias("reference"))
 
-        return F.array_max(F.transform(constant([asdict(one) for one in references], _REFERENCES), scored)).reference
+        return F.array_max(F.filter(F.transform(listed, scored), lambda one: one.share > 0)).reference
+
+    own = F.get(F.filter(listed, lambda reference: reference.lang.eqNullSafe(F.col("lang").cast("string"))), 0)
+    return F.array(own, let(F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary))), closest))
+
+
+def _join_references(docs: DataFrame, references: DataFrame, own: str, closest: str) -> DataFrame:
+    """Add the same two references from a table of any size. Texts are identified by SHA-256."""
+    key, digest = spare_name(docs, "digest"), F.unhex(F.sha2(whole_text(), 256))
+    whole = references.select(F.struct("lang", "classes", "words", "word_shares").alias(own))
+    common = references.select("lang", "word_shares", F.posexplode("words").alias("rank", "word"))
+    common = common.select("lang", "word", F.struct("rank", F.get("word_shares", "rank").alias("share")).alias("use"))
+
+    used = docs.select(digest.alias(key), F.explode(F.array_distinct(words_of(whole_text()))).alias("word"))
+    # Shares are added in the order of their ranks, so that rounding cannot decide a tie.
+    share = total(F.sort_array(F.collect_set("use")).share, "double")
+    scored = used.join(common, "word").groupBy(key, "lang").agg(share.alias("share"))
+    best = scored.groupBy(key).agg(F.max(F.struct("share", "lang")).lang.alias("lang"))
+
+    is_of_lang = F.col("lang").cast("string").eqNullSafe(F.col(own).lang)
+    chosen = best.join(whole, is_of_lang).select(key, F.col(own).alias(closest))
+    return docs.join(whole, is_of_lang, "left").withColumn(key, digest).join(chosen, key, "left").drop(key)
 
-    return let(F.array_distinct(common), choose)
 
+def _word_histogram(words: Column, n_words: Column, bins: Column) -> Column:
+    def count(common: Column) -> Column:
+        return F.transform(bins, lambda word: (F.size(common) - F.size(F.array_remove(common, word))).cast("long"))
 
-def _word_histogram(common: Column, n_words: Column, bins: Column) -> Column:
-    counts = F.transform(bins, lambda word: (F.size(common) - F.size(F.array_remove(common, word))).cast("long"))
+    counts = let(F.filter(words, lambda word: F.array_contains(bins, word)), count)
     return let(counts, lambda counts: F.concat(counts, F.array(n_words - total(counts))))
 
 

@@ -61,7 +61,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures and verdict, against references learned from the corpus."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return with_quality(docs.select("doc_id", "text"), language_references(docs)).drop("text")
+    return with_quality(docs.select("doc_id", "text", "lang"), language_references(docs)).drop("text", "lang")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import math
 import random
+import string
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from adloom.llm.quality import jensen_shannon_distance, language_references, with_quality
+from adloom.llm.quality import LITERAL_REFERENCES, jensen_shannon_distance, language_references, with_quality
 from adloom.llm.queries import document_quality
 from tests.llm.support import COMMON_WORDS, ODD_TEXTS, documents, prose, table, words_in
 from tests.support import assert_same_rows, load_table, shared_data
@@ -51,13 +52,49 @@ def test_prose_stays_whatever_its_label_and_junk_goes(spark):
     junk = [" ".join(words).upper(), " | ".join(words), "### ".join(words), " ".join(content)]
     docs = documents(spark, [(number, *row) for number, row in enumerate(clean + [(text, "en") for text in junk])])
 
-    references = language_references(docs, n_words=10, min_share=0.05)
+    references = language_references(docs, n_words=10)
     assert {one.lang: set(one.words) for one in references} == {lang: set(all_) for lang, all_ in COMMON_WORDS.items()}
     judged = with_quality(docs, references).orderBy("doc_id").collect()
     assert [row.kept for row in judged] == [True] * len(clean) + [False] * len(junk)
     assert [row.reference_lang for row in judged[len(clean) - 2 : len(clean)]] == ["de", "de"]
 
 
+def foreign_prose(chance: random.Random, n_words: int, shift: int) -> str:
+    """Prose of a language made up for the test, by rotating the alphabet."""
+    letters = string.ascii_lowercase
+    return prose(chance, n_words).translate(str.maketrans(letters, letters[shift:] + letters[:shift]))
+
+
+def test_a_rare_language_is_judged_by_its_own_reference_or_not_at_all(spark):
+    chance = random.Random(3)
+    rare = [(foreign_prose(chance, 300, 1), "rare") for _ in range(12)]
+    rows = [*rare, (rare[0][0].upper(), "rare"), (foreign_prose(chance, 300, 2) + " the", "lone")]
+    many = [(prose(chance, 12), "en") for _ in range(8000)]
+    docs = documents(spark, [(number, *row) for number, row in enumerate(rows + many)])
+
+    judged = with_quality(docs.where("lang != 'en'"), language_references(docs))
+    *clean, junk, lone = judged.orderBy("doc_id").collect()
+    assert {(row.kept, row.reference_lang) for row in clean} == {(True, "rare")}
+    assert (junk.kept, junk.reference_lang) == (False, "rare")
+    assert (lone.kept, lone.class_distance, lone.word_distance) == (True, None, None)
+
+
+def test_joined_references_judge_as_listed_ones_and_a_junk_reference_rejects_no_prose(spark, set_conf):
+    chance = random.Random(4)
+    clean = [(foreign_prose(chance, 250, shift), lang) for shift, lang in [*enumerate(["en", "b", None])] * 12]
+    clean += [clean[0], (foreign_prose(chance, 250, 1), "en"), (foreign_prose(chance, 250, 5), "lone")]
+    junk = [("the " * 250, "spam")] * 12 + [(text, "en") for text in (clean[0][0].upper(), *ODD_TEXTS)]
+    docs = documents(spark, [(number, *row) for number, row in enumerate(clean + junk)], "own closest digest")
+
+    listed = with_quality(docs, language_references(docs)).orderBy("doc_id").collect()
+    assert [row.kept for row in listed] == [True] * len(clean) + [False] * len(junk)
+    set_conf(LITERAL_REFERENCES.key, 2)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    references = language_references(docs)
+    assert references.count() == 4
+    assert with_quality(docs, references).orderBy("doc_id").collect() == listed
+
+
 def test_references_of_odd_and_empty_tables(spark):
     odd = documents(spark, enumerate(ODD_TEXTS))
     assert with_quality(odd, language_references(odd)).where("NOT kept").count() == len(ODD_TEXTS)
