@@ -1,8 +1,8 @@
 """Scoring documents under a probabilistic suffix tree that is learned from the corpus.
 
 Texts are encoded once, into blocks that each have their own word list. The corpus vocabulary stays a table of any
-size and is joined to those lists, so a word is shuffled once per block and not once per use. Only the tree's deeper
-levels are broadcast, and ``TreeRule.min_share`` bounds them.
+size and is joined to those lists, so a word is shuffled once per block and not once per use. Each deeper level of
+the tree is a table too, and is joined in the same way to the distinct sequences of each block.
 """
 
 from __future__ import annotations
@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 
 from adloom.llm.batches import Words, chunks, list_array, offsets_of, release_memory
 from adloom.llm.corpus import whole_text
-from adloom.llm.suffix_tree import SuffixTree, TreeRule
+from adloom.llm.suffix_tree import Root, TreeRule, deepen
 from adloom.session import configured
 from adloom.sources.workspace import Scratch, keep_table
 
 BLOCK_BYTES = 8_000_000
 
+_BATCH_ROWS = 100_000
 _BLOCKS = """doc_ids array<long>, held_out array<boolean>, lengths array<long>, words array<string>,
     train_counts array<long>, tokens binary"""
+_SEQUENCES = "block long, number int, context long, suffix long, n long"
 _SCORES = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double,
     score double"""
 # The token that closes every text is spelled as no word can be.
@@ -48,20 +50,27 @@ def score_documents(
     with configured(docs.sparkSession, _block_settings(block_bytes)), Scratch(docs.sparkSession) as scratch:
         blocks = scratch.save(_encode(texts, block_bytes), "blocks")
         uses = blocks.select(F.inline(F.arrays_zip("words", "train_counts"))).toDF("word", "n").where("n > 0")
-        vocabulary = scratch.save(uses.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
+        vocabulary = uses.groupBy("word").agg(F.sum("n").alias("n")).withColumn("id", F.monotonically_increasing_id())
+        vocabulary = scratch.save(vocabulary, "vocabulary")
+        root = Root(*vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first())
 
         entries = blocks.select("block", F.posexplode("words").alias("number", "word"))
-        known = entries.join(vocabulary.hint("shuffle_hash"), "word").groupBy("block")
-        known = scratch.save(known.agg(F.collect_list(F.struct("number", "n")).alias("known")), "known")
+        known = entries.join(vocabulary.hint("shuffle_hash"), "word")
+        known = known.withColumn("id", F.when(F.col("n") >= rule.min_count, F.col("id")).otherwise(-1))
+        known = scratch.save(_per_block(known, number0="number", id0="id", counts="n"), "known")
 
-        hashes = F.transform("words", lambda word: F.xxhash64(word))
-        hashed = blocks.withColumn("hashes", hashes).drop("words", "train_counts")
-        return keep_table(_score(hashed.join(known, "block", "left"), _grow(hashed, vocabulary, rule)), "scores")
+        tokens = blocks.drop("words", "train_counts").join(known, "block", "left")
+        return keep_table(_score(_grow(tokens, vocabulary, root, rule, scratch), root, rule.max_depth), "scores")
 
 
 @dataclass(frozen=True)
 class _Block:
-    """One row of the table of blocks."""
+    """One row of the table of blocks, with what has been looked up for it.
+
+    A block numbers its own words and, per depth, its own sequences. The list ``number<depth>`` names those that the
+    tree knows, in the order of ``id<depth>`` and ``probability<depth>``. The contexts in ``retained<depth>`` go with
+    ``scale<depth>``.
+    """
 
     row: pa.RecordBatch
 
@@ -78,17 +87,42 @@ class _Block:
     def tokens(self) -> np.ndarray:
         return np.frombuffer(self.row["tokens"][0].as_buffer(), np.int32)
 
-    def symbols(self, tree: SuffixTree) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's number in the tree, and whether it starts a text."""
-        is_first = np.zeros(len(self.tokens()), bool)
-        is_first[offsets_of(self.array("lengths"))[:-1]] = True
-        return tree.symbols(self.array("hashes"))[self.tokens()], is_first
-
-    def corpus_counts(self) -> np.ndarray:
-        """How often each token's word occurs in all training texts."""
-        known, counts = self.row["known"].flatten(), np.zeros(len(self.array("hashes")), np.int64)
-        counts[known.field("number").to_numpy()] = known.field("n").to_numpy()
-        return counts[self.tokens()]
+    def look_up(self, numbers: np.ndarray, keys: str, values: str, default: float) -> np.ndarray:
+        """The value listed for each of ``numbers``, or ``default`` for those not among ``keys``, such as -1."""
+        listed, found = self.array(keys), self.array(values)
+        table = np.full(max(numbers.max(initial=0), listed.max(initial=0)) + 2, default, found.dtype)
+        table[listed] = found
+        return table[numbers]
+
+    def before(self, values: np.ndarray) -> np.ndarray:
+        """The value of the token before each token, or -1 at the start of a text."""
+        shifted = np.roll(values, 1)
+        shifted[offsets_of(self.array("lengths"))[:-1]] = -1
+        return shifted
+
+    def walk(self, max_depth: int) -> list[np.ndarray]:
+        """For each depth from 0, the number of the sequence that ends with each token.
+
+        It is -1 where the sequence cannot be frequent, because its context or its suffix is not.
+        """
+        numbers = [self.tokens()]
+        for depth in range(max_depth):
+            suffixes = np.where(self.look_up(numbers[-1], f"number{depth}", f"id{depth}", -1) >= 0, numbers[-1], -1)
+            contexts = self.before(suffixes)
+            at = np.flatnonzero((contexts >= 0) & (suffixes >= 0))
+            keys = contexts[at].astype(np.int64) << 32 | suffixes[at]
+            numbers.append(np.full(len(suffixes), -1, np.int32))
+            numbers[-1][at] = np.unique(keys, return_inverse=True)[1]
+        return numbers
+
+    def probabilities(self, at_root: np.ndarray, max_depth: int) -> np.ndarray:
+        """The probability of each token in the longest retained state that is a suffix of the words before it."""
+        found, numbers = at_root, self.walk(max_depth)
+        for depth in range(1, max_depth + 1):
+            scales = self.look_up(self.before(numbers[depth - 1]), f"retained{depth}", f"scale{depth}", 1)
+            listed = self.look_up(numbers[depth], f"number{depth}", f"probability{depth}", -1)
+            found = np.where(listed >= 0, listed, found * scales)
+        return found
 
 
 def _block_settings(block_bytes: int) -> dict[str, str]:
@@ -121,53 +155,69 @@ def _encode(texts: DataFrame, block_bytes: int) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def _grow(blocks: DataFrame, vocabulary: DataFrame, rule: TreeRule) -> SuffixTree:
-    """Grow the tree by one level per pass over all training tokens."""
-    n_tokens, n_words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+def _per_block(entries: DataFrame, **lists: str) -> DataFrame:
+    """One row per block, with the given columns as lists in the same order."""
+    grouped = entries.groupBy("block").agg(F.collect_list(F.struct(*lists.values())).alias("entries"))
+    return grouped.select("block", *(F.col("entries")[column].alias(name) for name, column in lists.items()))
+
 
-    def frequent(counts: DataFrame) -> list[np.ndarray]:
-        table = counts.where(F.col("n") >= rule.least_count(n_tokens)).toArrow().sort_by("key")
-        return [table["key"].to_numpy(), table["n"].to_numpy()]
+def _grow(blocks: DataFrame, vocabulary: DataFrame, root: Root, rule: TreeRule, scratch: Scratch) -> DataFrame:
+    """Grow the tree level by level, and add to each block the part of it that the block's texts reach."""
+    level = vocabulary.where(F.col("n") >= rule.min_count).withColumn("probability", root.probabilities(F.col("n")))
+    for depth in range(1, rule.max_depth + 1):
+        sequences = _distinct_sequences(blocks, depth)
+        level, retained = deepen(level, sequences.where("n > 0"), rule, scratch, f"level{depth}")
 
-    tree = SuffixTree(n_tokens, n_words).with_words(*frequent(vocabulary.select(F.xxhash64("word").alias("key"), "n")))
-    for _ in range(rule.max_depth):
-        keys, counts = frequent(_count_longer_sequences(blocks, tree))
-        if not len(keys):
-            break
-        tree = tree.deepened(keys, counts, rule)
-    return tree
+        known = sequences.drop("n").join(level.hint("shuffle_hash"), ["context", "suffix"])
+        known = _per_block(known, **{f"{name}{depth}": name for name in ("number", "id", "probability")})
+        contexts = blocks.select("block", F.inline(F.arrays_zip(f"number{depth - 1}", f"id{depth - 1}")))
+        scales = contexts.toDF("block", "number", "context").where("context >= 0")
+        scales = scales.join(retained.hint("shuffle_hash"), "context")
+        scales = _per_block(scales, **{f"retained{depth}": "number", f"scale{depth}": "scale"})
+        for name, lists in (("known", known), ("scales", scales)):
+            blocks = blocks.join(scratch.save(lists, f"{name}{depth}"), "block", "left")
+    return blocks
 
 
-def _count_longer_sequences(blocks: DataFrame, tree: SuffixTree) -> DataFrame:
-    shared = blocks.sparkSession.sparkContext.broadcast(tree)
+def _distinct_sequences(blocks: DataFrame, depth: int) -> DataFrame:
+    """Each block's sequences of ``depth + 1`` words that could be frequent, with their uses in training texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _Block.each(batches):
-            symbols, is_first = block.symbols(shared.value)
+            *_, shorter, numbers = block.walk(depth)
+            ids = block.look_up(shorter, f"number{depth - 1}", f"id{depth - 1}", -1)
+            at, ends = np.flatnonzero(numbers >= 0), np.zeros(numbers.max() + 1, np.int64)
+            ends[numbers[at]] = at
             trains = np.repeat(~block.array("held_out"), block.array("lengths"))
-            keys = shared.value.longer_sequences(symbols[trains], is_first[trains])
-            yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "n"])
-
-    return blocks.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+            sequences = pa.table(
+                {
+                    "block": np.full(len(ends), block.row["block"][0].as_py()),
+                    "number": np.arange(len(ends), dtype=np.int32),
+                    "context": ids[ends - 1],
+                    "suffix": ids[ends],
+                    "n": np.bincount(numbers[at[trains[at]]], minlength=len(ends)),
+                }
+            )
+            yield from sequences.to_batches(_BATCH_ROWS)
 
+    known = (f"{name}{shorter}" for shorter in range(depth) for name in ("number", "id"))
+    return blocks.select("block", "held_out", "lengths", "tokens", *known).mapInArrow(count, _SEQUENCES)
 
-def _score(blocks: DataFrame, tree: SuffixTree) -> DataFrame:
-    shared = blocks.sparkSession.sparkContext.broadcast(tree)
 
+def _score(blocks: DataFrame, root: Root, max_depth: int) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for block in _Block.each(batches):
-            counts, lengths = block.corpus_counts(), block.array("lengths")
-            starts = offsets_of(lengths)[:-1]
+            counts, lengths = block.look_up(block.tokens(), "number0", "counts", 0), block.array("lengths")
+            at_root, starts = root.probabilities(counts), offsets_of(lengths)[:-1]
             yield pa.record_batch(
                 {
                     "doc_id": block.row["doc_ids"].flatten(),
                     "held_out": block.array("held_out"),
                     "n_tokens": lengths,
                     "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-                    "train_tokens": np.full(len(lengths), model.n_tokens),
-                    "base_score": np.add.reduceat(np.log10(model.root_probabilities(counts)), starts),
-                    "score": np.add.reduceat(np.log10(model.probabilities(counts, *block.symbols(model))), starts),
+                    "train_tokens": np.full(len(lengths), root.n_tokens),
+                    "base_score": np.add.reduceat(np.log10(at_root), starts),
+                    "score": np.add.reduceat(np.log10(block.probabilities(at_root, max_depth)), starts),
                 }
             )
 

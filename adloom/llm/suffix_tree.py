@@ -1,4 +1,4 @@
-"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), as arrays that a task can score with.
+"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), as tables of any size.
 
 The root predicts by the counts of the whole vocabulary. Deeper states are sequences of frequent words. Such a state
 has smoothed probabilities for the words that often follow it, and shares the rest among all other words as its
@@ -7,13 +7,13 @@ parent does. The parent of a state is the state without its oldest word.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from adloom.sources.workspace import Scratch
 
 # Added to the count of every word, and of the one unknown word, at the root.
 _PSEUDO_COUNT = 0.1
@@ -23,115 +23,53 @@ _PSEUDO_COUNT = 0.1
 class TreeRule:
     """Which contexts a tree retains and how it smooths them.
 
-    A sequence is frequent if it has ``min_count`` occurrences and ``min_share`` of all tokens. There are thus at
-    most ``1 / min_share`` of each length, which bounds the tree at any corpus size. A context is retained if its
+    A sequence is frequent if it has ``min_count`` occurrences, at any corpus size. A context is retained if its
     count times its Kullback-Leibler divergence from its parent exceeds ``min_gain`` nats per probability that it
     sets. Counts lose ``discount`` and are drawn towards the parent by ``prior_weight`` imagined occurrences.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-6
     min_count: int = 4
     min_gain: float = 2.0
     discount: float = 0.75
     prior_weight: float = 10.0
 
-    def least_count(self, n_tokens: int) -> int:
-        return max(self.min_count, math.ceil(self.min_share * n_tokens))
-
 
 @dataclass(frozen=True)
-class Level:
-    """The frequent sequences of one length, each a context (a sequence of the level before) and a next word.
-
-    ``keys`` ascend, and a sequence's number is its place in them. ``suffixes`` numbers each sequence without its
-    oldest word, and ``probabilities`` are those of its last word. ``retained`` and ``rest_scale`` are per context.
-    """
-
-    keys: np.ndarray
-    counts: np.ndarray
-    probabilities: np.ndarray
-    suffixes: np.ndarray | None = None
-    retained: np.ndarray | None = None
-    rest_scale: np.ndarray | None = None
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """``levels[0]`` holds the frequent words, keyed by hash, and ``levels[d]`` the contexts of ``d`` words."""
+class Root:
+    """The state without a context, learned from ``n_tokens`` uses of ``n_words`` words."""
 
     n_tokens: int
     n_words: int
-    levels: tuple[Level, ...] = ()
 
-    def root_probabilities(self, counts: np.ndarray) -> np.ndarray:
+    def probabilities(self, counts: np.ndarray | Column) -> np.ndarray | Column:
         return (counts + _PSEUDO_COUNT) / (self.n_tokens + _PSEUDO_COUNT * (self.n_words + 1))
 
-    def with_words(self, hashes: np.ndarray, counts: np.ndarray) -> SuffixTree:
-        return replace(self, levels=(Level(hashes, counts, self.root_probabilities(counts)),))
-
-    def deepened(self, keys: np.ndarray, counts: np.ndarray, rule: TreeRule) -> SuffixTree:
-        """Add the frequent sequences that are one word longer, and test their contexts."""
-        shorter = self.levels[-1]
-        contexts, words = np.divmod(keys, self._radix)
-        suffixes = words
-        if shorter.suffixes is not None:
-            suffixes = np.searchsorted(shorter.keys, shorter.suffixes[contexts] * self._radix + words)
-
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(contexts, values, len(shorter.keys))
-
-        inherited = shorter.probabilities[suffixes]
-        own = (counts - rule.discount + rule.prior_weight * inherited) / (shorter.counts[contexts] + rule.prior_weight)
-        rest = 1 - per_context(own)
-        rest_scale = rest / (1 - per_context(inherited))
-        divergence = per_context(own * np.log(own / inherited)) + rest * np.log(rest_scale)
-        retained = shorter.counts * divergence > rule.min_gain * per_context(None)
-        level = Level(keys, counts, np.where(retained[contexts], own, inherited), suffixes, retained, rest_scale)
-        return replace(self, levels=(*self.levels, level))
-
-    def symbols(self, hashes: np.ndarray) -> np.ndarray:
-        """The number of each word among the frequent ones, or -1."""
-        return _find(hashes, self.levels[0].keys)
-
-    def longer_sequences(self, symbols: np.ndarray, is_first: np.ndarray) -> np.ndarray:
-        """The key of each occurrence of a sequence that the next level could hold: both its ends are frequent."""
-        nodes = symbols
-        for _, _, nodes in self._walk(symbols, is_first):
-            pass
-        return self._keys(_before(nodes, is_first), nodes, symbols)[1]
-
-    def probabilities(self, counts: np.ndarray, symbols: np.ndarray, is_first: np.ndarray) -> np.ndarray:
-        """The probability of each token in the longest retained state that is a suffix of the words before it."""
-        found = self.root_probabilities(counts)
-        for level, contexts, nodes in self._walk(symbols, is_first):
-            at = np.flatnonzero((contexts >= 0) & level.retained[contexts])
-            shared_out = found[at] * level.rest_scale[contexts[at]]
-            found[at] = np.where(nodes[at] >= 0, level.probabilities[nodes[at]], shared_out)
-        return found
-
-    @property
-    def _radix(self) -> np.int64:
-        return np.int64(len(self.levels[0].keys))
-
-    def _walk(self, symbols: np.ndarray, is_first: np.ndarray) -> Iterator[tuple[Level, np.ndarray, np.ndarray]]:
-        """For each depth, the context before each token and the sequence that ends with it; -1 where not frequent."""
-        nodes = symbols
-        for level in self.levels[1:]:
-            contexts = _before(nodes, is_first)
-            at, keys = self._keys(contexts, nodes, symbols)
-            nodes = np.full(len(symbols), -1, np.int32)
-            nodes[at] = _find(keys, level.keys)
-            yield level, contexts, nodes
-
-    def _keys(self, contexts: np.ndarray, suffixes: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.flatnonzero((contexts >= 0) & (suffixes >= 0))
-        return at, contexts[at] * self._radix + symbols[at]
-
-
-def _before(nodes: np.ndarray, is_first: np.ndarray) -> np.ndarray:
-    return np.where(is_first, -1, np.roll(nodes, 1))
-
-
-def _find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    return pc.index_in(pa.array(values), pa.array(among)).fill_null(-1).to_numpy()
+
+def deepen(
+    shorter: DataFrame, counts: DataFrame, rule: TreeRule, scratch: Scratch, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Make the level after ``shorter`` from partial ``counts`` (``context``, ``suffix``, ``n``), and test its contexts.
+
+    A level holds the frequent sequences of one length: ``id``, ``n`` and the ``probability`` of the last word. Its
+    keys are ids in the level before: ``context`` lacks the last word and ``suffix`` the oldest. Returns the level
+    and the retained contexts, as ``context`` and the ``scale`` of the probabilities that they do not set.
+    """
+    n, context_n, own, inherited = map(F.col, ("n", "context_n", "own", "inherited"))
+    frequent = counts.groupBy("context", "suffix").agg(F.sum(n).alias("n")).where(n >= rule.min_count)
+    contexts = shorter.select(F.col("id").alias("context"), n.alias("context_n"))
+    suffixes = shorter.select(F.col("id").alias("suffix"), F.col("probability").alias("inherited"))
+    smoothed = (n - rule.discount + rule.prior_weight * inherited) / (context_n + rule.prior_weight)
+    sequences = frequent.join(suffixes, "suffix").join(contexts, "context")
+    sequences = sequences.withColumns({"own": smoothed, "id": F.monotonically_increasing_id()})
+    sequences = scratch.save(sequences, f"{name}-sequences")
+
+    rest = 1 - F.sum(own)
+    scale = rest / (1 - F.sum(inherited))
+    divergence = F.sum(own * F.log(own / inherited)) + rest * F.log(scale)
+    is_retained = F.max(context_n) * divergence > rule.min_gain * F.count("*")
+    tested = sequences.groupBy("context").agg(scale.alias("scale"), is_retained.alias("is_retained"))
+    retained = scratch.save(tested.where("is_retained").drop("is_retained"), f"{name}-contexts")
+
+    probability = F.when(F.col("scale").isNotNull(), own).otherwise(inherited).alias("probability")
+    return sequences.join(retained, "context", "left").select("context", "suffix", "id", n, probability), retained

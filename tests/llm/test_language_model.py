@@ -38,7 +38,7 @@ def brute_force(rows: list[tuple], rule: TreeRule) -> list[tuple]:
         own = {
             word: (n - rule.discount + rule.prior_weight * parent[word]) / (seen.total() + rule.prior_weight)
             for word, n in seen.items()
-            if n >= rule.least_count(counts.total())
+            if n >= rule.min_count
         }
         scale = (1 - sum(own.values())) / (1 - sum(parent[word] for word in own))
         full = {word: own.get(word, scale * share) for word, share in parent.items()}
@@ -69,6 +69,17 @@ def test_scores_equal_brute_force_and_beat_the_root_on_held_out_texts(spark):
     assert sum(row.score for row in unseen) > 0.8 * sum(row.base_score for row in unseen)
 
 
+def test_a_context_seen_four_times_predicts_among_millions_of_tokens(spark):
+    rows = list(enumerate(["p q r s"] * 5 + ["z " * 100_000] * 45))
+    scores = score_documents(documents(spark, rows), F.col("doc_id") == 0)
+    unseen = scores.where("held_out").first()
+    assert unseen.train_tokens > 4_000_000
+    word, end = ((n + 0.1) / (unseen.train_tokens + 0.7) for n in (4, 49))
+    # One word foretells the next, so longer contexts gain too little to be retained.
+    followers = [(4 - 0.75 + 10 * at_root) / (4 + 10) for at_root in (word, word, word, end)]
+    assert unseen.score == pytest.approx(math.log10(word * math.prod(followers)))
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     assert_same_rows(score_documents(documents(spark, [(1, "a b")]), F.lit(True)), [(1, True, 3, 0, 0, 0.0, 0.0)])
     assert score_documents(documents(spark, []), F.lit(False)).collect() == []
