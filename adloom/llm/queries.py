@@ -86,10 +86,15 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing_manifest(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack ``docs``, with a checksum in place of each piece's ids. The folder defaults to ``$TOKENIZER_DIR``."""
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of ``docs``, in pieces that fit a sequence. The folder defaults to ``$TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = token_pieces(docs, TokenizerFile(path, END_ID, by_word=True), SEQUENCE_TOKENS)
+    return token_pieces(docs, TokenizerFile(path, END_ID, by_word=True), SEQUENCE_TOKENS)
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack ``docs``, with a checksum in place of each piece's ids."""
+    pieces = document_pieces(docs, tokenizer_dir)
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return place_pieces(digests, SEQUENCE_TOKENS)
 

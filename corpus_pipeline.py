@@ -1,4 +1,4 @@
-"""From raw documents to a manifest of packed training sequences.
+"""From raw documents to token ids, each piece with its place in a packed training sequence.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns of ``documents``.
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from adloom.llm.corpus import read_corpus_table
 from adloom.llm.mixing import mix_sources
 from adloom.llm.near_duplicates import drop_near_duplicates
+from adloom.llm.packing import place_pieces
 from adloom.llm.quality import language_references, with_quality
-from adloom.llm.queries import MIXTURE, packing_manifest
+from adloom.llm.queries import MIXTURE, SEQUENCE_TOKENS, document_pieces
 from adloom.llm.secret_scan import fit_tagger, planted_examples, redact_secrets
 from adloom.sources.workspace import output_folder, save_table
 
@@ -42,8 +43,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, copies and empty texts included, into sequences."""
-    return packing_manifest(docs)
+    """Place the tokens of every row, copies and empty texts included, into sequences. Pieces keep their ``ids``."""
+    return place_pieces(document_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -6,7 +6,9 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from adloom.llm.queries import SEQUENCE_TOKENS
 from tests.llm.support import ODD_TEXTS, documents, edited, prose
+from tests.llm.test_packing import expected_pieces
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -38,6 +40,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(row.doc_id for row in packed if row.start == 0) == copies
 
 
+def test_packed_pieces_hold_every_token_id(spark):
+    rows = list(enumerate([prose(random.Random(2), 3000), *ODD_TEXTS])) * 2
+    packed = corpus_pipeline.pack(spark, documents(spark, rows), "").collect()
+    pieces = Counter((row.doc_id, row.start, row.length, row.doc_tokens, bytes(row.ids)) for row in packed)
+    assert pieces == Counter(expected_pieces(rows, SEQUENCE_TOKENS))
+    places = [(row.sequence_id, row.offset + at) for row in packed for at in range(row.length)]
+    assert len(set(places)) == len(places) and max(at for _, at in places) < SEQUENCE_TOKENS
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
