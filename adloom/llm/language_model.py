@@ -2,13 +2,16 @@
 
 Texts are encoded once, into blocks that each have their own word list. The corpus vocabulary stays a table of any
 size and is joined to those lists, so a word is shuffled once per block and not once per use. Each deeper level of
-the tree is a table too, and is joined in the same way to the distinct sequences of each block.
+the tree is a table too. A block has nearly as many distinct sequences as tokens, so these are shuffled in parcels:
+each goes to the shard that its hash names, is counted there, and comes back only if it is frequent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +19,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.llm.batches import Words, chunks, list_array, offsets_of, release_memory
+from adloom.llm.batches import Words, chunks, list_array, offsets_of, release_memory, scramble
 from adloom.llm.corpus import whole_text
+from adloom.llm.parcels import pack, pack_by, unpack
 from adloom.llm.suffix_tree import Root, TreeRule, deepen
 from adloom.session import configured
 from adloom.sources.workspace import Scratch, keep_table
 
 BLOCK_BYTES = 8_000_000
 
-_BATCH_ROWS = 100_000
+# A shard stands for one token per this many bytes of a block, so that both take about as much memory.
+_BYTES_PER_SHARD_TOKEN = 4
+# Blocks are scored in this many turns, so that only a part of their probabilities is on disk at a time.
+_SCORING_TURNS = 3
 _BLOCKS = """doc_ids array<long>, held_out array<boolean>, lengths array<long>, words array<string>,
     train_counts array<long>, tokens binary"""
-_SEQUENCES = "block long, number int, context long, suffix long, n long"
+_TO_SHARD = "shard long, parcel binary, block long"
+_TO_BLOCK = "block long, parcel binary"
+# A shard returns a parcel for each block, and a row for each frequent sequence.
+_COUNTED = f"{_TO_BLOCK}, shard long, context long, suffix long, n long, id long"
 _SCORES = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double,
     score double"""
 # The token that closes every text is spelled as no word can be.
@@ -59,39 +69,50 @@ def score_documents(
         known = known.withColumn("id", F.when(F.col("n") >= rule.min_count, F.col("id")).otherwise(-1))
         known = scratch.save(_per_block(known, number0="number", id0="id", counts="n"), "known")
 
-        tokens = blocks.drop("words", "train_counts").join(known, "block", "left")
-        return keep_table(_score(_grow(tokens, vocabulary, root, rule, scratch), root, rule.max_depth), "scores")
+        n_tokens = blocks.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0] or 0
+        n_shards = n_tokens * _BYTES_PER_SHARD_TOKEN // block_bytes + 1
+        tokens = blocks.drop("words", "train_counts")
+        levels = _grow(tokens, _word_parcels(known, "id0"), vocabulary, root, rule, n_shards, scratch)
+        n_turns, scores = min(_SCORING_TURNS, n_shards), []
+        for turn in range(n_turns):
+            is_due = F.pmod(F.xxhash64("block"), F.lit(n_turns)) == turn
+            lists = [_fetch(level, is_due, n_shards) for level in levels]
+            lists.append(_word_parcels(known.where(is_due), "counts"))
+            scores.append(keep_table(_score(tokens.where(is_due), lists, root, rule.max_depth), "scores"))
+        return reduce(DataFrame.union, scores)
+
+
+class _Level(NamedTuple):
+    """The ids that each block has ``reached``, in parcels by shard, and the ``probability`` and ``scale`` of ids."""
+
+    depth: int
+    reached: DataFrame
+    values: DataFrame
 
 
 @dataclass(frozen=True)
 class _Block:
-    """One row of the table of blocks, with what has been looked up for it.
+    """One row of the table of blocks, with the ``parcels`` that have been looked up for it.
 
-    A block numbers its own words and, per depth, its own sequences. The list ``number<depth>`` names those that the
-    tree knows, in the order of ``id<depth>`` and ``probability<depth>``. The contexts in ``retained<depth>`` go with
-    ``scale<depth>``.
+    A block numbers its own words and, per depth, its own sequences. Parcels pair these numbers with values, and
+    belong to a named list: ``counts`` of words, ``id<depth>`` in the tree, the ``probability<depth>`` that a retained
+    context sets, and the ``scale<depth>`` of a sequence that is such a context.
     """
 
-    row: pa.RecordBatch
-
-    @classmethod
-    def each(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
-        for batch in batches:
-            for number in range(len(batch)):
-                yield cls(batch.slice(number, 1))
-                release_memory()
+    row: pa.Table
+    parcels: pa.Table
 
     def array(self, name: str) -> np.ndarray:
-        return self.row[name].flatten().to_numpy(zero_copy_only=False)
+        return pc.list_flatten(self.row[name]).to_numpy()
 
     def tokens(self) -> np.ndarray:
-        return np.frombuffer(self.row["tokens"][0].as_buffer(), np.int32)
+        return unpack(self.row["tokens"], 1)[0][0]
 
-    def look_up(self, numbers: np.ndarray, keys: str, values: str, default: float) -> np.ndarray:
-        """The value listed for each of ``numbers``, or ``default`` for those not among ``keys``, such as -1."""
-        listed, found = self.array(keys), self.array(values)
-        table = np.full(max(numbers.max(initial=0), listed.max(initial=0)) + 2, default, found.dtype)
-        table[listed] = found
+    def look_up(self, numbers: np.ndarray, name: str, default: float) -> np.ndarray:
+        """The value in the list ``name`` for each of ``numbers``, or else ``default``, which also gives the type."""
+        (listed, found), _ = unpack(self.parcels["parcel"].filter(pc.equal(self.parcels["list"], name)), 2)
+        table = np.full(max(numbers.max(initial=0), listed.max(initial=0)) + 2, default)
+        table[listed] = found.view(table.dtype)
         return table[numbers]
 
     def before(self, values: np.ndarray) -> np.ndarray:
@@ -107,7 +128,7 @@ class _Block:
         """
         numbers = [self.tokens()]
         for depth in range(max_depth):
-            suffixes = np.where(self.look_up(numbers[-1], f"number{depth}", f"id{depth}", -1) >= 0, numbers[-1], -1)
+            suffixes = np.where(self.look_up(numbers[-1], f"id{depth}", -1) >= 0, numbers[-1], -1)
             contexts = self.before(suffixes)
             at = np.flatnonzero((contexts >= 0) & (suffixes >= 0))
             keys = contexts[at].astype(np.int64) << 32 | suffixes[at]
@@ -119,8 +140,8 @@ class _Block:
         """The probability of each token in the longest retained state that is a suffix of the words before it."""
         found, numbers = at_root, self.walk(max_depth)
         for depth in range(1, max_depth + 1):
-            scales = self.look_up(self.before(numbers[depth - 1]), f"retained{depth}", f"scale{depth}", 1)
-            listed = self.look_up(numbers[depth], f"number{depth}", f"probability{depth}", -1)
+            scales = self.look_up(self.before(numbers[depth - 1]), f"scale{depth - 1}", 1.0)
+            listed = self.look_up(numbers[depth], f"probability{depth}", -1.0)
             found = np.where(listed >= 0, listed, found * scales)
         return found
 
@@ -148,7 +169,7 @@ def _encode(texts: DataFrame, block_bytes: int) -> DataFrame:
                     "train_counts": np.bincount(tokens[trains], minlength=len(words.vocabulary) + 1),
                 }
                 lists = {name: list_array(values, [len(values)]) for name, values in arrays.items()}
-                yield pa.record_batch(lists | {"tokens": [tokens.tobytes()]})
+                yield pa.record_batch(lists | {"tokens": [pack(tokens)]})
                 release_memory()
 
     blocks = texts.toDF("doc_id", "held_out", "text").mapInArrow(encode, _BLOCKS)
@@ -161,64 +182,157 @@ def _per_block(entries: DataFrame, **lists: str) -> DataFrame:
     return grouped.select("block", *(F.col("entries")[column].alias(name) for name, column in lists.items()))
 
 
-def _grow(blocks: DataFrame, vocabulary: DataFrame, root: Root, rule: TreeRule, scratch: Scratch) -> DataFrame:
-    """Grow the tree level by level, and add to each block the part of it that the block's texts reach."""
+def _word_parcels(known: DataFrame, name: str) -> DataFrame:
+    """One of the lists about each block's words, as a parcel."""
+
+    def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, *lists in zip(*batch.columns):
+                numbers, values = (one.values.to_numpy() for one in lists)
+                order = np.argsort(numbers)
+                yield pa.record_batch({"block": [block], "parcel": [pack(numbers[order], values[order])]})
+
+    return known.select("block", "number0", name).mapInArrow(wrap, _TO_BLOCK).withColumn("list", F.lit(name))
+
+
+def _map_blocks(
+    blocks: DataFrame, lists: Sequence[DataFrame], function: Callable[[_Block], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``function`` to each block, together with its parcels of ``lists``."""
+
+    def apply(row: pa.Table, parcels: pa.Table) -> pa.Table:
+        result = function(_Block(row, parcels))
+        release_memory()
+        return result
+
+    named = (parcels.select("block", "parcel", "list") for parcels in lists)
+    return blocks.groupBy("block").cogroup(reduce(DataFrame.union, named).groupBy("block")).applyInArrow(apply, schema)
+
+
+def _grow(
+    blocks: DataFrame,
+    word_ids: DataFrame,
+    vocabulary: DataFrame,
+    root: Root,
+    rule: TreeRule,
+    n_shards: int,
+    scratch: Scratch,
+) -> list[_Level]:
+    """Grow the tree level by level, and list for each block the part of it that the block's texts reach."""
     level = vocabulary.where(F.col("n") >= rule.min_count).withColumn("probability", root.probabilities(F.col("n")))
+    absent = F.lit(None).cast("double")
+    ids, levels = [word_ids], []
+    reached = scratch.save(_by_shard(word_ids, n_shards), "word-ids")
+    own = level.select("id", absent.alias("probability"), absent.alias("scale")).limit(0)
     for depth in range(1, rule.max_depth + 1):
-        sequences = _distinct_sequences(blocks, depth)
-        level, retained = deepen(level, sequences.where("n > 0"), rule, scratch, f"level{depth}")
+        counted = _count_sequences(_distinct_sequences(blocks, ids, depth, n_shards), rule.min_count, n_shards)
+        counted = scratch.save(counted.withColumn("is_parcel", F.isnotnull("parcel")), f"counted{depth}", "is_parcel")
+        frequent = counted.where("NOT is_parcel").select("context", "suffix", "n", "id")
+        level, retained = deepen(level, frequent, rule, scratch, f"level{depth}")
 
-        known = sequences.drop("n").join(level.hint("shuffle_hash"), ["context", "suffix"])
-        known = _per_block(known, **{f"{name}{depth}": name for name in ("number", "id", "probability")})
-        contexts = blocks.select("block", F.inline(F.arrays_zip(f"number{depth - 1}", f"id{depth - 1}")))
-        scales = contexts.toDF("block", "number", "context").where("context >= 0")
-        scales = scales.join(retained.hint("shuffle_hash"), "context")
-        scales = _per_block(scales, **{f"retained{depth}": "number", f"scale{depth}": "scale"})
-        for name, lists in (("known", known), ("scales", scales)):
-            blocks = blocks.join(scratch.save(lists, f"{name}{depth}"), "block", "left")
-    return blocks
+        levels.append(_Level(depth - 1, reached, own.union(retained.select("context", absent, "scale"))))
+        reached = counted.where("is_parcel").select("shard", "block", "parcel")
+        own = scratch.save(level.where("is_own").select("id", "probability"), f"own{depth}").withColumn("scale", absent)
+        ids.append(reached.withColumn("list", F.lit(f"id{depth}")))
+    return [*levels, _Level(rule.max_depth, reached, own)]
 
 
-def _distinct_sequences(blocks: DataFrame, depth: int) -> DataFrame:
-    """Each block's sequences of ``depth + 1`` words that could be frequent, with their uses in training texts."""
+def _by_shard(word_ids: DataFrame, n_shards: int) -> DataFrame:
+    """Split each block's parcel of word ids by shard. An id lies in the shard that its remainder names."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _Block.each(batches):
-            *_, shorter, numbers = block.walk(depth)
-            ids = block.look_up(shorter, f"number{depth - 1}", f"id{depth - 1}", -1)
-            at, ends = np.flatnonzero(numbers >= 0), np.zeros(numbers.max() + 1, np.int64)
-            ends[numbers[at]] = at
-            trains = np.repeat(~block.array("held_out"), block.array("lengths"))
-            sequences = pa.table(
-                {
-                    "block": np.full(len(ends), block.row["block"][0].as_py()),
-                    "number": np.arange(len(ends), dtype=np.int32),
-                    "context": ids[ends - 1],
-                    "suffix": ids[ends],
-                    "n": np.bincount(numbers[at[trains[at]]], minlength=len(ends)),
-                }
-            )
-            yield from sequences.to_batches(_BATCH_ROWS)
-
-    known = (f"{name}{shorter}" for shorter in range(depth) for name in ("number", "id"))
-    return blocks.select("block", "held_out", "lengths", "tokens", *known).mapInArrow(count, _SEQUENCES)
-
-
-def _score(blocks: DataFrame, root: Root, max_depth: int) -> DataFrame:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _Block.each(batches):
-            counts, lengths = block.look_up(block.tokens(), "number0", "counts", 0), block.array("lengths")
-            at_root, starts = root.probabilities(counts), offsets_of(lengths)[:-1]
-            yield pa.record_batch(
-                {
-                    "doc_id": block.row["doc_ids"].flatten(),
-                    "held_out": block.array("held_out"),
-                    "n_tokens": lengths,
-                    "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-                    "train_tokens": np.full(len(lengths), root.n_tokens),
-                    "base_score": np.add.reduceat(np.log10(at_root), starts),
-                    "score": np.add.reduceat(np.log10(block.probabilities(at_root, max_depth)), starts),
-                }
-            )
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            entries, _ = unpack(row["parcel"], 2)
+            numbers, ids = entries[:, entries[1] >= 0]
+            parcels = pack_by("shard", ids % n_shards, numbers, ids)
+            yield from parcels.append_column("block", pa.repeat(row["block"][0], len(parcels))).to_batches()
+
+    return word_ids.mapInArrow(split, _TO_SHARD)
+
+
+def _distinct_sequences(blocks: DataFrame, ids: Sequence[DataFrame], depth: int, n_shards: int) -> DataFrame:
+    """Each block's sequences of ``depth + 1`` words that could be frequent, with their uses in training texts."""
 
-    return blocks.mapInArrow(score, _SCORES)
+    def count(block: _Block) -> pa.Table:
+        *_, shorter, numbers = block.walk(depth)
+        shorter_ids = block.look_up(shorter, f"id{depth - 1}", -1)
+        at, ends = np.flatnonzero(numbers >= 0), np.zeros(numbers.max() + 1, np.int64)
+        ends[numbers[at]] = at
+        trains = np.repeat(~block.array("held_out"), block.array("lengths"))
+        uses = np.bincount(numbers[at[trains[at]]], minlength=len(ends))
+        contexts, suffixes = shorter_ids[ends - 1], shorter_ids[ends]
+        shards = scramble(scramble(contexts.view(np.uint64)) + suffixes.view(np.uint64)) % np.uint64(n_shards)
+        shards = shards.astype(np.min_scalar_type(n_shards))
+        parcels = pack_by("shard", shards, np.arange(len(ends)), contexts, suffixes, uses)
+        return parcels.append_column("block", pa.repeat(block.row["block"][0], len(parcels)))
+
+    return _map_blocks(blocks.drop("doc_ids"), ids, count, _TO_SHARD)
+
+
+def _count_sequences(sequences: DataFrame, min_count: int, n_shards: int) -> DataFrame:
+    """Add up the blocks' counts, give each frequent sequence an id, and send the ids to the blocks that use them."""
+
+    def count(parcels: pa.Table) -> pa.Table:
+        release_memory()
+        (numbers, contexts, suffixes, uses), lengths = unpack(parcels["parcel"], 4)
+        codes = _codes(_codes(contexts).astype(np.int64) << 32 | _codes(suffixes))
+        totals, places = np.zeros((2, codes.max() + 1), np.int64)
+        np.add.at(totals, codes, uses)
+        places[codes] = np.arange(len(codes))
+        is_frequent, shard = totals >= min_count, parcels["shard"][0]
+        ids = np.cumsum(is_frequent) * n_shards + shard.as_py()
+
+        at, places = np.flatnonzero(is_frequent[codes]), places[is_frequent]
+        answers = pack_by("block", np.repeat(parcels["block"].to_numpy(), lengths)[at], numbers[at], ids[codes[at]])
+        answers = answers.append_column("shard", pa.repeat(shard, len(answers)))
+        keys = {"context": contexts[places], "suffix": suffixes[places]}
+        frequent = pa.table(keys | {"n": totals[is_frequent], "id": ids[is_frequent]})
+        return pa.concat_tables([answers, frequent], promote_options="default")
+
+    return sequences.groupBy("shard").applyInArrow(count, _COUNTED)
+
+
+def _codes(values: np.ndarray) -> np.ndarray:
+    """Small numbers that are equal exactly where ``values`` are."""
+    return pa.array(values).dictionary_encode().indices.to_numpy()
+
+
+def _fetch(level: _Level, is_due: Column, n_shards: int) -> DataFrame:
+    """The lists of a level for the blocks that are due. Scoring asks only whether there is an id, so all are 0."""
+    depth = level.depth
+
+    def answer(parcels: pa.Table, entries: pa.Table) -> pa.Table:
+        (numbers, ids), lengths = unpack(parcels["parcel"], 2)
+        blocks = np.repeat(parcels["block"].to_numpy(), lengths)
+        lists = {"id": pack_by("block", blocks, numbers, np.zeros_like(ids))}
+        for name in ("probability", "scale"):
+            listed = entries.filter(entries[name].is_valid())
+            places = pc.index_in(ids, listed["id"].combine_chunks()).fill_null(-1).to_numpy()
+            at = np.flatnonzero(places >= 0)
+            lists[name] = pack_by("block", blocks[at], numbers[at], listed[name].to_numpy()[places[at]].view(np.int64))
+        return pa.concat_tables(
+            table.append_column("list", pa.repeat(f"{name}{depth}", len(table))) for name, table in lists.items()
+        )
+
+    shards = level.values.withColumn("home", F.col("id") % n_shards).groupBy("home")
+    asked = level.reached.where(is_due).groupBy("shard")
+    return asked.cogroup(shards).applyInArrow(answer, f"{_TO_BLOCK}, list string")
+
+
+def _score(blocks: DataFrame, lists: Sequence[DataFrame], root: Root, max_depth: int) -> DataFrame:
+    def score(block: _Block) -> pa.Table:
+        counts, lengths = block.look_up(block.tokens(), "counts", 0), block.array("lengths")
+        at_root, starts = root.probabilities(counts), offsets_of(lengths)[:-1]
+        return pa.table(
+            {
+                "doc_id": pc.list_flatten(block.row["doc_ids"]),
+                "held_out": block.array("held_out"),
+                "n_tokens": lengths,
+                "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
+                "train_tokens": np.full(len(lengths), root.n_tokens),
+                "base_score": np.add.reduceat(np.log10(at_root), starts),
+                "score": np.add.reduceat(np.log10(block.probabilities(at_root, max_depth)), starts),
+            }
+        )
+
+    return _map_blocks(blocks, lists, score, _SCORES)

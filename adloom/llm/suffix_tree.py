@@ -47,22 +47,21 @@ class Root:
 
 
 def deepen(
-    shorter: DataFrame, counts: DataFrame, rule: TreeRule, scratch: Scratch, name: str
+    shorter: DataFrame, frequent: DataFrame, rule: TreeRule, scratch: Scratch, name: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Make the level after ``shorter`` from partial ``counts`` (``context``, ``suffix``, ``n``), and test its contexts.
+    """Make the level after ``shorter`` from its ``frequent`` sequences, and test its contexts.
 
-    A level holds the frequent sequences of one length: ``id``, ``n`` and the ``probability`` of the last word. Its
-    keys are ids in the level before: ``context`` lacks the last word and ``suffix`` the oldest. Returns the level
-    and the retained contexts, as ``context`` and the ``scale`` of the probabilities that they do not set.
+    A sequence has an ``id``, a count ``n`` and two ids in the level before: ``context`` lacks the last word and
+    ``suffix`` the oldest. A level adds the ``probability`` of the last word, which ``is_own`` if the context is
+    retained and is else the suffix's. Returns the level and the retained contexts, as ``context`` and the ``scale`` of
+    the probabilities that they do not set.
     """
     n, context_n, own, inherited = map(F.col, ("n", "context_n", "own", "inherited"))
-    frequent = counts.groupBy("context", "suffix").agg(F.sum(n).alias("n")).where(n >= rule.min_count)
     contexts = shorter.select(F.col("id").alias("context"), n.alias("context_n"))
     suffixes = shorter.select(F.col("id").alias("suffix"), F.col("probability").alias("inherited"))
     smoothed = (n - rule.discount + rule.prior_weight * inherited) / (context_n + rule.prior_weight)
     sequences = frequent.join(suffixes, "suffix").join(contexts, "context")
-    sequences = sequences.withColumns({"own": smoothed, "id": F.monotonically_increasing_id()})
-    sequences = scratch.save(sequences, f"{name}-sequences")
+    sequences = scratch.save(sequences.withColumn("own", smoothed), f"{name}-sequences")
 
     rest = 1 - F.sum(own)
     scale = rest / (1 - F.sum(inherited))
@@ -71,5 +70,7 @@ def deepen(
     tested = sequences.groupBy("context").agg(scale.alias("scale"), is_retained.alias("is_retained"))
     retained = scratch.save(tested.where("is_retained").drop("is_retained"), f"{name}-contexts")
 
-    probability = F.when(F.col("scale").isNotNull(), own).otherwise(inherited).alias("probability")
-    return sequences.join(retained, "context", "left").select("context", "suffix", "id", n, probability), retained
+    is_own = F.col("scale").isNotNull()
+    level = sequences.join(retained, "context", "left")
+    level = level.withColumns({"probability": F.when(is_own, own).otherwise(inherited), "is_own": is_own})
+    return level.select("context", "suffix", "id", n, "probability", "is_own"), retained

@@ -9,6 +9,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
+from adloom.llm import language_model
 from adloom.llm.corpus import is_held_out
 from adloom.llm.language_model import score_documents
 from adloom.llm.suffix_tree import TreeRule
@@ -83,3 +84,19 @@ def test_a_context_seen_four_times_predicts_among_millions_of_tokens(spark):
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     assert_same_rows(score_documents(documents(spark, [(1, "a b")]), F.lit(True)), [(1, True, 3, 0, 0, 0.0, 0.0)])
     assert score_documents(documents(spark, []), F.lit(False)).collect() == []
+
+
+def test_rare_sequences_are_not_shuffled_row_by_row(spark, monkeypatch):
+    distinct_sequences, n_shuffled = language_model._distinct_sequences, []
+
+    def counted(*arguments):
+        sequences = distinct_sequences(*arguments)
+        n_shuffled.append(sequences.count())
+        return sequences
+
+    monkeypatch.setattr(language_model, "_distinct_sequences", counted)
+    chance, words = random.Random(2), [f"w{number}" for number in range(1000)]
+    docs = documents(spark, [(number, " ".join(chance.choices(words, k=5000))) for number in range(20)])
+    scores = score_documents(docs, is_held_out(10), TreeRule(max_depth=1)).collect()
+    assert sum(row.n_tokens for row in scores) == 20 * 5001
+    assert 0 < sum(n_shuffled) < 100
