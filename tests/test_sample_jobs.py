@@ -6,6 +6,7 @@ import pytest
 
 from adloom.days import DayRange
 from adloom.plans import attribution, samples
+from adloom.plans.inputs import samples_with_interests
 from adloom.sources.example_records import RecordFolders
 from adloom.sources.ledger import Ledger
 from tests.support import assert_same_rows, day, file_states, key, logged, marked_days, report, write_table
@@ -122,3 +123,12 @@ def test_the_nightly_run_can_write_records(spark, tmp_path):
 
     folders = RecordFolders(spark, str(tmp_path / "out/ctr"), "sample_day")
     assert_same_rows(folders.read_records({"label": "FLOAT", "bid_floor": "FLOAT"}, [day(20)]), [(1.0, -1.0)] * 2)
+
+
+def test_profiles_are_joined_without_being_collected(spark, tmp_path, capsys):
+    write_table(tmp_path, "profile_lines", [{"snap_day": key(0), "line": 'd\t\t{"imp":{"cnt":3}}'}])
+    data = write_table(tmp_path, "show_click_log", [logged(2, deviceid=device, isclick=1) for device in "de"])
+    joined = samples_with_interests(spark, data, DayRange.of(day(2)))
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert_same_rows(joined.select("deviceid", "profile.imp"), [("d", 3.0), ("e", None)])
