@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from adloom.days import ALL_DAYS, DayRange, format_day
 from adloom.functions.dates import date_literal, epoch_date, midnight_epoch
 from adloom.operators.cleaning import clean_columns
-from adloom.operators.skew import hot_keys_of, join_lookup
+from adloom.operators.skew import hot_keys_of, join_lookup, per_key, tasks_for
 from adloom.sources.profile_text import CONTEXTS, EVENTS, LOG_CONTEXTS, TOTAL
 
 COUNTER_KEY = ("deviceid", "evt", "ctx", "ctx_key")
+DEVICE_DAY = ("day", "deviceid")
 # A sample of day D sees the profile of D - 2, the newest one that is sure to be ready when D begins.
 PROFILE_LAG_DAYS = 2
 
@@ -90,14 +91,17 @@ def sum_counters(counters: DataFrame) -> DataFrame:
     return counters.groupBy(*COUNTER_KEY).agg(F.when(total > 0, total).alias("weight"), F.max("time").alias("time"))
 
 
-def fold_counters(stored: DataFrame, fresh: DataFrame, rule: ProfileRule) -> DataFrame:
-    """The sums of yesterday's ``stored`` counters, decayed, and today's ``fresh`` ones.
+def fold_counters(stored: DataFrame, fresh: DataFrame, rule: ProfileRule, n_counters: int) -> DataFrame:
+    """The sums of yesterday's ``stored`` counters, decayed, and today's ``fresh`` ones, with their device's ``time``.
 
+    Both are sums already, about ``n_counters`` in all, so a device brings about as many rows as its line has numbers.
     The null device is the tally of unreadable lines, and does not decay.
     """
     decay = F.when(F.col("deviceid").isNotNull(), rule.decay).otherwise(1.0)
     decayed = stored.select(*COUNTER_KEY, (F.col("weight") * decay).alias("weight"), "time")
-    return sum_counters(decayed.unionByName(fresh.select(*COUNTER_KEY, "weight", F.lit(_TODAY).alias("time"))))
+    both = decayed.unionByName(fresh.select(*COUNTER_KEY, "weight", F.lit(_TODAY).alias("time")))
+    sums = sum_counters(both.repartition(tasks_for(stored.sparkSession, n_counters), "deviceid"))
+    return sums.withColumn("time", F.max("time").over(Window.partitionBy("deviceid")))
 
 
 def device_times(sums: DataFrame) -> DataFrame:

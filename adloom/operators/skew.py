@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.functions.arrays import constant
-from adloom.session import HOT_KEY_ROWS, shuffle_partitions
+from adloom.session import HOT_KEY_ROWS, ROWS_PER_TASK, shuffle_partitions
 
 # Hot keys are marked in a bitmap of this many 64-bit words. However many there are, its size stays the same; a
 # key that shares a hot key's bit is only salted needlessly.
@@ -79,6 +79,28 @@ def join_lookup(
     return salted_rows.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The number of tasks that keeps every core busy and each task's share of ``n_rows`` bounded."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK.get(spark)))
+
+
+def per_key(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, bool], DataFrame], expansion: int = 1
+) -> DataFrame:
+    """Apply ``work``, which makes ``expansion`` rows of each and groups them by ``keys`` or more columns.
+
+    Rows are shuffled once, before they are expanded, into ranges of ``keys``, so ``work`` needs no shuffle of its own.
+    Rows of hot keys stay where they are and get a second call. Its last argument tells if a key's rows lie together.
+    """
+    spark, n_rows = rows.sparkSession, rows.count()
+    n_tasks = tasks_for(spark, n_rows * expansion)
+    hot = n_rows > HOT_KEY_ROWS.get(spark) and find_hot_keys(key_sample(rows.select(*keys)), keys)
+    if not hot:
+        return work(rows.repartitionByRange(n_tasks, *keys), True)
+    is_hot = hot.includes_row()
+    return work(rows.where(~is_hot).repartitionByRange(n_tasks, *keys), True).union(work(rows.where(is_hot), False))
+
+
 def spread(rows: DataFrame, *order: str) -> DataFrame:
     """Give a scan with fewer splits than there are cores one partition per core; leave larger scans alone.
 

@@ -16,8 +16,8 @@ from adloom.days import ALL_DAYS, NO_DAYS, DayRange, add_days, format_day
 from adloom.functions.dates import date_in, date_literal, epoch_date, midnight_epoch
 from adloom.functions.text import breaks_line
 from adloom.operators import profiles
-from adloom.operators.profiles import COUNTER_KEY, NINETY_DAYS, ProfileRule
-from adloom.operators.skew import join_lookup, spread
+from adloom.operators.profiles import COUNTER_KEY, DEVICE_DAY, NINETY_DAYS, ProfileRule
+from adloom.operators.skew import join_lookup, per_key, spread
 from adloom.plans.inputs import read_events
 from adloom.sources import profile_text
 from adloom.sources.day_folders import GZIP_TEXT, DayFolders
@@ -84,7 +84,7 @@ def profile_daily_fold(
         day = add_days(stored.last, 1)
     if day not in _snapshots(spark, folder).finished_days():
         _require_snapshot(spark, data_dir, folder, add_days(day, -1))
-        _fold(_logged_counters(spark, data_dir, day, rule), folder, day, rule)
+        _fold_log(spark, data_dir, folder, day, rule)
     return _snapshot_counters(spark, folder, day)
 
 
@@ -102,7 +102,7 @@ def profile_catch_up(
     base = stored.first
     last = max(base, day_span(spark, data_dir, "push_log").last)
     for day in _days_to_fold(spark, data_dir, folder, DayRange(add_days(base, 1), last)):
-        _fold(_logged_counters(spark, data_dir, day, rule), folder, day, rule)
+        _fold_log(spark, data_dir, folder, day, rule)
     return _snapshot_counters(spark, folder, last)
 
 
@@ -130,7 +130,8 @@ def profile_snapshots_from_documents(
         documents = DayFolders(spark, documents_dir or f"{folder}/daily", "day", GZIP_TEXT)
         _write_documents(data_dir, documents, set(days), rule)
         for day in _days_to_fold(spark, data_dir, folder, days):
-            _fold(profile_text.every_counter(documents.read(_DOCUMENT_LINES, [day])), folder, day, rule)
+            lines = documents.read(_DOCUMENT_LINES, [day])
+            _fold(profile_text.every_counter(lines), profile_text.estimate_counters(lines), folder, day, rule)
     return _as_result(_flat_snapshots(spark, folder).read(_COUNTERS, days), F.col("snap_day").alias("day"))
 
 
@@ -286,16 +287,18 @@ def _days_to_fold(spark: SparkSession, data_dir: str, folder: str, days: DayRang
     return sorted(set(days) - _snapshots(spark, folder).finished_days())
 
 
-def _logged_counters(spark: SparkSession, data_dir: str, day: date, rule: ProfileRule) -> DataFrame:
-    return profiles.event_counters(read_events(spark, data_dir, DayRange.of(day), rule.contexts), rule.contexts)
+def _fold_log(spark: SparkSession, data_dir: str, folder: str, day: date, rule: ProfileRule) -> None:
+    events = read_events(spark, data_dir, DayRange.of(day), rule.contexts)
+    _fold(profiles.event_counters(events, rule.contexts), events.count() * (len(rule.contexts) + 1), folder, day, rule)
 
 
-def _fold(fresh: DataFrame, folder: str, day: date, rule: ProfileRule) -> None:
+def _fold(fresh: DataFrame, n_fresh: int, folder: str, day: date, rule: ProfileRule) -> None:
     """Write the snapshot of ``day``. The one before is parsed once, which also counts its unreadable lines."""
     spark = fresh.sparkSession
-    stored = profile_text.every_counter(_snapshots(spark, folder).read(_LINES, [add_days(day, -1)]))
+    lines = _snapshots(spark, folder).read(_LINES, [add_days(day, -1)])
+    n_counters = profile_text.estimate_counters(lines) + n_fresh
     with Scratch(spark) as scratch:
-        sums = scratch.save(profiles.fold_counters(stored, fresh, rule), "sums")
+        sums = scratch.save(profiles.fold_counters(profile_text.every_counter(lines), fresh, rule, n_counters), "sums")
         n_unreadable = sum(row.weight or 0 for row in sums.where(F.isnull("deviceid")).collect())
         write_report(spark, folder, f"fold-{format_day(day)}", {"unreadable_lines": int(n_unreadable)})
         devices = profiles.surviving_devices(sums, day, rule)
@@ -310,7 +313,10 @@ def _write_snapshot(counters: DataFrame, folder: str, day: date) -> None:
 
 
 def _document_lines(counters: DataFrame) -> DataFrame:
-    return profile_text.assemble_documents(counters).select(profile_text.document_line())
+    def lines(rows: DataFrame, together: bool) -> DataFrame:
+        return profile_text.assemble_documents(rows, together=together).select(profile_text.document_line())
+
+    return per_key(counters, ["deviceid"], lines)
 
 
 def _snapshot_counters(spark: SparkSession, folder: str, *days: date) -> DataFrame:

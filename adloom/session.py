@@ -22,6 +22,8 @@ class Setting:
 
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.adloom.hotKeyRows", 100_000)
+# Steps that expand each input row into many are cut into tasks of about this many expanded rows.
+ROWS_PER_TASK = Setting("spark.adloom.rowsPerTask", 1_000_000)
 # A task that fits a linear model holds about this many tokens at most, at 12 bytes each.
 TOKENS_PER_TASK = Setting("spark.adloom.tokensPerTask", 30_000_000)
 # The most bytes of the embedding dictionary that are sent to every executor; the rest is joined.

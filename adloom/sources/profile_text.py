@@ -98,15 +98,22 @@ def every_counter(lines: DataFrame) -> DataFrame:
     return section_counters(sections(parsed.withColumns(replaced)), keep_empty=True)
 
 
-def assemble_documents(counters: DataFrame, keys: Sequence[str] = ("deviceid",)) -> DataFrame:
+def estimate_counters(lines: DataFrame) -> int:
+    """About how many counters the lines hold, without parsing them: each follows a colon."""
+    colons = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(":")))
+    return lines.agg(F.sum(colons)).first()[0] or 0
+
+
+def assemble_documents(counters: DataFrame, keys: Sequence[str] = ("deviceid",), together: bool = False) -> DataFrame:
     """Turn summed counters into a row per ``keys``: the greatest ``time`` and the JSON of ``imp`` and ``clk``.
 
     Each context's JSON is built on its own. Only those finished fragments meet in one task, because the format puts
-    a device on one line. Counters with a null weight only contribute their time.
+    a device on one line. Counters with a null weight only contribute their time. Counters that already lie
+    ``together`` by ``keys`` are not shuffled.
     """
     ctx, weight = F.col("ctx"), F.col("weight")
     entries = F.sort_array(F.collect_list(F.when(weight.isNotNull(), F.struct("ctx_key", "weight"))))
-    by_context = counters.repartition(*keys, "evt", "ctx").groupBy(*keys, "evt", "ctx")
+    by_context = (counters if together else counters.repartition(*keys, "evt", "ctx")).groupBy(*keys, "evt", "ctx")
     by_context = by_context.agg(entries.alias("entries"), F.max("time").alias("time"))
 
     total = F.col("entries")[0].weight.cast("string")
