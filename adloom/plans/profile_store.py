@@ -261,13 +261,17 @@ def _flat_snapshots(spark: SparkSession, folder: str) -> DayFolders:
 
 def _write_documents(data_dir: str, folders: DayFolders, days: set[date], rule: ProfileRule) -> None:
     """Write and mark the daily documents of those ``days`` that are not finished."""
+
+    def lines(events: DataFrame, together: bool) -> DataFrame:
+        counts = profiles.daily_counts(events, rule.contexts)
+        counters = counts.withColumns({"weight": F.col("n"), "time": midnight_epoch(F.col("day"))})
+        documents = profile_text.assemble_documents(counters, ["deviceid", "day"], together)
+        return documents.select("day", profile_text.document_line())
+
     if pending := days - folders.finished_days():
         events = read_events(folders.spark, data_dir, DayRange(min(pending), max(pending)), rule.contexts)
         events = events.where(~date_in(F.col("day"), days - pending) & ~breaks_line(F.col("deviceid")))
-        counts = profiles.daily_counts(events, rule.contexts)
-        counters = counts.withColumns({"weight": F.col("n"), "time": midnight_epoch(F.col("day"))})
-        documents = profile_text.assemble_documents(counters, ["deviceid", "day"])
-        folders.write(documents.select("day", profile_text.document_line()), pending)
+        folders.write(per_key(events, DEVICE_DAY, lines, len(rule.contexts) + 1), pending, clustered=True)
         folders.mark(pending)
 
 

@@ -41,3 +41,9 @@ def test_a_fold_has_more_tasks_the_more_counters_there_are(spark, hundred_device
     monkeypatch.setattr(Scratch, "save", lambda *given: sizes.append(largest_task(given[1])) or save(*given))
     assert profile_store.profile_snapshots_from_documents(spark, hundred_devices).count() == 601
     assert max(sizes) <= 100
+
+
+def test_daily_documents_shuffle_events_and_no_counters(spark, hundred_devices, written_plans):
+    assert profile_store.profile_daily_documents(spark, hundred_devices).count() == 100
+    [plan] = written_plans
+    assert plan.index("Generate inline") < plan.index("Exchange")
