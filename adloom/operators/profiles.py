@@ -80,6 +80,11 @@ def daily_counts(event_rows: DataFrame, contexts: Sequence[str]) -> DataFrame:
     return by_context(event_rows, contexts).groupBy("day", *COUNTER_KEY).agg(F.count("*").alias("n"))
 
 
+def clustered_daily_counts(event_rows: DataFrame, contexts: Sequence[str]) -> DataFrame:
+    """:func:`daily_counts` that lie together by day. An event is shuffled once, and not once per context."""
+    return per_key(event_rows, DEVICE_DAY, lambda rows, _: daily_counts(rows, contexts), len(contexts) + 1)
+
+
 def event_counters(event_rows: DataFrame, contexts: Sequence[str]) -> DataFrame:
     """A weight of 1 for each event and counter."""
     return by_context(event_rows, contexts).select(*COUNTER_KEY, F.lit(1.0).alias("weight"))

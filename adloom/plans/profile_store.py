@@ -40,9 +40,9 @@ def profile_daily_counts(
     contexts: Sequence[str] = LOG_CONTEXTS,
 ) -> DataFrame:
     """Count each device's impressions and clicks per day, in total and by the values of ``contexts``."""
-    counts = profiles.daily_counts(read_events(spark, data_dir, days, contexts), contexts)
+    counts = profiles.clustered_daily_counts(read_events(spark, data_dir, days, contexts), contexts)
     folders = DayFolders(spark, f"{output_folder(spark, out_dir, 'profile-counts')}/counts", "day")
-    folders.write(counts, days)
+    folders.write(counts, days, clustered=True)
     return folders.read(counts.schema, days)
 
 

@@ -47,3 +47,9 @@ def test_daily_documents_shuffle_events_and_no_counters(spark, hundred_devices,
     assert profile_store.profile_daily_documents(spark, hundred_devices).count() == 100
     [plan] = written_plans
     assert plan.index("Generate inline") < plan.index("Exchange")
+
+
+def test_daily_counts_shuffle_events_and_no_counters(spark, hundred_devices, written_plans):
+    assert profile_store.profile_daily_counts(spark, hundred_devices).count() == 600
+    [plan] = written_plans
+    assert plan.index("Generate inline") < plan.index("Exchange")
