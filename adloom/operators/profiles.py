@@ -86,8 +86,8 @@ def clustered_daily_counts(event_rows: DataFrame, contexts: Sequence[str]) -> Da
 
 
 def event_counters(event_rows: DataFrame, contexts: Sequence[str]) -> DataFrame:
-    """A weight of 1 for each event and counter."""
-    return by_context(event_rows, contexts).select(*COUNTER_KEY, F.lit(1.0).alias("weight"))
+    """The number of events per day and counter, as a weight."""
+    return clustered_daily_counts(event_rows, contexts).select(*COUNTER_KEY, F.col("n").cast("double").alias("weight"))
 
 
 def sum_counters(counters: DataFrame) -> DataFrame:
@@ -115,9 +115,9 @@ def device_times(sums: DataFrame) -> DataFrame:
 
 
 def surviving_devices(folded: DataFrame, day: date, rule: ProfileRule) -> DataFrame:
-    """The devices of :func:`fold_counters` that outlive ``day``, with the ``time`` of their last activity."""
+    """The :func:`fold_counters` of the devices that outlive ``day``, with the ``time`` of their last activity."""
     time = F.when(F.col("time") == _TODAY, midnight_epoch(date_literal(day))).otherwise(F.col("time"))
-    devices = device_times(folded).withColumn("time", time)
+    devices = folded.where(F.col("deviceid").isNotNull()).withColumn("time", time)
     return devices.where(~rule.is_evicted(epoch_date(F.col("time")), date_literal(day)))
 
 

@@ -305,8 +305,7 @@ def _fold(fresh: DataFrame, n_fresh: int, folder: str, day: date, rule: ProfileR
         sums = scratch.save(profiles.fold_counters(profile_text.every_counter(lines), fresh, rule, n_counters), "sums")
         n_unreadable = sum(row.weight or 0 for row in sums.where(F.isnull("deviceid")).collect())
         write_report(spark, folder, f"fold-{format_day(day)}", {"unreadable_lines": int(n_unreadable)})
-        devices = profiles.surviving_devices(sums, day, rule)
-        _write_snapshot(join_lookup(sums.drop("time"), devices, ["deviceid"], "inner"), folder, day)
+        _write_snapshot(profiles.surviving_devices(sums, day, rule), folder, day)
 
 
 def _write_snapshot(counters: DataFrame, folder: str, day: date) -> None:

@@ -53,3 +53,9 @@ def test_daily_counts_shuffle_events_and_no_counters(spark, hundred_devices, wri
     assert profile_store.profile_daily_counts(spark, hundred_devices).count() == 600
     [plan] = written_plans
     assert plan.index("Generate inline") < plan.index("Exchange")
+
+
+def test_a_catch_up_evicts_without_joining_the_counters(spark, hundred_devices, written_plans):
+    assert profile_store.profile_catch_up(spark, hundred_devices).count() == 601
+    assert written_plans
+    assert not any("Join" in plan for plan in written_plans)
