@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adloom.operators import trailing
 from adloom.plans import profile_store
 from adloom.sources.day_folders import FileFormat
 from adloom.sources.workspace import Scratch
@@ -59,3 +61,12 @@ def test_a_catch_up_evicts_without_joining_the_counters(spark, hundred_devices,
     assert profile_store.profile_catch_up(spark, hundred_devices).count() == 601
     assert written_plans
     assert not any("Join" in plan for plan in written_plans)
+
+
+def test_keyed_counts_of_one_user_are_cut_into_bounded_tasks(spark, set_conf):
+    set_conf("spark.adloom.rowsPerTask", 100)
+    log = [{"user": "guest", "day": number % 2, "clicked": True, "v": str(number // 2)} for number in range(600)]
+    rows = spark.createDataFrame(pa.Table.from_pylist(log))
+    counts = trailing.keyed_counts(rows, "user", {"a": F.col("v"), "b": F.col("v")})
+    assert tuple(counts.agg(F.count("*"), F.sum("imp_cnt_1d")).first()) == (1200, 600)
+    assert largest_task(counts.where("imp_cnt_1d >= 0")) <= 200
