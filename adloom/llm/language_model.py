@@ -19,9 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.llm.batches import Words, chunks, list_array, offsets_of, release_memory, scramble
+from adloom.llm.batches import Words, chunks, list_array, offsets_of, release_memory, run_starts, scramble
 from adloom.llm.corpus import whole_text
-from adloom.llm.parcels import pack, pack_by, unpack
+from adloom.llm.parcels import pack, pack_by, pack_runs, unpack
 from adloom.llm.suffix_tree import Root, TreeRule, deepen
 from adloom.session import configured
 from adloom.sources.workspace import Scratch, keep_table
@@ -131,9 +131,9 @@ class _Block:
             suffixes = np.where(self.look_up(numbers[-1], f"id{depth}", -1) >= 0, numbers[-1], -1)
             contexts = self.before(suffixes)
             at = np.flatnonzero((contexts >= 0) & (suffixes >= 0))
-            keys = contexts[at].astype(np.int64) << 32 | suffixes[at]
+            keys = contexts[at].astype(np.int64) * (int(suffixes.max()) + 1) + suffixes[at]
             numbers.append(np.full(len(suffixes), -1, np.int32))
-            numbers[-1][at] = np.unique(keys, return_inverse=True)[1]
+            numbers[-1][at] = _ranks(keys)
         return numbers
 
     def probabilities(self, at_root: np.ndarray, max_depth: int) -> np.ndarray:
@@ -275,7 +275,8 @@ def _count_sequences(sequences: DataFrame, min_count: int, n_shards: int) -> Dat
     def count(parcels: pa.Table) -> pa.Table:
         release_memory()
         (numbers, contexts, suffixes, uses), lengths = unpack(parcels["parcel"], 4)
-        codes = _codes(_codes(contexts).astype(np.int64) << 32 | _codes(suffixes))
+        suffix_ranks = _ranks(suffixes)
+        codes = _ranks(_ranks(contexts) * (suffix_ranks.max() + np.int64(1)) + suffix_ranks)
         totals, places = np.zeros((2, codes.max() + 1), np.int64)
         np.add.at(totals, codes, uses)
         places[codes] = np.arange(len(codes))
@@ -283,7 +284,7 @@ def _count_sequences(sequences: DataFrame, min_count: int, n_shards: int) -> Dat
         ids = np.cumsum(is_frequent) * n_shards + shard.as_py()
 
         at, places = np.flatnonzero(is_frequent[codes]), places[is_frequent]
-        answers = pack_by("block", np.repeat(parcels["block"].to_numpy(), lengths)[at], numbers[at], ids[codes[at]])
+        answers = pack_runs("block", np.repeat(parcels["block"].to_numpy(), lengths)[at], numbers[at], ids[codes[at]])
         answers = answers.append_column("shard", pa.repeat(shard, len(answers)))
         keys = {"context": contexts[places], "suffix": suffixes[places]}
         frequent = pa.table(keys | {"n": totals[is_frequent], "id": ids[is_frequent]})
@@ -292,9 +293,23 @@ def _count_sequences(sequences: DataFrame, min_count: int, n_shards: int) -> Dat
     return sequences.groupBy("shard").applyInArrow(count, _COUNTED)
 
 
-def _codes(values: np.ndarray) -> np.ndarray:
-    """Small numbers that are equal exactly where ``values`` are."""
-    return pa.array(values).dictionary_encode().indices.to_numpy()
+def _ranks(values: np.ndarray) -> np.ndarray:
+    """For each of the non-negative ``values``, how many distinct ones are smaller.
+
+    Where the values leave room for their places in the low bits, a plain sort does it, which is far faster than an
+    indirect sort or a hash table.
+    """
+    place_bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + place_bits > 63:
+        return np.unique(values, return_inverse=True)[1]
+    tagged = values << place_bits
+    tagged |= np.arange(len(values), dtype=np.int32)
+    tagged.sort()
+    places = tagged & ((1 << place_bits) - 1)
+    tagged >>= place_bits
+    ranks = np.empty(len(values), np.int32)
+    ranks[places] = run_starts(tagged).cumsum(dtype=np.int32) - 1
+    return ranks
 
 
 def _fetch(level: _Level, is_due: Column, n_shards: int) -> DataFrame:
@@ -304,12 +319,13 @@ def _fetch(level: _Level, is_due: Column, n_shards: int) -> DataFrame:
     def answer(parcels: pa.Table, entries: pa.Table) -> pa.Table:
         (numbers, ids), lengths = unpack(parcels["parcel"], 2)
         blocks = np.repeat(parcels["block"].to_numpy(), lengths)
-        lists = {"id": pack_by("block", blocks, numbers, np.zeros_like(ids))}
+        lists = {"id": pack_runs("block", blocks, numbers, np.zeros_like(ids))}
         for name in ("probability", "scale"):
             listed = entries.filter(entries[name].is_valid())
             places = pc.index_in(ids, listed["id"].combine_chunks()).fill_null(-1).to_numpy()
             at = np.flatnonzero(places >= 0)
-            lists[name] = pack_by("block", blocks[at], numbers[at], listed[name].to_numpy()[places[at]].view(np.int64))
+            found = listed[name].to_numpy()[places[at]]
+            lists[name] = pack_runs("block", blocks[at], numbers[at], found.view(np.int64))
         return pa.concat_tables(
             table.append_column("list", pa.repeat(f"{name}{depth}", len(table))) for name, table in lists.items()
         )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,25 +15,29 @@ _HEADER_BYTES = 8
 def pack(*columns: np.ndarray) -> bytes:
     """One parcel of equally long integer columns.
 
-    Bytes of equal weight lie together, which compresses best. The first of several columns is stored as differences,
-    which are small if it ascends.
+    Bytes of equal weight lie together, which compresses best. Weights at which a column has only zeros are left out;
+    a bit for each weight, after the length, tells which are there. The first of several columns is stored as
+    differences, which are small if it ascends.
     """
-    numbers = np.stack(columns, dtype="<i8")
+    numbers = np.array(columns, "<i8")
     if len(columns) > 1:
-        numbers[0] = np.diff(numbers[0], prepend=0)
-    planes = numbers.view(np.uint8).reshape(*numbers.shape, 8).transpose(0, 2, 1)
-    return len(columns[0]).to_bytes(_HEADER_BYTES) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+        numbers[0, 1:] -= columns[0][:-1]
+    is_used = np.bitwise_or.reduce(numbers, axis=1).view(np.uint8).reshape(-1, 8) > 0
+    planes = numbers.view(np.uint8).reshape(*numbers.shape, 8).transpose(0, 2, 1)[is_used]
+    header = len(columns[0]).to_bytes(_HEADER_BYTES) + np.packbits(is_used).tobytes()
+    return header + pa.compress(planes.ravel(), "zstd", asbytes=True)
 
 
 def unpack(parcels: pa.Array | pa.ChunkedArray, n_columns: int) -> tuple[np.ndarray, np.ndarray]:
     """The columns of ``parcels`` end to end, and the length of each parcel."""
     packed = parcels.to_pylist()
     lengths = np.array([int.from_bytes(parcel[:_HEADER_BYTES]) for parcel in packed], np.int64)
-    digits = np.empty((n_columns, lengths.sum(), 8), np.uint8)
+    digits = np.zeros((n_columns, lengths.sum(), 8), np.uint8)
     numbers = digits.view("<i8")[:, :, 0]
     for parcel, (start, end) in zip(packed, pairwise(offsets_of(lengths).tolist())):
-        planes = pa.decompress(parcel[_HEADER_BYTES:], n_columns * 8 * (end - start), "zstd")
-        digits[:, start:end] = np.frombuffer(planes, np.uint8).reshape(n_columns, 8, end - start).transpose(0, 2, 1)
+        used = np.flatnonzero(np.unpackbits(np.frombuffer(parcel, np.uint8, n_columns, _HEADER_BYTES)))
+        planes = pa.decompress(parcel[_HEADER_BYTES + n_columns :], len(used) * (end - start), "zstd")
+        digits[used // 8, start:end, used % 8] = np.frombuffer(planes, np.uint8).reshape(len(used), end - start)
         if n_columns > 1:
             numbers[0, start:end] = numbers[0, start:end].cumsum()
     return numbers, lengths
@@ -42,13 +45,13 @@ def unpack(parcels: pa.Array | pa.ChunkedArray, n_columns: int) -> tuple[np.ndar
 
 def pack_by(name: str, addresses: np.ndarray, *columns: np.ndarray) -> pa.Table:
     """A row for each distinct address: the address as the column ``name``, and the ``parcel`` of its entries."""
-    groups = list(_places_of_equals(addresses))
-    parcels = [pack(*(column[places] for column in columns)) for places in groups]
-    distinct = [addresses[places[0]] for places in groups]
-    return pa.table({name: pa.array(distinct, pa.int64()), "parcel": pa.array(parcels, pa.binary())})
+    order = np.argsort(addresses, kind="stable")
+    return pack_runs(name, addresses[order], *(column[order] for column in columns))
 
 
-def _places_of_equals(values: np.ndarray) -> Iterator[np.ndarray]:
-    order = np.argsort(values, kind="stable")
-    cuts = [*np.flatnonzero(run_starts(values[order])).tolist(), len(order)]
-    return (order[start:end] for start, end in pairwise(cuts))
+def pack_runs(name: str, addresses: np.ndarray, *columns: np.ndarray) -> pa.Table:
+    """Like :func:`pack_by`, for entries that already lie together by address."""
+    starts = np.flatnonzero(run_starts(addresses))
+    runs = pairwise([*starts.tolist(), len(addresses)])
+    parcels = [pack(*(column[start:end] for column in columns)) for start, end in runs]
+    return pa.table({name: pa.array(addresses[starts], pa.int64()), "parcel": pa.array(parcels, pa.binary())})
